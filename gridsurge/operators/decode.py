@@ -26,7 +26,7 @@ EXTRA_FIELDS = ("payload", "reason", "driver_id", "payload_ts")
 
 
 def decode(records: DataFrame, keep: Sequence[str] = ID_COLUMNS,
-           extras: Sequence[str] = ()) -> DataFrame:
+           extras: Sequence[str] = (), text_column: str | None = None) -> DataFrame:
     """Parse each record's value and read its coordinates.
 
     Output: the ``keep`` columns, then ``valid``, ``lat`` and ``lon`` (null when
@@ -37,12 +37,19 @@ def decode(records: DataFrame, keep: Sequence[str] = ID_COLUMNS,
     * ``driver_id``: the payload's ``driver_id`` when it is a JSON integer.
     * ``payload_ts``: the payload's ``timestamp`` when it is a JSON integer
       (epoch milliseconds).
+
+    Records carry the payload as ``value`` bytes, or as text in
+    ``text_column`` (archived records, already decoded).
     """
     unknown = set(extras) - set(EXTRA_FIELDS)
     if unknown:
         raise ValueError(f"unknown extras: {sorted(unknown)}")
     keep = list(keep)
-    text = records.select(*keep, "value", P.payload_text("value").alias("_payload"))
+    if text_column is None:
+        text = records.select(*keep, "value", P.payload_text("value").alias("_payload"))
+    else:
+        text = records.select(*keep, F.col(text_column).alias("_payload"))
+        text = text.withColumn("value", F.col("_payload"))
     parsed = text.select(*keep, "value", "_payload", P.parse_payload("_payload").alias("_node"))
     node = F.col("_node")
     valid = node.isNotNull() & P.has_field(node, "lat") & P.has_field(node, "lon")
@@ -99,8 +106,8 @@ def tumbling_window(records: DataFrame, params: SurgeParams = DEFAULT_PARAMS) ->
         *ID_COLUMNS, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"))
 
 
-def tagged_events(records: DataFrame, event_type: str, params: SurgeParams = DEFAULT_PARAMS,
-                  lineage: bool = False, extras: Sequence[str] = ()) -> DataFrame:
+def tagged_events(records: DataFrame, event_type: str | F.Column, params: SurgeParams = DEFAULT_PARAMS,
+                  lineage: bool = False, extras: Sequence[str] = (), text_column: str | None = None) -> DataFrame:
     """Every record as an event tagged with ``event_type``, plus its ``valid`` flag.
 
     Invalid records keep a null ``grid_id``, ``lat`` and ``lon``. Aggregations
@@ -109,8 +116,11 @@ def tagged_events(records: DataFrame, event_type: str, params: SurgeParams = DEF
     a second time.
     """
     keep = list(ID_COLUMNS) if lineage else ["arrival_ts"]
-    decoded = decode(records, keep, extras=extras)
-    cols = [F.lit(event_type).alias("type"),
+    tag = F.lit(event_type) if isinstance(event_type, str) else event_type
+    if not isinstance(event_type, str):
+        keep = list(dict.fromkeys(keep + ["topic"]))
+    decoded = decode(records, keep, extras=extras, text_column=text_column)
+    cols = [tag.alias("type"),
             F.when(F.col("valid"), grid_id("lat", "lon", params.grid_decimals)).alias("grid_id"),
             "lat", "lon", "arrival_ts"]
     if lineage:
@@ -142,3 +152,9 @@ def request_events(records: DataFrame, params: SurgeParams = DEFAULT_PARAMS, **k
 def union_events(drivers: DataFrame, requests: DataFrame) -> DataFrame:
     """Both event streams as one, duplicates kept (UNION ALL)."""
     return drivers.unionByName(requests)
+
+
+def topic_tag(driver_topic: str, request_topic: str) -> F.Column:
+    """DRIVER or REQUEST by the record's topic; null for any other topic."""
+    topic = F.col("topic")
+    return F.when(topic == driver_topic, F.lit(DRIVER)).when(topic == request_topic, F.lit(REQUEST))

@@ -57,19 +57,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this must be set to storage every executor can reach. Only a
     local-mode session without it gets a fresh private folder, so tests can run.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder; the engine keeps "
                 "stream checkpoints and intermediate tables there")
         root = tempfile.mkdtemp(prefix="gridsurge-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 

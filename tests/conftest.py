@@ -17,10 +17,9 @@ def spark(tmp_path_factory) -> SparkSession:
     session = build_session("local[4]", app_name="gridsurge-tests", shuffle_partitions=4,
                             extra={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
+    sc = session.sparkContext
+    if not (sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()):
+        sc.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 
