@@ -48,10 +48,13 @@ def _stream_events(drivers: DataFrame, requests: DataFrame, params: SurgeParams,
 
 
 def windowed_counts(events: DataFrame, params: SurgeParams = DEFAULT_PARAMS,
-                    delay: str = "0 seconds") -> DataFrame:
-    """Supply and demand per (window, cell), finalised once the watermark passes the window end."""
+                    delay: str | None = "0 seconds") -> DataFrame:
+    """Supply and demand per (window, cell), finalised once the watermark passes the window end.
+
+    ``delay`` None means ``events`` already carry their watermark.
+    """
     valid = F.col("valid")
-    marked = events.withWatermark("arrival_ts", delay)
+    marked = events if delay is None else events.withWatermark("arrival_ts", delay)
     counts = marked.groupBy(tumbling("arrival_ts", params.window_seconds).alias("window"), "grid_id").agg(
         F.count_if(valid & (F.col("type") == D.DRIVER)).alias("supply"),
         F.count_if(valid & (F.col("type") == D.REQUEST)).alias("demand"))
@@ -121,20 +124,24 @@ def archive_alert_stream(lines: DataFrame, params: SurgeParams = DEFAULT_PARAMS,
     ``lines`` has ``file_name`` and ``line``. Windows use each envelope's
     archived arrival time. Files may arrive in any order within ``lateness``;
     archiver retries (the same topic, partition and offset) count once, and
-    their dedup state is dropped with the watermark.
+    their dedup state is dropped with the watermark. Heartbeats from ``clock``
+    enter before the watermark as records of no topic, so one watermark serves
+    both the dedup and the windows.
     """
-    envelopes = parse_envelopes(lines).where(F.col("ok"))
+    envelopes = parse_envelopes(lines).where(F.col("ok")).select(
+        "topic", "topic_partition", "record_offset", "arrival_ts", "payload")
+    if clock is not None:
+        ticks = clock.select(F.lit(None).cast("string").alias("topic"), F.lit(-1).alias("topic_partition"),
+                             F.unix_micros("arrival_ts").alias("record_offset"), "arrival_ts",
+                             F.lit(None).cast("string").alias("payload"))
+        envelopes = envelopes.unionByName(ticks)
     unique = (envelopes.withWatermark("arrival_ts", lateness)
               .dropDuplicatesWithinWatermark(["topic", "topic_partition", "record_offset"]))
     tagged = D.tagged_events(unique, D.topic_tag(driver_topic, request_topic), params,
                              text_column="payload")
     events = tagged.select("type", F.coalesce("grid_id", F.lit(NO_CELL)).alias("grid_id"), "arrival_ts",
                            (F.col("valid") & F.col("type").isNotNull()).alias("valid"))
-    if clock is not None:
-        events = events.unionByName(clock.select(
-            F.lit(HEARTBEAT).alias("type"), F.lit(NO_CELL).alias("grid_id"), "arrival_ts",
-            F.lit(False).alias("valid")))
-    counts = windowed_counts(events, params, delay=lateness)
+    counts = windowed_counts(events, params, delay=None)
     surging = counts.where(S.is_surge("demand", "supply", params))
     priced = surging.withColumn("multiplier", S.multiplier("demand", "supply", params))
     return priced.select(*ALERT_COLUMNS[:-1], S.alert_message().alias("message"))

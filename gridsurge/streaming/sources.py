@@ -117,3 +117,15 @@ def live_clock(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
 def landed_clock(spark: SparkSession, path: str) -> DataFrame:
     """Heartbeat rows landed as files, for replays on a recorded clock."""
     return spark.readStream.schema(CLOCK_SCHEMA).parquet(path)
+
+
+def landed_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """JSON-lines archive files under ``path`` as a stream of (file_name, line).
+
+    New files are picked up as they appear, in any order.
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    lines = reader.load(path)
+    return lines.select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
