@@ -57,19 +57,18 @@ def lenient_double(node: Column, key: str) -> Column:
     """Read ``key`` as a double with the lenient coercion described above.
 
     Only called on records that have the key. ``as_double`` covers numbers,
-    booleans and numeric strings; ``as_text`` separates real numbers and
-    decimal strings from strings Spark would also cast (``'inf'``, ``'1.5d'``,
-    hex), which count as non-numeric text here.
+    booleans and numeric strings, and is null for null, containers and other
+    text. Strings must also spell a decimal number or NaN: Spark's cast would
+    accept more (``'inf'``, ``'1.5d'``, hex), which count as text here.
     """
-    field = json_field(node, key)
     as_double = F.try_variant_get(node, f'$["{key}"]', "double")
+    is_text = F.schema_of_variant(json_field(node, key)) == F.lit("STRING")
     as_text = F.try_variant_get(node, f'$["{key}"]', "string")
     return (
         F.when(as_double.isNull(), F.lit(0.0))
+        .when(~is_text, as_double)
         .when(as_text.rlike(NUMERIC_TEXT), as_double)
-        .when(as_text.isin("true", "false"), as_double)
-        .when(F.schema_of_variant(field) == F.lit("STRING"), F.lit(0.0))
-        .otherwise(as_double)
+        .otherwise(F.lit(0.0))
     )
 
 

@@ -139,3 +139,75 @@ def reasons(tables_dir: str) -> Counter:
         for row in load(tables_dir, name):
             c[(row["topic"], decode(row["value"])[3])] += 1
     return c
+
+
+def decoded_rows(tables_dir: str):
+    """Every record of both tables with its decode: dicts with side, valid, lat, lon, grid, root."""
+    out = []
+    for name, side in (("driver_pings", "DRIVER"), ("ride_requests", "REQUEST")):
+        for row in load(tables_dir, name):
+            valid, lat, lon, reason, root = decode(row["value"])
+            out.append({**row, "side": side, "valid": valid, "lat": lat, "lon": lon, "reason": reason,
+                        "root": root, "grid": grid(lat, lon) if valid else None,
+                        "window": window_start(row["arrival_ts"])})
+    return out
+
+
+def alerts_from_counts(counts: dict):
+    out = {}
+    for key, (supply, demand) in counts.items():
+        if demand > 0 and demand > supply * 1.5:
+            m = min(3.0, 1.0 + demand / max(1, supply))
+            msg = (f"{FIRE} SURGE DETECTED in Grid [{key[1]}]! Demand: {demand}, Supply: {supply}, "
+                   f"Multiplier: {java_one_decimal(m)}x")
+            out[key] = (demand, supply, m, msg)
+    return out
+
+
+def counts_of(rows, key=lambda r: (r["window"], r["grid"])):
+    counts: dict = {}
+    for r in rows:
+        if r["valid"]:
+            c = counts.setdefault(key(r), [0, 0])
+            c[0 if r["side"] == "DRIVER" else 1] += 1
+    return counts
+
+
+def first_deliveries(rows):
+    """Earliest row per (side, partition, offset)."""
+    best = {}
+    for r in rows:
+        k = (r["side"], r["topic_partition"], r["record_offset"])
+        if k not in best or r["arrival_ts"] < best[k]["arrival_ts"]:
+            best[k] = r
+    return list(best.values())
+
+
+def components(cells):
+    """Connected groups of grid ids that touch (one 0.01 step, diagonals included)."""
+    parent = {c: c for c in cells}
+
+    def find(c):
+        while parent[c] != c:
+            parent[c] = parent[parent[c]]
+            c = parent[c]
+        return c
+
+    coords = {}
+    for c in cells:
+        try:
+            a, b = (Decimal(x) for x in c.split(","))
+            if a.is_finite() and b.is_finite():
+                coords[c] = (a, b)
+        except Exception:
+            pass
+    items = list(coords.items())
+    step = Decimal("0.01")
+    for i, (c1, (a1, b1)) in enumerate(items):
+        for c2, (a2, b2) in items[i + 1:]:
+            if abs(a1 - a2) <= step and abs(b1 - b2) <= step:
+                parent[find(c1)] = find(c2)
+    groups: dict = {}
+    for c in cells:
+        groups.setdefault(find(c), []).append(c)
+    return {c: (min(g), len(g)) for g in groups.values() for c in g}
