@@ -28,6 +28,11 @@ RECORD_SCHEMA = T.StructType([
 
 CLOCK_SCHEMA = T.StructType([T.StructField("arrival_ts", T.TimestampType())])
 
+# What a reader started before the first arrival delivers, in SQL over the
+# stored topic tables: every record, unchanged.
+DRIVER_SOURCE_SQL = "SELECT topic, topic_partition, record_offset, value, arrival_ts FROM driver_pings"
+REQUEST_SOURCE_SQL = "SELECT topic, topic_partition, record_offset, value, arrival_ts FROM ride_requests"
+
 
 def _epoch_millis(ts: dt.datetime) -> int:
     if ts.tzinfo is None:
