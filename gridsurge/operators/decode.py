@@ -71,6 +71,19 @@ def decode(records: DataFrame, keep: Sequence[str] = ID_COLUMNS,
     return parsed.select(*cols)
 
 
+def keep_rows(df: DataFrame, condition: str | F.Column, columns: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, with ``columns``.
+
+    Written as a generator (``inline`` of a one-row array, or of null) rather
+    than a filter: the optimizer pushes filters below projections, which would
+    evaluate the payload parse once for the test and again for the output.
+    The generator keeps the parse to once per record.
+    """
+    cond = F.col(condition) if isinstance(condition, str) else condition
+    rows = F.when(cond, F.array(F.struct(*columns)))
+    return df.select(F.inline(rows)).select(*columns)
+
+
 def extract_coordinates(records: DataFrame) -> DataFrame:
     """Every record with its validity flag and coerced coordinates."""
     return decode(records, ID_COLUMNS)
@@ -78,13 +91,13 @@ def extract_coordinates(records: DataFrame) -> DataFrame:
 
 def drop_malformed(records: DataFrame) -> DataFrame:
     """Only the records that parse as a JSON object with both coordinate keys."""
-    return decode(records, ID_COLUMNS).where("valid").select(*ID_COLUMNS)
+    return keep_rows(decode(records, ID_COLUMNS), "valid", ID_COLUMNS)
 
 
 def malformed_quarantine(records: DataFrame) -> DataFrame:
     """Every record the job drops, with its decoded payload and the reason."""
     decoded = decode(records, ID_COLUMNS, extras=("payload", "reason"))
-    return decoded.where(~F.col("valid")).select(*ID_COLUMNS, "payload", "reason")
+    return keep_rows(decoded, ~F.col("valid"), [*ID_COLUMNS, "payload", "reason"])
 
 
 def with_grid(decoded: DataFrame, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
@@ -94,13 +107,13 @@ def with_grid(decoded: DataFrame, params: SurgeParams = DEFAULT_PARAMS) -> DataF
 
 def assign_grid(records: DataFrame, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
     """Valid records with their cell."""
-    valid = decode(records, ID_COLUMNS).where("valid")
-    return with_grid(valid, params).select(*ID_COLUMNS, "grid_id")
+    decoded = with_grid(decode(records, ID_COLUMNS), params)
+    return keep_rows(decoded, "valid", [*ID_COLUMNS, "grid_id"])
 
 
 def tumbling_window(records: DataFrame, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
     """Valid records with their epoch-aligned arrival window."""
-    valid = decode(records, ID_COLUMNS).where("valid")
+    valid = keep_rows(decode(records, ID_COLUMNS), "valid", ID_COLUMNS)
     w = tumbling("arrival_ts", params.window_seconds)
     return valid.select(*ID_COLUMNS, w.alias("_w")).select(
         *ID_COLUMNS, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"))
@@ -138,7 +151,7 @@ def events(records: DataFrame, event_type: str, params: SurgeParams = DEFAULT_PA
     ``lineage``) topic, topic_partition and record_offset, then extras.
     """
     tagged = tagged_events(records, event_type, params, lineage, extras)
-    return tagged.where("valid").drop("valid")
+    return keep_rows(tagged, "valid", [c for c in tagged.columns if c != "valid"])
 
 
 def driver_events(records: DataFrame, params: SurgeParams = DEFAULT_PARAMS, **kw) -> DataFrame:

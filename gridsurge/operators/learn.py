@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, SurgeParams
 from ..functions import surge as S
+from .decode import keep_rows
 
 DEFAULT_CUTOFF = dt.datetime(2025, 3, 11, 17, 45, tzinfo=dt.timezone.utc)
 
@@ -126,11 +127,10 @@ def request_hotspot_clusters(requests: DataFrame, k: int = 8, seed: int = 11, ma
     longitude ranges, and not the 0/0 lost fix. Output: one row per centre with
     its coordinates and the number of requests assigned to it.
     """
-    located = requests.where(
-        F.col("valid") & ~F.isnan("lat") & ~F.isnan("lon") & F.col("lat").between(-90.0, 90.0)
-        & F.col("lon").between(-180.0, 180.0) & ~((F.col("lat") == 0.0) & (F.col("lon") == 0.0)))
-    points = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(
-        located.select("lat", "lon"))
+    has_place = (F.col("valid") & ~F.isnan("lat") & ~F.isnan("lon") & F.col("lat").between(-90.0, 90.0)
+                 & F.col("lon").between(-180.0, 180.0) & ~((F.col("lat") == 0.0) & (F.col("lon") == 0.0)))
+    located = keep_rows(requests, has_place, ["lat", "lon"])
+    points = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(located)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="cluster_id").fit(points)
     assigned = model.transform(points).groupBy("cluster_id").agg(

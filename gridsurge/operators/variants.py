@@ -68,8 +68,18 @@ def event_time_supply_demand(tagged: DataFrame, params: SurgeParams = DEFAULT_PA
     """Supply and demand per cell in windows of the payload's own timestamp.
 
     Rows without an integer payload timestamp are left out; late and early rows
-    count in their own window.
+    count in their own window. The window is integer arithmetic on the epoch
+    milliseconds, which keeps the payload parse out of any pushed-down filter.
     """
-    timed = tagged.select("type", "grid_id", (F.col("valid") & F.col("payload_ts").isNotNull()).alias("valid"),
-                          F.timestamp_millis("payload_ts").alias("event_ts"))
-    return _window_counts(timed, params, ts="event_ts")
+    width_ms = F.lit(params.window_seconds * 1000)
+    ts = F.col("payload_ts")
+    counted = F.col("valid") & ts.isNotNull()
+    timed = tagged.select("type", "grid_id", counted.alias("valid"),
+                          (ts - F.pmod(ts, width_ms)).alias("_start_ms"))
+    grouped = timed.groupBy("_start_ms", "grid_id")
+    counts = grouped.agg(F.count_if(F.col("valid") & (F.col("type") == DRIVER)).alias("supply"),
+                         F.count_if(F.col("valid") & (F.col("type") == REQUEST)).alias("demand"))
+    return counts.where(F.col("supply") + F.col("demand") > 0).select(
+        F.timestamp_millis("_start_ms").alias("window_start"),
+        F.timestamp_millis(F.col("_start_ms") + width_ms).alias("window_end"),
+        "grid_id", "supply", "demand")

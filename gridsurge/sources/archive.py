@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import payload as P
+from ..operators.decode import keep_rows
 
 ENVELOPE_COLUMNS = ("file_name", "line_no", "topic", "topic_partition", "record_offset", "arrival_ts", "payload")
 
@@ -61,14 +62,20 @@ def parse_envelopes(lines: DataFrame) -> DataFrame:
     )
 
 
+def readable_envelopes(lines: DataFrame) -> DataFrame:
+    """Envelope columns of the readable lines (other columns of ``lines`` kept)."""
+    parsed = parse_envelopes(lines)
+    return keep_rows(parsed, "ok", [c for c in parsed.columns if c != "ok"])
+
+
 def archive_json_read(lines: DataFrame) -> DataFrame:
     """Readable envelopes as typed records; repeated lines are all kept."""
-    return parse_envelopes(lines).where("ok").select(*ENVELOPE_COLUMNS)
+    return readable_envelopes(lines).select(*ENVELOPE_COLUMNS)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not readable envelopes, by file name and line number."""
-    return parse_envelopes(lines).where(~F.col("ok")).select("file_name", "line_no")
+    return keep_rows(parse_envelopes(lines), ~F.col("ok"), ["file_name", "line_no"])
 
 
 def archived_records(envelopes: DataFrame) -> DataFrame:

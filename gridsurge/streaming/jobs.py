@@ -26,7 +26,7 @@ from ..functions import surge as S
 from ..functions.windows import tumbling
 from ..operators import decode as D
 from ..operators.aggregate import ALERT_COLUMNS, SUPPLY_DEMAND_COLUMNS
-from ..sources.archive import parse_envelopes
+from ..sources.archive import readable_envelopes
 
 HEARTBEAT = "HEARTBEAT"
 NO_CELL = ""
@@ -128,7 +128,7 @@ def archive_alert_stream(lines: DataFrame, params: SurgeParams = DEFAULT_PARAMS,
     enter before the watermark as records of no topic, so one watermark serves
     both the dedup and the windows.
     """
-    envelopes = parse_envelopes(lines).where(F.col("ok")).select(
+    envelopes = readable_envelopes(lines).select(
         "topic", "topic_partition", "record_offset", "arrival_ts", "payload")
     if clock is not None:
         ticks = clock.select(F.lit(None).cast("string").alias("topic"), F.lit(-1).alias("topic_partition"),
