@@ -60,7 +60,8 @@ def heavy_hitters(keys: DataFrame, capacity: int) -> DataFrame:
 
     ``keys`` has one string column ``key`` (nulls ignored). Summaries are merged
     by adding counters per key, which keeps the error of every estimate at most
-    n / (capacity + 1) for n non-null keys.
+    n / (capacity + 1) for n non-null keys. One extra row with a null key
+    carries n itself, so callers get the total from the same single pass.
     """
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,17 +69,20 @@ def heavy_hitters(keys: DataFrame, capacity: int) -> DataFrame:
         # subtracting the (capacity+1)-th largest count from all of them, so
         # memory stays bounded however many distinct keys the task sees.
         counts = pd.Series(dtype="int64")
+        total = 0
         for batch in batches:
             batch_keys = batch["key"].dropna()
             if batch_keys.empty:
                 continue
+            total += len(batch_keys)
             counts = counts.add(batch_keys.value_counts(), fill_value=0)
             if len(counts) > capacity:
                 cut = counts.nlargest(capacity + 1).iloc[-1]
                 counts = counts - cut
                 counts = counts[counts > 0]
-        if len(counts):
-            yield pd.DataFrame({"key": counts.index.astype(str), "count": counts.values.astype("int64")})
+        keys_out = [str(k) for k in counts.index] + [None]
+        yield pd.DataFrame({"key": pd.Series(keys_out, dtype="object"),
+                            "count": pd.Series([*counts.values.astype("int64"), total], dtype="int64")})
 
     summaries = keys.mapInPandas(summarize, "key string, count long")
     return summaries.groupBy("key").agg(F.sum("count").alias("count"))
@@ -92,12 +96,14 @@ def approx_hot_cells(requests: DataFrame, share: float = 0.01, capacity: int = 2
     (D = all valid requests). A cell is reported when its estimate reaches
     0.75 x share x D: every cell at ``share`` or above clears that as long as
     1/(c+1) <= share/4, and no cell under half of ``share`` can reach it. The
-    default capacity keeps each estimate within D/2001 of the truth.
+    default capacity keeps each estimate within D/2001 of the truth. The merged
+    summaries (at most c rows per task) are checkpointed, so the raw events are
+    read once.
     """
     if capacity + 1 < 4 / share:
         raise ValueError("capacity too small for the requested share")
     keys = requests.select(F.when(F.col("valid"), F.col("grid_id")).alias("key"))
-    total = requests.agg(F.count_if(F.col("valid"))).scalar()
-    candidates = heavy_hitters(keys, capacity)
-    return candidates.where(F.col("count") >= F.lit(0.75 * share) * total).select(
+    merged = heavy_hitters(keys, capacity).checkpoint()
+    total = merged.where(F.col("key").isNull()).select("count").scalar()
+    return merged.where(F.col("key").isNotNull() & (F.col("count") >= F.lit(0.75 * share) * total)).select(
         F.col("key").alias("grid_id"), F.col("count").cast("double").alias("approx_demand"))

@@ -71,7 +71,8 @@ def test_heavy_hitters_bound_on_a_skewed_made_up_stream(spark):
     keys = [("hot",)] * 3000 + [(f"k{i % 4000}",) for i in range(6000)] + [(None,)] * 50
     df = spark.createDataFrame(keys, "key string").repartition(4)
     got = {r.key: r["count"] for r in heavy_hitters(df, 100).collect()}
-    n = 9000
+    n = got.pop(None)
+    assert n == 9000
     assert 3000 - n / 101 <= got["hot"] <= 3000
     assert all(v <= 2 for k, v in got.items() if k != "hot")
     assert math.isfinite(sum(got.values()))
