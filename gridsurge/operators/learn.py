@@ -16,7 +16,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,8 +51,11 @@ def _history_features(counts: DataFrame, width: int, include_current: bool) -> D
         return F.coalesce(F.sum(col).over(by_cell.rangeBetween(Window.unboundedPreceding, hi)), F.lit(0))
 
     seen = F.coalesce(F.count(F.lit(1)).over(by_cell.rangeBetween(Window.unboundedPreceding, hi)), F.lit(0))
+    lo_last, lo_three = (0, -2 * width) if include_current else (-width, -3 * width)
     return counts.select(
         "*",
+        mean_over("demand", lo_last, 1).alias("demand_1"),
+        mean_over("demand", lo_three, 3).alias("demand_3"),
         mean_over("demand", lo_short, 6).alias("demand_6"),
         mean_over("demand", lo_long, 60).alias("demand_60"),
         mean_over("supply", lo_short, 6).alias("supply_6"),
@@ -62,28 +65,25 @@ def _history_features(counts: DataFrame, width: int, include_current: bool) -> D
 
 
 def demand_forecast(counts: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF,
-                    params: SurgeParams = DEFAULT_PARAMS, seed: int = 7) -> DataFrame:
+                    params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
     """Predicted demand of each active cell-window from the cell's earlier windows.
 
-    Trains gradient-boosted trees with absolute loss on windows before
-    ``cutoff``; predicts every active cell-window from ``cutoff`` on. Features:
-    the cell's mean demand over the training windows it appeared in, its mean
-    over all earlier active windows, and its demand and supply over the last 6
-    and 60 windows.
+    A linear model with Huber loss (robust to the bursts of hot cells, close to
+    absolute error for large residuals), trained on windows before ``cutoff``
+    and applied to every active cell-window from ``cutoff`` on. Features, all
+    from strictly earlier windows of the same cell: its mean demand over the
+    active windows so far, and its mean demand over the last 1, 3, 6 and 60
+    windows and mean supply over the last 6.
     """
     width = params.window_seconds
     cut = _cutoff_lit(cutoff)
     feats = _history_features(counts.select("window_start", "grid_id", "demand", "supply"), width, False)
-    train_mean = (counts.where(F.col("window_start") < cut).groupBy("grid_id")
-                  .agg(F.avg("demand").alias("train_mean")))
-    feats = feats.join(train_mean, "grid_id", "left").fillna({"train_mean": 0.0})
-    cols = ["train_mean", "demand_hist", "demand_6", "demand_60", "supply_6"]
+    cols = ["demand_hist", "demand_1", "demand_3", "demand_6", "demand_60", "supply_6"]
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute",
-                       maxIter=40, maxDepth=4, stepSize=0.1, seed=seed)
+    model = LinearRegression(featuresCol="features", labelCol="label", loss="huber", maxIter=200)
     train = feats.where(F.col("window_start") < cut).withColumn("label", F.col("demand").cast("double"))
-    model = Pipeline(stages=[assembler, gbt]).fit(train)
-    scored = model.transform(feats.where(F.col("window_start") >= cut))
+    fitted = Pipeline(stages=[assembler, model]).fit(train)
+    scored = fitted.transform(feats.where(F.col("window_start") >= cut))
     return scored.select("window_start", "grid_id",
                          F.greatest(F.lit(0.0), F.col("prediction")).alias("predicted_demand"))
 
@@ -108,7 +108,8 @@ def surge_classifier(counts: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF,
     feats = feats.withColumn("surging", surging.cast("double")).withColumn(
         "log_ratio", F.log1p("demand") - F.log1p("supply"))
     feats = feats.join(nxt, ["window_start", "grid_id"], "left").fillna({"label": 0.0})
-    cols = ["demand", "supply", "surging", "log_ratio", "demand_6", "demand_60", "supply_6", "demand_hist"]
+    cols = ["demand", "supply", "surging", "log_ratio", "demand_1", "demand_3", "demand_6", "demand_60",
+            "supply_6", "demand_hist"]
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-3,
                             standardization=True)
