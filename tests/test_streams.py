@@ -73,3 +73,36 @@ def test_kafka_options_per_topic_group():
     assert d["kafka.bootstrap.servers"] == "localhost:9092"
     t = kafka_options(broker, "x", "g", dt.datetime(2025, 3, 11, 17, 0, tzinfo=dt.timezone.utc))
     assert t["startingTimestamp"] == str(1741712400000) and "startingOffsets" not in t
+
+
+def test_live_clock_closes_windows_with_no_further_input(spark, tiny):
+    import time
+
+    from pyspark.sql import functions as F
+
+    from gridsurge.session import new_work_dir
+    from gridsurge.streaming import jobs as J
+    from gridsurge.streaming.sources import landed_records, live_clock
+
+    work = new_work_dir(spark, "test-live-clock")
+    for name, table in (("d", T.DRIVER_PINGS), ("r", T.RIDE_REQUESTS)):
+        spark.read.parquet(T.table_path(tiny, table)).select(
+            "topic", "topic_partition", "record_offset", "value", "arrival_ts").write.parquet(f"{work}/{name}")
+
+    def stamped(name):
+        return landed_records(spark, f"{work}/{name}").withColumn("arrival_ts", F.current_timestamp())
+
+    counts = J.supply_demand_stream(stamped("d"), stamped("r"), clock=live_clock(spark))
+    sink = J.SinkSpec(f"{work}/out", f"{work}/ck", trigger_seconds=1)
+    q = J.start_append(counts, sink)
+    valid = core.drop_malformed(spark, tiny).count()
+    total = 0
+    deadline = time.time() + 90
+    while time.time() < deadline:
+        time.sleep(3)
+        got = spark.read.parquet(sink.path)
+        total = got.agg(F.sum(F.col("supply") + F.col("demand"))).first()[0] or 0
+        if total >= valid:
+            break
+    q.stop()
+    assert total == valid
