@@ -63,3 +63,24 @@ def hot_cell_clusters(alerts: DataFrame, decimals: int = 2) -> DataFrame:
     sizes = labels.groupBy("window_start", "label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, ["window_start", "label"], "inner").select(
         "window_start", F.col("node").alias("grid_id"), F.col("label").alias("cluster_id"), "cluster_size")
+
+
+def neighbourhood_pressure(counts: DataFrame, alerts: DataFrame, decimals: int = 2) -> DataFrame:
+    """For each alerting cell-window, supply and demand summed over the cell and its eight neighbours.
+
+    A zone view of each alert: a surge surrounded by idle drivers is priced
+    differently from one inside a wide shortage. Neighbours are found with the
+    same equi-join on integer coordinates as the surge zones.
+    """
+    shifts = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in OFFSETS])
+    centres = (cell_nodes(alerts, decimals).where(F.col("y").isNotNull() & F.col("x").isNotNull())
+               .select("window_start", "grid_id", "y", "x", F.explode(shifts).alias("_d"))
+               .select("window_start", "grid_id", (F.col("y") + F.col("_d.dy")).alias("y"),
+                       (F.col("x") + F.col("_d.dx")).alias("x")))
+    around = counts.select("window_start", "supply", "demand",
+                           cell_coordinate("grid_id", 0, decimals).alias("y"),
+                           cell_coordinate("grid_id", 1, decimals).alias("x"))
+    joined = centres.join(around, ["window_start", "y", "x"], "inner")
+    return joined.groupBy("window_start", "grid_id").agg(
+        F.sum("supply").alias("zone_supply"), F.sum("demand").alias("zone_demand"),
+        F.count(F.lit(1)).alias("zone_cells"))

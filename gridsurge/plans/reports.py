@@ -63,6 +63,12 @@ def hot_cell_clusters(spark: SparkSession, tables_dir: str, params: SurgeParams
     return C.hot_cell_clusters(core.surge_alerts(spark, tables_dir, params), params.grid_decimals)
 
 
+def neighbourhood_pressure(spark: SparkSession, tables_dir: str,
+                           params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
+    counts = core.supply_demand(spark, tables_dir, params)
+    return C.neighbourhood_pressure(counts, A.alerts_from_counts(counts, params), params.grid_decimals)
+
+
 # Variants of the count.
 
 def dedup_redelivered_alerts(spark: SparkSession, tables_dir: str,

@@ -13,6 +13,7 @@ from . import reference as ref
 
 T0 = dt.datetime(2024, 1, 1)
 
+# Made-up payloads for the test, several deliberately malformed.
 # (payload, expected lat, expected lon); None means the record is dropped.
 DECODING_CASES = [
     ('{"lat":37.7749,"lon":-122.4194}', 37.7749, -122.4194),
@@ -62,6 +63,7 @@ def test_decoding_cases(spark):
 
 
 def test_invalid_utf8_inside_string_is_kept_outside_is_dropped(spark):
+    # Made-up payloads with deliberately broken UTF-8.
     inside = b'{"lat":1,"lon":2,"note":"caf\xc3"}'
     outside = b'{"lat":1\xff,"lon":2}'
     df = D.malformed_quarantine(records(spark, [inside, outside, None]))
@@ -70,6 +72,7 @@ def test_invalid_utf8_inside_string_is_kept_outside_is_dropped(spark):
 
 
 def test_payload_text_replaces_invalid_sequences(spark):
+    # Made-up byte strings, deliberately not valid UTF-8.
     df = records(spark, [b"\xff\xfe", b"\xc3\x28", "line\nbreak \U0001F525", None]).select(
         "record_offset", payload_text("value").alias("p"))
     got = {r.record_offset: r.p for r in df.collect()}
@@ -77,6 +80,7 @@ def test_payload_text_replaces_invalid_sequences(spark):
 
 
 def test_reject_reasons(spark):
+    # Made-up payloads, one per reason.
     payloads = [None, "", "{'lat':1}", "[1]", "17", '"x"', '{"lon":1}', '{"LAT":1,"lat":2}', '{"lat":1,"lon":2}']
     df = D.malformed_quarantine(records(spark, payloads))
     got = {r.record_offset: r.reason for r in df.collect()}

@@ -192,3 +192,39 @@ def test_group_by_cell_sums(spark, sf001, rows):
     per_cell = ref.counts_of(rows, key=lambda r: r["grid"])
     got = {r.grid_id: [r.supply, r.demand] for r in core.group_by_cell(spark, sf001).collect()}
     assert got == per_cell
+
+
+def test_neighbourhood_pressure(spark, sf001, counts, alerts):
+    from decimal import Decimal
+
+    def coords(g):
+        a, b = g.split(",")
+        try:
+            a, b = Decimal(a), Decimal(b)
+        except Exception:
+            return None
+        return (int(a * 100), int(b * 100)) if a.is_finite() and b.is_finite() else None
+
+    by_place = defaultdict(lambda: [0, 0, 0])
+    for (w, g), (s, d) in counts.items():
+        c = coords(g)
+        if c:
+            e = by_place[(w, c)]
+            e[0] += s
+            e[1] += d
+            e[2] += 1
+    expected = {}
+    for (w, g) in alerts:
+        c = coords(g)
+        if not c:
+            continue
+        tot = [0, 0, 0]
+        for dy in (-1, 0, 1):
+            for dx in (-1, 0, 1):
+                e = by_place.get((w, (c[0] + dy, c[1] + dx)))
+                if e:
+                    tot = [tot[i] + e[i] for i in range(3)]
+        expected[(w, g)] = tuple(tot)
+    got = {(r.window_start, r.grid_id): (r.zone_supply, r.zone_demand, r.zone_cells)
+           for r in reports.neighbourhood_pressure(spark, sf001).collect()}
+    assert got == expected

@@ -32,7 +32,10 @@ def test_surge_rule(spark, demand, supply, multiplier, printed):
 
 
 def small_topics(spark):
-    """The end-to-end case: two cells, two windows, ids repeated, status and payload time ignored."""
+    """The end-to-end case: two cells, two windows, ids repeated, status and payload time ignored.
+
+    The records are made up for the test.
+    """
     d1 = '{"driver_id":1,"lat":37.77,"lon":-122.42,"status":"AVAILABLE"}'
     r1 = '{"request_id":100001,"lat":37.77,"lon":-122.42}'
     d2 = '{"driver_id":2,"lat":37.70,"lon":-122.50,"status":"BUSY"}'
