@@ -59,8 +59,10 @@ def cell_demand_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.cell_demand_totals(core.group_by_cell(spark, tables_dir))
 
 
-def hot_cell_clusters(spark: SparkSession, tables_dir: str, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
-    return C.hot_cell_clusters(core.surge_alerts(spark, tables_dir, params), params.grid_decimals)
+def hot_cell_clusters(spark: SparkSession, tables_dir: str, params: SurgeParams = DEFAULT_PARAMS,
+                      max_cells_per_task: int = 500_000) -> DataFrame:
+    return C.hot_cell_clusters(core.surge_alerts(spark, tables_dir, params), params.grid_decimals,
+                               max_cells_per_task)
 
 
 def neighbourhood_pressure(spark: SparkSession, tables_dir: str,

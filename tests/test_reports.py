@@ -132,7 +132,8 @@ def test_cell_demand_totals(spark, sf001, rows):
     assert sum(r.demand_share for r in got.values()) == pytest.approx(1.0)
 
 
-def test_hot_cell_clusters(spark, sf001, alerts):
+@pytest.mark.parametrize("per_task", [500_000, 0])
+def test_hot_cell_clusters(spark, sf001, alerts, per_task):
     by_window = defaultdict(list)
     for (w, g) in alerts:
         by_window[w].append(g)
@@ -141,7 +142,7 @@ def test_hot_cell_clusters(spark, sf001, alerts):
         for g, (cid, size) in ref.components(cells).items():
             expected[(w, g)] = (cid, size)
     got = {(r.window_start, r.grid_id): (r.cluster_id, r.cluster_size)
-           for r in reports.hot_cell_clusters(spark, sf001).collect()}
+           for r in reports.hot_cell_clusters(spark, sf001, max_cells_per_task=per_task).collect()}
     assert got == expected
 
 
