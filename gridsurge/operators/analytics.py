@@ -19,7 +19,8 @@ from .ranking import rank_within, top_rank
 
 def top_surge_cells(alerts: DataFrame, k: int = 10) -> DataFrame:
     """Cells with the most alert windows; rank = 1 + cells with strictly more."""
-    per_cell = alerts.groupBy("grid_id").agg(F.count(F.lit(1)).alias("alerts"))
+    # One row per cell, read three times by the ranking: computed once.
+    per_cell = alerts.groupBy("grid_id").agg(F.count(F.lit(1)).alias("alerts")).checkpoint()
     return top_rank(per_cell, "alerts", k).select("grid_id", "alerts", "rank")
 
 

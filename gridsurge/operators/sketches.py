@@ -1,7 +1,10 @@
 """Approximate answers with small, mergeable sketches.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``): a fixed-size
-  register array per group, merged across tasks.
+* Distinct counts use the DataSketches HLL sketch (``hll_sketch_agg``): it
+  keeps a short exact list of hashed coupons while a group is small and turns
+  into a fixed array of 2^lg_k registers only as the group grows, so small
+  groups (a few drivers per cell-window) are counted essentially exactly and
+  large ones within about 1.04/sqrt(2^lg_k). Sketches merge across tasks.
 * Quantiles use the Greenwald-Khanna summary behind ``percentile_approx``.
 * Heavy hitters use mergeable Misra-Gries summaries: each task keeps at most
   ``capacity`` counters, so memory is bounded whatever the number of cells,
@@ -19,12 +22,18 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_PARAMS, SurgeParams
 from ..functions.windows import hour_of, tumbling
 
-# Relative standard deviation of the HyperLogLog++ sketches: 4096 registers.
-DISTINCT_RSD = 0.02
+# log2 of the HLL register count at full size: 4096 registers, about 1.6%
+# relative standard error.
+DISTINCT_LG_K = 12
+
+
+def approx_distinct(col: F.Column, lg_k: int = DISTINCT_LG_K) -> F.Column:
+    """Estimated number of distinct non-null values of ``col``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
 
 
 def approx_distinct_drivers(pings: DataFrame, params: SurgeParams = DEFAULT_PARAMS,
-                            rsd: float = DISTINCT_RSD) -> DataFrame:
+                            lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct driver_id per (window, cell) of valid pings.
 
     ``pings`` are tagged driver events with ``valid`` and ``driver_id``; groups
@@ -32,16 +41,16 @@ def approx_distinct_drivers(pings: DataFrame, params: SurgeParams = DEFAULT_PARA
     """
     driver = F.when(F.col("valid"), F.col("driver_id"))
     grouped = pings.groupBy(tumbling("arrival_ts", params.window_seconds).alias("_w"), "grid_id")
-    est = grouped.agg(F.approx_count_distinct(driver, rsd).alias("_n"), F.count(driver).alias("_k"))
+    est = grouped.agg(approx_distinct(driver, lg_k).alias("_n"), F.count(driver).alias("_k"))
     return est.where(F.col("_k") > 0).select(
         F.col("_w.start").alias("window_start"), "grid_id", F.col("_n").cast("double").alias("approx_drivers"))
 
 
-def approx_active_cells(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_active_cells(events: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct cells with any valid event, per UTC hour of arrival."""
     cell = F.when(F.col("valid"), F.col("grid_id"))
     est = events.groupBy(hour_of("arrival_ts").alias("hour")).agg(
-        F.approx_count_distinct(cell, rsd).alias("_n"), F.count_if(F.col("valid")).alias("_k"))
+        approx_distinct(cell, lg_k).alias("_n"), F.count_if(F.col("valid")).alias("_k"))
     return est.where(F.col("_k") > 0).select("hour", F.col("_n").cast("double").alias("approx_cells"))
 
 

@@ -178,8 +178,12 @@ def start_alert_lines(alerts: DataFrame, sink: SinkSpec) -> StreamingQuery:
     return start_append(lines, SinkSpec(sink.path, sink.checkpoint, "text", sink.query_name, sink.trigger_seconds))
 
 
-def start_console(alerts: DataFrame, checkpoint: str, rows_per_batch: int = 1_000_000) -> StreamingQuery:
-    """Print alert lines to standard output, as the original job does, without truncation."""
+def start_console(alerts: DataFrame, checkpoint: str, rows_per_batch: int = 2**31 - 1) -> StreamingQuery:
+    """Print alert lines to standard output, as the original job does, without truncation.
+
+    The console sink shows at most ``numRows`` rows per micro-batch; the
+    default is the largest it accepts, so every alert line is printed.
+    """
     return (alerts.select("message").writeStream.outputMode("append").format("console")
             .option("truncate", "false").option("numRows", str(rows_per_batch))
             .option("checkpointLocation", checkpoint).start())
