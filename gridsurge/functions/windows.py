@@ -25,10 +25,5 @@ def floor_to(ts: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, width))
 
 
-def epoch_millis_to_ts(ms: Column) -> Column:
-    """Epoch milliseconds as a UTC timestamp."""
-    return F.timestamp_millis(ms)
-
-
 def hour_of(ts: Column | str) -> Column:
     return F.date_trunc("hour", F.col(ts) if isinstance(ts, str) else ts)
