@@ -101,9 +101,9 @@ def event_time_alert_stream(drivers: DataFrame, requests: DataFrame, params: Sur
     """
     parts = [D.tagged_events(drivers, D.DRIVER, params, extras=("payload_ts",)),
              D.tagged_events(requests, D.REQUEST, params, extras=("payload_ts",))]
-    timed = [p.select("type", F.coalesce("grid_id", F.lit(NO_CELL)).alias("grid_id"),
-                      (F.col("valid") & F.col("payload_ts").isNotNull()).alias("valid"),
-                      F.timestamp_millis(F.coalesce("payload_ts", F.lit(0))).alias("arrival_ts"))
+    counted = F.col("valid") & F.col("payload_ts").isNotNull()
+    timed = [p.select("type", F.coalesce("grid_id", F.lit(NO_CELL)).alias("grid_id"), counted.alias("valid"),
+                      F.when(counted, F.timestamp_millis("payload_ts")).alias("arrival_ts"))
              for p in parts]
     events = timed[0].unionByName(timed[1])
     if clock is not None:
