@@ -1,8 +1,8 @@
 """Parameters of the surge job.
 
-Every literal of the original streaming job is a parameter here, with the
-job's value as the default, so the same transforms serve the fine 0.01-degree
-grid and coarser variants.
+Every constant of the surge rule is a parameter here, with the standard value
+as the default, so the same transforms serve the fine 0.01-degree grid and
+coarser variants.
 """
 
 from __future__ import annotations

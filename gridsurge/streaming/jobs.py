@@ -179,7 +179,7 @@ def start_alert_lines(alerts: DataFrame, sink: SinkSpec) -> StreamingQuery:
 
 
 def start_console(alerts: DataFrame, checkpoint: str, rows_per_batch: int = 2**31 - 1) -> StreamingQuery:
-    """Print alert lines to standard output, as the original job does, without truncation.
+    """Print alert lines to standard output, without truncation.
 
     The console sink shows at most ``numRows`` rows per micro-batch; the
     default is the largest it accepts, so every alert line is printed.
