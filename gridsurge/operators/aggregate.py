@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, SurgeParams
 from ..functions import surge as S
+from ..functions.grid import cell_name
 from ..functions.windows import tumbling
 from .decode import DRIVER, REQUEST
 
@@ -39,6 +40,18 @@ def _drop_empty(counts: DataFrame, events: DataFrame) -> DataFrame:
     return counts.where((F.col("supply") + F.col("demand")) > 0)
 
 
+def cell_group(events: DataFrame, params: SurgeParams = DEFAULT_PARAMS):
+    """(grouping column, cell name after grouping) for ``events``.
+
+    Tagged events carry the numeric ``cell`` key, which is cheaper to group on
+    than text; its name is formatted once per group. Other inputs group on
+    ``grid_id`` directly.
+    """
+    if "cell" in events.columns:
+        return "cell", cell_name("cell", params.grid_decimals)
+    return "grid_id", F.col("grid_id")
+
+
 def supply_demand(events: DataFrame, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
     """Per (window, cell): pings as supply, requests as demand.
 
@@ -46,18 +59,19 @@ def supply_demand(events: DataFrame, params: SurgeParams = DEFAULT_PARAMS) -> Da
     windows. ``events`` are either valid events or tagged events with a
     ``valid`` column, of which only valid rows count.
     """
-    grouped = events.groupBy(tumbling("arrival_ts", params.window_seconds).alias("window"), "grid_id")
-    counts = grouped.agg(*count_sides(counted=_counted(events))).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "grid_id", "supply", "demand")
-    return _drop_empty(counts, events)
+    key, name = cell_group(events, params)
+    grouped = events.groupBy(tumbling("arrival_ts", params.window_seconds).alias("window"), key)
+    counts = _drop_empty(grouped.agg(*count_sides(counted=_counted(events))), events)
+    return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                         name.alias("grid_id"), "supply", "demand")
 
 
-def group_by_cell(events: DataFrame) -> DataFrame:
+def group_by_cell(events: DataFrame, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
     """Per cell over the whole input: events, supply and demand."""
-    counts = events.groupBy("grid_id").agg(*count_sides(counted=_counted(events)))
-    counts = _drop_empty(counts, events)
-    return counts.select("grid_id", (F.col("supply") + F.col("demand")).alias("events"), "supply", "demand")
+    key, name = cell_group(events, params)
+    counts = _drop_empty(events.groupBy(key).agg(*count_sides(counted=_counted(events))), events)
+    return counts.select(name.alias("grid_id"), (F.col("supply") + F.col("demand")).alias("events"),
+                         "supply", "demand")
 
 
 def surge_filter(counts: DataFrame, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
@@ -79,8 +93,4 @@ def alerts_from_counts(counts: DataFrame, params: SurgeParams = DEFAULT_PARAMS)
 
 def surge_alerts(events: DataFrame, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
     """The whole rule on unified events: count, keep surging cell-windows, price, render."""
-    grouped = events.groupBy(tumbling("arrival_ts", params.window_seconds).alias("window"), "grid_id")
-    counts = grouped.agg(*count_sides(counted=_counted(events))).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "grid_id", "supply", "demand")
-    return alerts_from_counts(counts, params)
+    return alerts_from_counts(supply_demand(events, params), params)

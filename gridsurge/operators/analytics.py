@@ -93,7 +93,10 @@ def cell_demand_totals(cells: DataFrame) -> DataFrame:
     """Each cell's share of all demand and all supply.
 
     The two totals are scalar subqueries: computed once, then used as constants.
+    The per-cell table is checkpointed so the subqueries and the main query
+    read it instead of recounting the events.
     """
+    cells = cells.checkpoint()
     totals = cells.agg(F.sum("demand").alias("d"), F.sum("supply").alias("s"))
     total_demand = totals.select("d").scalar()
     total_supply = totals.select("s").scalar()

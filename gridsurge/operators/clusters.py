@@ -131,8 +131,13 @@ def neighbourhood_pressure(counts: DataFrame, alerts: DataFrame, decimals: int =
 
     A zone view of each alert: a surge surrounded by idle drivers is priced
     differently from one inside a wide shortage. Neighbours are found with the
-    same equi-join on integer coordinates as the surge zones.
+    same equi-join on integer coordinates as the surge zones. The counts (one
+    row per cell-window) are checkpointed first: join keys derived from the
+    cell would otherwise be tested below the aggregation, on every event.
     """
+    counts = counts.checkpoint()
+    alerts = alerts.select("window_start", "grid_id").join(counts.select("window_start", "grid_id"),
+                                                          ["window_start", "grid_id"], "left_semi")
     shifts = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in OFFSETS])
     centres = (cell_nodes(alerts, decimals).where(F.col("y").isNotNull() & F.col("x").isNotNull())
                .select("window_start", "grid_id", "y", "x", F.explode(shifts).alias("_d"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, SurgeParams
 from ..functions import payload as P
-from ..functions.grid import grid_id
+from ..functions.grid import cell_key, grid_id
 from ..functions.windows import tumbling
 from ..sources.tables import ID_COLUMNS
 
@@ -123,7 +123,9 @@ def tagged_events(records: DataFrame, event_type: str | F.Column, params: SurgeP
                   lineage: bool = False, extras: Sequence[str] = (), text_column: str | None = None) -> DataFrame:
     """Every record as an event tagged with ``event_type``, plus its ``valid`` flag.
 
-    Invalid records keep a null ``grid_id``, ``lat`` and ``lon``. Aggregations
+    Invalid records keep a null ``grid_id``, ``cell``, ``lat`` and ``lon``.
+    ``cell`` is the numeric key of the grid cell (see ``functions.grid``);
+    aggregations group on it and name the cell once per group. Aggregations
     count ``valid`` rows instead of filtering first: a filter below the
     projection would be pushed under it by the optimizer and parse each payload
     a second time.
@@ -138,7 +140,8 @@ def tagged_events(records: DataFrame, event_type: str | F.Column, params: SurgeP
             "lat", "lon", "arrival_ts"]
     if lineage:
         cols += ["topic", "topic_partition", "record_offset"]
-    cols += list(extras) + ["valid"]
+    cols += list(extras)
+    cols += [F.when(F.col("valid"), cell_key("lat", "lon", params.grid_decimals)).alias("cell"), "valid"]
     return decoded.select(*cols)
 
 
@@ -151,7 +154,7 @@ def events(records: DataFrame, event_type: str, params: SurgeParams = DEFAULT_PA
     ``lineage``) topic, topic_partition and record_offset, then extras.
     """
     tagged = tagged_events(records, event_type, params, lineage, extras)
-    return keep_rows(tagged, "valid", [c for c in tagged.columns if c != "valid"])
+    return keep_rows(tagged, "valid", [c for c in tagged.columns if c not in ("valid", "cell")])
 
 
 def driver_events(records: DataFrame, params: SurgeParams = DEFAULT_PARAMS, **kw) -> DataFrame:

@@ -3,7 +3,8 @@
 Features are built with joins on (cell, window) and range windows per cell over
 earlier windows only, so a prediction never sees its own or later windows.
 A cell has at most one row per window, so per-cell windows are bounded by the
-number of windows, not by event volume. Models are Spark ML estimators that
+number of windows, not by event volume. The counts are checkpointed before
+they are joined, so join filters stay on the small table. Models are Spark ML estimators that
 train distributed and ship only coefficients or centres to the driver.
 """
 
@@ -77,7 +78,8 @@ def demand_forecast(counts: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF,
     """
     width = params.window_seconds
     cut = _cutoff_lit(cutoff)
-    feats = _history_features(counts.select("window_start", "grid_id", "demand", "supply"), width, False)
+    counts = counts.select("window_start", "grid_id", "demand", "supply").checkpoint()
+    feats = _history_features(counts, width, False)
     cols = ["demand_hist", "demand_1", "demand_3", "demand_6", "demand_60", "supply_6"]
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
     model = LinearRegression(featuresCol="features", labelCol="label", loss="huber", maxIter=200)
@@ -99,7 +101,9 @@ def surge_classifier(counts: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF,
     """
     width = params.window_seconds
     cut = _cutoff_lit(cutoff)
-    base = counts.select("window_start", "grid_id", "demand", "supply")
+    # One row per cell-window, read by the label join and the features: kept
+    # once, which also stops join filters from reaching below the aggregation.
+    base = counts.select("window_start", "grid_id", "demand", "supply").checkpoint()
     surging = S.is_surge("demand", "supply", params)
     nxt = (base.where(surging)
            .select((F.col("window_start") - F.expr(f"INTERVAL {int(width)} SECONDS")).alias("window_start"),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, SurgeParams
 from ..functions.windows import hour_of, tumbling
+from .aggregate import cell_group
 
 # log2 of the HLL register count at full size: 4096 registers, about 1.6%
 # relative standard error.
@@ -40,15 +41,21 @@ def approx_distinct_drivers(pings: DataFrame, params: SurgeParams = DEFAULT_PARA
     without any integer driver_id are left out.
     """
     driver = F.when(F.col("valid"), F.col("driver_id"))
-    grouped = pings.groupBy(tumbling("arrival_ts", params.window_seconds).alias("_w"), "grid_id")
+    key, name = cell_group(pings, params)
+    grouped = pings.groupBy(tumbling("arrival_ts", params.window_seconds).alias("_w"), key)
     est = grouped.agg(approx_distinct(driver, lg_k).alias("_n"), F.count(driver).alias("_k"))
     return est.where(F.col("_k") > 0).select(
-        F.col("_w.start").alias("window_start"), "grid_id", F.col("_n").cast("double").alias("approx_drivers"))
+        F.col("_w.start").alias("window_start"), name.alias("grid_id"),
+        F.col("_n").cast("double").alias("approx_drivers"))
 
 
 def approx_active_cells(events: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
-    """Estimated distinct cells with any valid event, per UTC hour of arrival."""
-    cell = F.when(F.col("valid"), F.col("grid_id"))
+    """Estimated distinct cells with any valid event, per UTC hour of arrival.
+
+    Cells enter the sketch as a 64-bit hash of their numeric key; among the
+    cells of an hour a hash collision is vanishingly unlikely.
+    """
+    cell = F.when(F.col("valid"), F.xxhash64("cell") if "cell" in events.columns else F.col("grid_id"))
     est = events.groupBy(hour_of("arrival_ts").alias("hour")).agg(
         approx_distinct(cell, lg_k).alias("_n"), F.count_if(F.col("valid")).alias("_k"))
     return est.where(F.col("_k") > 0).select("hour", F.col("_n").cast("double").alias("approx_cells"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, SurgeParams
 from ..functions.windows import tumbling
-from .aggregate import alerts_from_counts
+from .aggregate import alerts_from_counts, cell_group
 from .decode import DRIVER, REQUEST
 
 
@@ -29,12 +29,13 @@ def first_delivery(tagged: DataFrame) -> DataFrame:
 
 def _window_counts(events: DataFrame, params: SurgeParams, ts: str = "arrival_ts") -> DataFrame:
     valid = F.col("valid")
-    grouped = events.groupBy(tumbling(ts, params.window_seconds).alias("_w"), "grid_id")
+    key, name = cell_group(events, params)
+    grouped = events.groupBy(tumbling(ts, params.window_seconds).alias("_w"), key)
     counts = grouped.agg(F.count_if(valid & (F.col("type") == DRIVER)).alias("supply"),
                          F.count_if(valid & (F.col("type") == REQUEST)).alias("demand"))
     return counts.where(F.col("supply") + F.col("demand") > 0).select(
         F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
-        "grid_id", "supply", "demand")
+        name.alias("grid_id"), "supply", "demand")
 
 
 def dedup_redelivered_alerts(tagged: DataFrame, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
@@ -51,12 +52,13 @@ def distinct_driver_counts(tagged: DataFrame, params: SurgeParams = DEFAULT_PARA
     """
     valid = F.col("valid")
     driver = F.when(valid & (F.col("type") == DRIVER), F.col("driver_id"))
-    grouped = tagged.groupBy(tumbling("arrival_ts", params.window_seconds).alias("_w"), "grid_id")
+    key, name = cell_group(tagged, params)
+    grouped = tagged.groupBy(tumbling("arrival_ts", params.window_seconds).alias("_w"), key)
     counts = grouped.agg(F.count_distinct(driver).alias("supply"),
                          F.count_if(valid & (F.col("type") == REQUEST)).alias("demand"))
     return counts.where(F.col("supply") + F.col("demand") > 0).select(
         F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
-        "grid_id", "supply", "demand")
+        name.alias("grid_id"), "supply", "demand")
 
 
 def distinct_driver_supply(tagged: DataFrame, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
@@ -74,12 +76,13 @@ def event_time_supply_demand(tagged: DataFrame, params: SurgeParams = DEFAULT_PA
     width_ms = F.lit(params.window_seconds * 1000)
     ts = F.col("payload_ts")
     counted = F.col("valid") & ts.isNotNull()
-    timed = tagged.select("type", "grid_id", counted.alias("valid"),
+    key, name = cell_group(tagged, params)
+    timed = tagged.select("type", key, counted.alias("valid"),
                           (ts - F.pmod(ts, width_ms)).alias("_start_ms"))
-    grouped = timed.groupBy("_start_ms", "grid_id")
+    grouped = timed.groupBy("_start_ms", key)
     counts = grouped.agg(F.count_if(F.col("valid") & (F.col("type") == DRIVER)).alias("supply"),
                          F.count_if(F.col("valid") & (F.col("type") == REQUEST)).alias("demand"))
     return counts.where(F.col("supply") + F.col("demand") > 0).select(
         F.timestamp_millis("_start_ms").alias("window_start"),
         F.timestamp_millis(F.col("_start_ms") + width_ms).alias("window_end"),
-        "grid_id", "supply", "demand")
+        name.alias("grid_id"), "supply", "demand")

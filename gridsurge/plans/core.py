@@ -59,7 +59,7 @@ def union_events(spark: SparkSession, tables_dir: str, params: SurgeParams = DEF
 
 
 def group_by_cell(spark: SparkSession, tables_dir: str, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
-    return A.group_by_cell(tagged_union(spark, tables_dir, params))
+    return A.group_by_cell(tagged_union(spark, tables_dir, params), params)
 
 
 def supply_demand(spark: SparkSession, tables_dir: str, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:

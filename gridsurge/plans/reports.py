@@ -67,7 +67,7 @@ def hot_cell_clusters(spark: SparkSession, tables_dir: str, params: SurgeParams
 
 def neighbourhood_pressure(spark: SparkSession, tables_dir: str,
                            params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
-    counts = core.supply_demand(spark, tables_dir, params)
+    counts = core.supply_demand(spark, tables_dir, params).checkpoint()
     return C.neighbourhood_pressure(counts, A.alerts_from_counts(counts, params), params.grid_decimals)
 
 
