@@ -106,3 +106,69 @@ def test_live_clock_closes_windows_with_no_further_input(spark, tiny):
             break
     q.stop()
     assert total == valid
+
+
+def _small_case_stream(spark, stops):
+    from gridsurge.session import new_work_dir
+    from gridsurge.streaming import jobs as J
+    from gridsurge.streaming.replay import RecordedClockReplay
+
+    from .test_surge import small_topics
+
+    drivers, requests = small_topics(spark)
+    work = new_work_dir(spark, "test-small-case")
+    replay = RecordedClockReplay(spark, {"d": drivers, "r": requests}, f"{work}/landing", slice_seconds=1)
+    sink = J.SinkSpec(f"{work}/out", f"{work}/ck")
+    seen = []
+
+    def start():
+        return J.start_append(J.alert_stream(replay.stream("d"), replay.stream("r"), clock=replay.clock()), sink)
+
+    for stop in stops:
+        q = start()
+        replay.run([q], until=stop)
+        q.stop()
+        seen.append(spark.read.parquet(sink.path).collect())
+    q = start()
+    replay.run([q])
+    seen.append(spark.read.parquet(sink.path).collect())
+    replay.go_idle([q])
+    q.stop()
+    return seen, spark.read.parquet(sink.path).collect()
+
+
+def test_small_case_stream_restart_and_idle_close(spark):
+    # Stop after the arrival at 4000 ms, resume, then let the input go idle.
+    from .test_decode import T0
+
+    stop = (T0 + dt.timedelta(milliseconds=4001)).replace(tzinfo=dt.timezone.utc)
+    seen, final = _small_case_stream(spark, [stop])
+    assert seen[0] == []
+    # With every record landed but no idle time, the last window stays open.
+    assert [r.window_start for r in seen[1]] == [T0]
+    assert sorted(r.message for r in final) == sorted([
+        "\U0001F525 SURGE DETECTED in Grid [37.77,-122.42]! Demand: 5, Supply: 3, Multiplier: 2.7x",
+        "\U0001F525 SURGE DETECTED in Grid [37.77,-122.42]! Demand: 1, Supply: 0, Multiplier: 2.0x",
+    ])
+
+
+def test_windows_are_emitted_only_after_they_end(spark, tiny):
+    from gridsurge.session import new_work_dir
+    from gridsurge.streaming import jobs as J
+    from gridsurge.streaming.replay import RecordedClockReplay
+
+    work = new_work_dir(spark, "test-emit-after-end")
+    replay = RecordedClockReplay(spark, {"d": T.driver_records(spark, tiny), "r": T.request_records(spark, tiny)},
+                                 f"{work}/landing")
+    sink = J.SinkSpec(f"{work}/out", f"{work}/ck")
+    q = J.start_append(J.alert_stream(replay.stream("d"), replay.stream("r"), clock=replay.clock()), sink)
+    stop = dt.datetime(2025, 3, 11, 17, 30, 5, tzinfo=dt.timezone.utc)
+    replay.run([q], until=stop)
+    early = spark.read.parquet(sink.path).collect()
+    replay.run([q])
+    replay.go_idle([q])
+    q.stop()
+    assert early and all(r.window_end.replace(tzinfo=dt.timezone.utc) <= stop for r in early)
+    final = spark.read.parquet(sink.path).collect()
+    assert len(final) == len({(r.window_start, r.grid_id) for r in final})
+    assert {(r.window_start, r.grid_id) for r in early} <= {(r.window_start, r.grid_id) for r in final}
