@@ -8,6 +8,10 @@ a non-null placeholder cell and are excluded inside the counters, and the
 surge filter then drops their empty groups; filtering on the grouping key would
 be pushed below the watermark and keep windows open.
 
+State is keyed on (window, numeric cell key); the cell is named once per
+emitted group. The placeholder key (NaN marked negative) is one no real point
+produces, since only values rounding to zero carry the negative mark.
+
 Each alert is appended to the sink once, after its window closes, and the
 window's state is dropped. Sinks are file sinks whose commit log, together with
 the checkpoint, gives exactly-once output across restarts.
@@ -23,23 +27,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..config import DEFAULT_PARAMS, DRIVER_TOPIC, REQUEST_TOPIC, SurgeParams
 from ..functions import surge as S
+from ..functions.grid import cell_name
 from ..functions.windows import tumbling
 from ..operators import decode as D
 from ..operators.aggregate import ALERT_COLUMNS, SUPPLY_DEMAND_COLUMNS
 from ..sources.archive import readable_envelopes
 
 HEARTBEAT = "HEARTBEAT"
-NO_CELL = ""
+def no_cell() -> F.Column:
+    """The placeholder cell key of heartbeats and invalid records."""
+    return F.struct(F.lit(float("nan")).alias("y"), F.lit(float("nan")).alias("x"),
+                    F.lit(True).alias("neg_y"), F.lit(True).alias("neg_x"))
+
+
+def _cell(col: str = "cell") -> F.Column:
+    return F.coalesce(F.col(col), no_cell()).alias("cell")
 
 
 def _stream_events(drivers: DataFrame, requests: DataFrame, params: SurgeParams,
                    clock: DataFrame | None) -> DataFrame:
-    """type, grid_id (never null), arrival_ts and valid, for both topics plus heartbeats."""
+    """type, cell (never null), arrival_ts and valid, for both topics plus heartbeats."""
     parts = [D.tagged_events(drivers, D.DRIVER, params), D.tagged_events(requests, D.REQUEST, params)]
-    events = [p.select("type", F.coalesce("grid_id", F.lit(NO_CELL)).alias("grid_id"), "arrival_ts", "valid")
+    events = [p.select("type", _cell(), "arrival_ts", "valid")
               for p in parts]
     if clock is not None:
-        events.append(clock.select(F.lit(HEARTBEAT).alias("type"), F.lit(NO_CELL).alias("grid_id"),
+        events.append(clock.select(F.lit(HEARTBEAT).alias("type"), no_cell().alias("cell"),
                                    "arrival_ts", F.lit(False).alias("valid")))
     out = events[0]
     for e in events[1:]:
@@ -55,11 +67,11 @@ def windowed_counts(events: DataFrame, params: SurgeParams = DEFAULT_PARAMS,
     """
     valid = F.col("valid")
     marked = events if delay is None else events.withWatermark("arrival_ts", delay)
-    counts = marked.groupBy(tumbling("arrival_ts", params.window_seconds).alias("window"), "grid_id").agg(
+    counts = marked.groupBy(tumbling("arrival_ts", params.window_seconds).alias("window"), "cell").agg(
         F.count_if(valid & (F.col("type") == D.DRIVER)).alias("supply"),
         F.count_if(valid & (F.col("type") == D.REQUEST)).alias("demand"))
     return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                         "grid_id", "supply", "demand")
+                         cell_name("cell", params.grid_decimals).alias("grid_id"), "supply", "demand")
 
 
 def alert_stream(drivers: DataFrame, requests: DataFrame, params: SurgeParams = DEFAULT_PARAMS,
@@ -102,13 +114,13 @@ def event_time_alert_stream(drivers: DataFrame, requests: DataFrame, params: Sur
     parts = [D.tagged_events(drivers, D.DRIVER, params, extras=("payload_ts",)),
              D.tagged_events(requests, D.REQUEST, params, extras=("payload_ts",))]
     counted = F.col("valid") & F.col("payload_ts").isNotNull()
-    timed = [p.select("type", F.coalesce("grid_id", F.lit(NO_CELL)).alias("grid_id"), counted.alias("valid"),
+    timed = [p.select("type", _cell(), counted.alias("valid"),
                       F.when(counted, F.timestamp_millis("payload_ts")).alias("arrival_ts"))
              for p in parts]
     events = timed[0].unionByName(timed[1])
     if clock is not None:
         events = events.unionByName(clock.select(
-            F.lit(HEARTBEAT).alias("type"), F.lit(NO_CELL).alias("grid_id"), F.lit(False).alias("valid"),
+            F.lit(HEARTBEAT).alias("type"), no_cell().alias("cell"), F.lit(False).alias("valid"),
             "arrival_ts"))
     counts = windowed_counts(events, params, delay=lateness)
     surging = counts.where(S.is_surge("demand", "supply", params))
@@ -139,7 +151,7 @@ def archive_alert_stream(lines: DataFrame, params: SurgeParams = DEFAULT_PARAMS,
               .dropDuplicatesWithinWatermark(["topic", "topic_partition", "record_offset"]))
     tagged = D.tagged_events(unique, D.topic_tag(driver_topic, request_topic), params,
                              text_column="payload")
-    events = tagged.select("type", F.coalesce("grid_id", F.lit(NO_CELL)).alias("grid_id"), "arrival_ts",
+    events = tagged.select("type", _cell(), "arrival_ts",
                            (F.col("valid") & F.col("type").isNotNull()).alias("valid"))
     counts = windowed_counts(events, params, delay=None)
     surging = counts.where(S.is_surge("demand", "supply", params))
