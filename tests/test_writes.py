@@ -47,3 +47,26 @@ def test_merge_deletes_keys_that_stop_alerting(spark, sf001):
     writes.merge_run(spark, drivers.where(early), requests.where(early), path)
     final = writes.merge_run(spark, drivers, requests, path)
     assert _keyed(final) == _keyed(core.surge_alerts(spark, sf001))
+
+
+def test_backfill_leaves_hours_outside_the_input_untouched(spark, sf001):
+    from gridsurge.operators import aggregate as A
+    from gridsurge.operators import decode as D
+
+    path = f"{new_work_dir(spark, 'test-backfill-hours')}/alerts"
+    drivers, requests = both_records(spark, sf001)
+    full = A.surge_alerts(D.union_events(D.tagged_events(drivers, D.DRIVER), D.tagged_events(requests, D.REQUEST)))
+    W.backfill_alerts(spark, full, path)
+    before = W.read_alert_table(spark, path)
+    hours = sorted(r.hour for r in before.select("hour").distinct().collect())
+    assert len(hours) >= 2
+    first_hour_end = hours[0] + dt.timedelta(hours=1)
+    early = F.col("arrival_ts") < F.lit(first_hour_end)
+    partial = A.surge_alerts(D.union_events(D.tagged_events(drivers.where(early), D.DRIVER),
+                                            D.tagged_events(requests.where(early), D.REQUEST)))
+    W.backfill_alerts(spark, partial, path)
+    after = W.read_alert_table(spark, path)
+    later = F.col("hour") > F.lit(hours[0])
+    assert sorted(map(tuple, after.where(later).collect())) == sorted(map(tuple, before.where(later).collect()))
+    first = after.where(~later).drop("hour")
+    assert _keyed(first) == _keyed(partial.where(F.col("window_start") < F.lit(first_hour_end)))
