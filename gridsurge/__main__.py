@@ -23,6 +23,7 @@ def _params(args) -> SurgeParams:
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="gridsurge")
     parser.add_argument("--decimals", type=int, default=2)
     parser.add_argument("--window", type=int, default=10)

@@ -50,6 +50,7 @@ def json_field(node: Column, key: str) -> Column:
 
 
 def has_field(node: Column, key: str) -> Column:
+    """Whether the object has ``key`` (a JSON null counts as present)."""
     return json_field(node, key).isNotNull()
 
 

@@ -26,4 +26,5 @@ def floor_to(ts: Column | str, seconds: int) -> Column:
 
 
 def hour_of(ts: Column | str) -> Column:
+    """The timestamp truncated to its UTC hour."""
     return F.date_trunc("hour", F.col(ts) if isinstance(ts, str) else ts)

@@ -80,6 +80,7 @@ def surge_filter(counts: DataFrame, params: SurgeParams = DEFAULT_PARAMS) -> Dat
 
 
 def surge_multiplier(surging: DataFrame, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
+    """Add the price multiplier to surging cell-windows."""
     return surging.withColumn("multiplier", S.multiplier("demand", "supply", params))
 
 

@@ -158,10 +158,12 @@ def events(records: DataFrame, event_type: str, params: SurgeParams = DEFAULT_PA
 
 
 def driver_events(records: DataFrame, params: SurgeParams = DEFAULT_PARAMS, **kw) -> DataFrame:
+    """Valid driver-topic records as DRIVER events."""
     return events(records, DRIVER, params, **kw)
 
 
 def request_events(records: DataFrame, params: SurgeParams = DEFAULT_PARAMS, **kw) -> DataFrame:
+    """Valid request-topic records as REQUEST events."""
     return events(records, REQUEST, params, **kw)
 
 

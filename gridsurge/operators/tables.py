@@ -20,6 +20,7 @@ PARTITION = "hour"
 
 
 def with_hour(alerts: DataFrame) -> DataFrame:
+    """Alerts with their UTC hour in front, the partition column."""
     return alerts.select(hour_of("window_start").alias(PARTITION), *alerts.columns)
 
 
@@ -30,6 +31,7 @@ def overwrite_hours(df: DataFrame, path: str) -> None:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything exists at ``path`` on its file system."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -37,6 +39,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_alert_table(spark: SparkSession, path: str) -> DataFrame:
+    """The hour-partitioned alerts table at ``path``."""
     return spark.read.option("basePath", path).parquet(path)
 
 
@@ -71,4 +74,5 @@ def merge_alerts(spark: SparkSession, alerts: DataFrame, path: str,
 
 
 def write_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a Parquet table at ``path``, replacing it."""
     df.write.mode("overwrite").parquet(path)

@@ -10,6 +10,7 @@ from ..sources import tables as T
 
 
 def both_records(spark: SparkSession, tables_dir: str, columns=T.RECORD_COLUMNS):
+    """The two topic tables: driver records and request records."""
     return T.driver_records(spark, tables_dir, columns), T.request_records(spark, tables_dir, columns)
 
 

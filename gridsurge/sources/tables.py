@@ -25,6 +25,7 @@ ID_COLUMNS = ("topic", "topic_partition", "record_offset", "arrival_ts")
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a table stored as ``<name>.parquet`` in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -43,6 +44,7 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                columns: Sequence[str] | None = None) -> DataFrame:
+    """A stored table, with only ``columns`` read, spread over all task slots when small."""
     configure(spark)
     df = spark.read.parquet(table_path(tables_dir, name))
     return spread_small_scan(df.select(*columns) if columns else df)
