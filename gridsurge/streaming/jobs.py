@@ -75,18 +75,23 @@ def windowed_counts(events: DataFrame, params: SurgeParams = DEFAULT_PARAMS,
 
 
 def alert_stream(drivers: DataFrame, requests: DataFrame, params: SurgeParams = DEFAULT_PARAMS,
-                 clock: DataFrame | None = None) -> DataFrame:
-    """Surge alerts from the two topic streams, one row per closed surging cell-window."""
-    counts = windowed_counts(_stream_events(drivers, requests, params, clock), params)
+                 clock: DataFrame | None = None, delay: str = "0 seconds") -> DataFrame:
+    """Surge alerts from the two topic streams, one row per closed surging cell-window.
+
+    With processing time as the clock nothing is ever late and ``delay`` stays
+    0. With broker timestamps, partitions can run a little apart; a delay of a
+    few seconds keeps a lagging partition's records from counting as late.
+    """
+    counts = windowed_counts(_stream_events(drivers, requests, params, clock), params, delay)
     surging = counts.where(S.is_surge("demand", "supply", params))
     priced = surging.withColumn("multiplier", S.multiplier("demand", "supply", params))
     return priced.select(*ALERT_COLUMNS[:-1], S.alert_message().alias("message"))
 
 
 def supply_demand_stream(drivers: DataFrame, requests: DataFrame, params: SurgeParams = DEFAULT_PARAMS,
-                         clock: DataFrame | None = None) -> DataFrame:
+                         clock: DataFrame | None = None, delay: str = "0 seconds") -> DataFrame:
     """Counts for every active cell-window, emitted once when the window closes."""
-    counts = windowed_counts(_stream_events(drivers, requests, params, clock), params)
+    counts = windowed_counts(_stream_events(drivers, requests, params, clock), params, delay)
     return counts.where((F.col("supply") + F.col("demand")) > 0).select(*SUPPLY_DEMAND_COLUMNS)
 
 
