@@ -47,7 +47,8 @@ def main(argv=None) -> None:
     p.add_argument("--console", action="store_true", help="also print alert lines to standard output")
     p.add_argument("--clock", choices=("processing", "broker"), default="processing",
                    help="arrival time: when the batch runs, or the record's broker timestamp")
-    p.add_argument("--delay", default="0 seconds", help="watermark delay (use a few seconds with --clock broker)")
+    p.add_argument("--delay", type=int, default=0,
+                   help="watermark delay in seconds (use a few seconds with --clock broker)")
     args = parser.parse_args(argv)
 
     from .session import build_session
@@ -72,8 +73,8 @@ def main(argv=None) -> None:
         broker = BrokerParams(bootstrap_servers=args.broker)
         drivers = sources.driver_source(spark, broker, clock=args.clock)
         requests = sources.request_source(spark, broker, clock=args.clock)
-        heartbeat = sources.live_clock(spark) if args.clock == "processing" else None
-        alerts = jobs.alert_stream(drivers, requests, params, clock=heartbeat, delay=args.delay)
+        heartbeat = sources.live_clock(spark, lag_seconds=args.delay)
+        alerts = jobs.alert_stream(drivers, requests, params, clock=heartbeat, delay=f"{args.delay} seconds")
         queries = [jobs.start_append(alerts, jobs.SinkSpec(args.sink, f"{args.checkpoint}/alerts",
                                                            trigger_seconds=1))]
         if args.console:

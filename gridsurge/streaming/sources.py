@@ -109,14 +109,17 @@ def landed_records(spark: SparkSession, path: str, start_ts: dt.datetime | None
     return records
 
 
-def live_clock(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
-    """Heartbeat rows stamped with the processing time.
+def live_clock(spark: SparkSession, rows_per_second: int = 1, lag_seconds: int = 0) -> DataFrame:
+    """Heartbeat rows stamped with the processing time, less ``lag_seconds``.
 
     Unioned into the job, they advance the watermark while the topics are
-    idle, so the last window still closes and its alerts are emitted.
+    idle, so the last window still closes and its alerts are emitted. When
+    records carry broker timestamps, a lag as large as the watermark delay
+    keeps the heartbeat from overtaking records still in flight.
     """
     rate = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
-    return rate.select(F.current_timestamp().alias("arrival_ts"))
+    stamp = F.current_timestamp() - F.make_dt_interval(secs=F.lit(lag_seconds))
+    return rate.select(stamp.alias("arrival_ts"))
 
 
 def landed_clock(spark: SparkSession, path: str) -> DataFrame:
