@@ -39,8 +39,13 @@ def _window_counts(events: DataFrame, params: SurgeParams, ts: str = "arrival_ts
 
 
 def dedup_redelivered_alerts(tagged: DataFrame, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
-    """Surge alerts where each broker record counts once, in the window of its first delivery."""
-    return alerts_from_counts(_window_counts(first_delivery(tagged), params), params)
+    """Surge alerts where each broker record counts once, in the window of its first delivery.
+
+    Only what the count needs (type, validity, numeric cell key) travels
+    through the per-record shuffle.
+    """
+    needed = ["topic", "topic_partition", "record_offset", "arrival_ts", "type", "valid", "cell"]
+    return alerts_from_counts(_window_counts(first_delivery(tagged.select(*needed)), params), params)
 
 
 def distinct_driver_counts(tagged: DataFrame, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
