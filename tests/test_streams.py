@@ -172,3 +172,7 @@ def test_windows_are_emitted_only_after_they_end(spark, tiny):
     final = spark.read.parquet(sink.path).collect()
     assert len(final) == len({(r.window_start, r.grid_id) for r in final})
     assert {(r.window_start, r.grid_id) for r in early} <= {(r.window_start, r.grid_id) for r in final}
+
+
+def test_stream_equals_batch_on_odd_rows(spark, odd):
+    assert _alerts(streams.surge_alerts_stream(spark, odd)) == _alerts(core.surge_alerts(spark, odd))
