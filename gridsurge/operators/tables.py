@@ -39,8 +39,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_alert_table(spark: SparkSession, path: str) -> DataFrame:
-    """The hour-partitioned alerts table at ``path``."""
-    return spark.read.option("basePath", path).parquet(path)
+    """The hour-partitioned alerts table at ``path``.
+
+    The partition value comes back from the folder name; it is cast to a
+    timestamp rather than left to type inference.
+    """
+    table = spark.read.option("basePath", path).parquet(path)
+    return table.withColumn(PARTITION, F.col(PARTITION).cast("timestamp"))
 
 
 def backfill_alerts(spark: SparkSession, alerts: DataFrame, path: str) -> DataFrame:

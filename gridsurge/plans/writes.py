@@ -48,7 +48,7 @@ def surge_alerts_backfill(spark: SparkSession, tables_dir: str, table_path: str
     alerts = A.surge_alerts(tagged_union(spark, tables_dir, params), params)
     written = W.backfill_alerts(spark, alerts, path)
     hours = W.with_hour(alerts).select("hour").distinct()
-    return written.join(hours, "hour", "left_semi")
+    return written.join(hours, "hour", "left_semi").select("hour", *A.ALERT_COLUMNS)
 
 
 def _window_span(records: DataFrame, params: SurgeParams):
@@ -75,4 +75,4 @@ def alert_table_upsert(spark: SparkSession, tables_dir: str, split_at: dt.dateti
     before = F.col("arrival_ts") < F.lit(split_at)
     merge_run(spark, drivers.where(before), requests.where(before), path, params)
     table = merge_run(spark, drivers, requests, path, params)
-    return table.drop("hour")
+    return table.select(*A.ALERT_COLUMNS, "updated_at")
