@@ -129,6 +129,9 @@ def hot_cell_clusters(alerts: DataFrame, decimals: int = 2, max_cells_per_task:
 def neighbourhood_pressure(counts: DataFrame, alerts: DataFrame, decimals: int = 2) -> DataFrame:
     """For each alerting cell-window, supply and demand summed over the cell and its eight neighbours.
 
+    Alerts at cells that are not finite decimals (NaN, Infinity) have no
+    place on the grid and are left out.
+
     A zone view of each alert: a surge surrounded by idle drivers is priced
     differently from one inside a wide shortage. Neighbours are found with the
     same equi-join on integer coordinates as the surge zones. The counts (one
