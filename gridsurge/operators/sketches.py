@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, SurgeParams
 from ..functions.windows import hour_of, tumbling
+from ..functions.grid import cell_name
 from .aggregate import cell_group
 
 # log2 of the HLL register count at full size: 4096 registers, about 1.6%
@@ -74,52 +75,75 @@ def approx_demand_quantiles(counts: DataFrame, accuracy: int = 10000) -> DataFra
 def heavy_hitters(keys: DataFrame, capacity: int) -> DataFrame:
     """Candidate heavy keys with lower-bound counts, from per-task Misra-Gries summaries.
 
-    ``keys`` has one string column ``key`` (nulls ignored). Summaries are merged
-    by adding counters per key, which keeps the error of every estimate at most
-    n / (capacity + 1) for n non-null keys. One extra row with a null key
-    carries n itself, so callers get the total from the same single pass.
+    ``keys`` has a column ``key`` (nulls ignored) and any number of label
+    columns that depend only on the key; each summary keeps the labels of the
+    first row seen per key. Summaries are merged by adding counters per key,
+    which keeps the error of every estimate at most n / (capacity + 1) for n
+    non-null keys. One extra row with a null key carries n itself, so callers
+    get the total from the same single pass.
     """
+    labels = [c for c in keys.columns if c != "key"]
+    key_type = keys.schema["key"].dataType.simpleString()
+    label_types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in keys.schema.fields if f.name != "key")
+    schema = f"key {key_type}, count long" + (f", {label_types}" if labels else "")
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # After each Arrow batch the counters are cut back to ``capacity`` by
         # subtracting the (capacity+1)-th largest count from all of them, so
         # memory stays bounded however many distinct keys the task sees.
-        counts = pd.Series(dtype="int64")
+        state = None
         total = 0
         for batch in batches:
-            batch_keys = batch["key"].dropna()
-            if batch_keys.empty:
+            batch = batch[batch["key"].notna()]
+            if batch.empty:
                 continue
-            total += len(batch_keys)
-            counts = counts.add(batch_keys.value_counts(), fill_value=0)
-            if len(counts) > capacity:
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts - cut
-                counts = counts[counts > 0]
-        keys_out = [str(k) for k in counts.index] + [None]
-        yield pd.DataFrame({"key": pd.Series(keys_out, dtype="object"),
-                            "count": pd.Series([*counts.values.astype("int64"), total], dtype="int64")})
-
-    summaries = keys.mapInPandas(summarize, "key string, count long")
-    return summaries.groupBy("key").agg(F.sum("count").alias("count"))
-
-
-def approx_hot_cells(requests: DataFrame, share: float = 0.01, capacity: int = 2000) -> DataFrame:
+            total += len(batch)
+            grouped = batch.groupby("key", sort=False)
+            part = grouped.size().rename("count").to_frame()
+            if labels:
+                part = part.join(grouped[labels].first())
+            if state is not None:
+                both = pd.concat([state, part])
+                agg = {"count": "sum", **{c: "first" for c in labels}}
+                part = both.groupby(level=0, sort=False).agg(agg)
+            if len(part) > capacity:
+                cut = part["count"].nlargest(capacity + 1).iloc[-1]
+                part = part.assign(count=part["count"] - cut)
+                part = part[part["count"] > 0]
+            state = part
+        out = (state.reset_index() if state is not None
+               else pd.DataFrame({"key": pd.Series([], dtype="object"), "count": pd.Series([], dtype="int64"),
+                                  **{c: pd.Series([], dtype="object") for c in labels}}))
+        out = out.astype({"count": "int64"})
+        total_row = pd.DataFrame({"key": [None], "count": [total], **{c: [None] for c in labels}})
+        yield pd.concat([out[["key", "count", *labels]], total_row], ignore_index=True)
+
+    summaries = keys.mapInPandas(summarize, schema)
+    return summaries.groupBy("key").agg(F.sum("count").alias("count"), *[F.first(c).alias(c) for c in labels])
+
+
+def approx_hot_cells(requests: DataFrame, share: float = 0.01, capacity: int = 2000,
+                     params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
     """Cells carrying at least ``share`` of all demand, found in one bounded-memory pass.
 
-    ``requests`` are tagged request events (``valid``, ``grid_id``). With
-    capacity c every estimate lies at most D/(c+1) below the cell's true demand
-    (D = all valid requests). A cell is reported when its estimate reaches
-    0.75 x share x D: every cell at ``share`` or above clears that as long as
-    1/(c+1) <= share/4, and no cell under half of ``share`` can reach it. The
-    default capacity keeps each estimate within D/2001 of the truth. The merged
-    summaries (at most c rows per task) are checkpointed, so the raw events are
-    read once.
+    ``requests`` are tagged request events (``valid``, ``cell``). Cells are
+    counted by a 64-bit hash of their numeric key, carrying the key itself so
+    only reported cells are named. With capacity c every estimate lies at most
+    D/(c+1) below the cell's true demand (D = all valid requests). A cell is
+    reported when its estimate reaches 0.75 x share x D: every cell at
+    ``share`` or above clears that as long as 1/(c+1) <= share/4, and no cell
+    under half of ``share`` can reach it. The default capacity keeps each
+    estimate within D/2001 of the truth. The merged summaries (at most c rows
+    per task) are checkpointed, so the raw events are read once.
     """
     if capacity + 1 < 4 / share:
         raise ValueError("capacity too small for the requested share")
-    keys = requests.select(F.when(F.col("valid"), F.col("grid_id")).alias("key"))
+    valid = F.col("valid")
+    keys = requests.select(F.when(valid, F.xxhash64("cell")).alias("key"),
+                           *[F.col(f"cell.{c}").alias(c) for c in ("y", "x", "neg_y", "neg_x")])
     merged = heavy_hitters(keys, capacity).checkpoint()
     total = merged.where(F.col("key").isNull()).select("count").scalar()
-    return merged.where(F.col("key").isNotNull() & (F.col("count") >= F.lit(0.75 * share) * total)).select(
-        F.col("key").alias("grid_id"), F.col("count").cast("double").alias("approx_demand"))
+    hot = merged.where(F.col("key").isNotNull() & (F.col("count") >= F.lit(0.75 * share) * total))
+    cell = F.struct("y", "x", "neg_y", "neg_x")
+    return hot.select(cell_name(cell, params.grid_decimals).alias("grid_id"),
+                      F.col("count").cast("double").alias("approx_demand"))
