@@ -176,3 +176,21 @@ def test_windows_are_emitted_only_after_they_end(spark, tiny):
 
 def test_stream_equals_batch_on_odd_rows(spark, odd):
     assert _alerts(streams.surge_alerts_stream(spark, odd)) == _alerts(core.surge_alerts(spark, odd))
+
+
+def test_state_of_emitted_windows_is_dropped(spark, tiny):
+    from gridsurge.session import new_work_dir
+    from gridsurge.streaming import jobs as J
+    from gridsurge.streaming.replay import RecordedClockReplay
+
+    work = new_work_dir(spark, "test-state-dropped")
+    replay = RecordedClockReplay(spark, {"d": T.driver_records(spark, tiny), "r": T.request_records(spark, tiny)},
+                                 f"{work}/landing")
+    q = J.start_append(J.alert_stream(replay.stream("d"), replay.stream("r"), clock=replay.clock()),
+                       J.SinkSpec(f"{work}/out", f"{work}/ck"))
+    replay.run([q])
+    replay.go_idle([q])
+    state = q.lastProgress["stateOperators"][0]
+    q.stop()
+    # Only the window holding the final heartbeat may still be open.
+    assert state["numRowsTotal"] <= 1
