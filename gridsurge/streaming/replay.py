@@ -11,6 +11,7 @@ period would.
 Landing a slice is one Spark job per topic (a filtered read of the stored
 table, pruned by Parquet statistics on ``arrival_ts``, appended to the landing
 folder), so the replay itself is distributed; the driver only sequences slices.
+Slices are 30 minutes by default; any stop time may fall inside one.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ class RecordedClockReplay:
     """
 
     def __init__(self, spark: SparkSession, tables: dict[str, DataFrame], root: str,
-                 slice_seconds: int = 900, window_seconds: int = 10):
+                 slice_seconds: int = 1800, window_seconds: int = 10):
         self.spark = spark
         self.tables = {name: df.select(*RECORD_SCHEMA.fieldNames()) for name, df in tables.items()}
         self.root = root.rstrip("/")
