@@ -8,9 +8,14 @@ from gridsurge.plans import core, reports
 from . import reference as ref
 
 
+@pytest.fixture(scope="module", params=["sf001", "odd"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def rows(sf001):
-    return ref.decoded_rows(sf001)
+def rows(tables):
+    return ref.decoded_rows(tables)
 
 
 @pytest.fixture(scope="module")
@@ -23,18 +28,18 @@ def alerts(counts):
     return ref.alerts_from_counts(counts)
 
 
-def test_top_surge_cells(spark, sf001, alerts):
+def test_top_surge_cells(spark, tables, alerts):
     per_cell = Counter(g for (_, g) in alerts)
     expected = {}
     for g, n in per_cell.items():
         rank = 1 + sum(1 for m in per_cell.values() if m > n)
         if rank <= 10:
             expected[g] = (n, rank)
-    got = {r.grid_id: (r.alerts, r.rank) for r in reports.top_surge_cells(spark, sf001).collect()}
+    got = {r.grid_id: (r.alerts, r.rank) for r in reports.top_surge_cells(spark, tables).collect()}
     assert got == expected
 
 
-def test_top_demand_cells_per_window(spark, sf001, counts):
+def test_top_demand_cells_per_window(spark, tables, counts):
     by_window = defaultdict(dict)
     for (w, g), (s, d) in counts.items():
         if d > 0:
@@ -46,18 +51,18 @@ def test_top_demand_cells_per_window(spark, sf001, counts):
             if rank <= 3:
                 expected[(w, g)] = (d, s, rank)
     got = {(r.window_start, r.grid_id): (r.demand, r.supply, r.rank)
-           for r in reports.top_demand_cells_per_window(spark, sf001).collect()}
+           for r in reports.top_demand_cells_per_window(spark, tables).collect()}
     assert got == expected
 
 
-def test_multiplier_distribution(spark, sf001, alerts):
+def test_multiplier_distribution(spark, tables, alerts):
     expected = Counter(ref.java_one_decimal(m) for (_, _, m, _) in alerts.values())
-    got = {r.printed: r.alerts for r in reports.multiplier_distribution(spark, sf001).collect()}
+    got = {r.printed: r.alerts for r in reports.multiplier_distribution(spark, tables).collect()}
     assert got == expected
     assert all(p == "2.0" or "2.5" <= p <= "3.0" for p in got)
 
 
-def test_surge_episodes(spark, sf001, alerts):
+def test_surge_episodes(spark, tables, alerts):
     ten = dt.timedelta(seconds=10)
     expected = {}
     for g in {g for (_, g) in alerts}:
@@ -72,21 +77,21 @@ def test_surge_episodes(spark, sf001, alerts):
             if w is not None:
                 episode.append(w)
     got = {(r.grid_id, r.episode_start): (r.episode_end, r.windows, r.peak_multiplier, r.total_demand, r.total_supply)
-           for r in reports.surge_episodes(spark, sf001).collect()}
+           for r in reports.surge_episodes(spark, tables).collect()}
     assert got == expected
 
 
-def test_latest_surge_per_cell(spark, sf001, alerts):
+def test_latest_surge_per_cell(spark, tables, alerts):
     latest = {}
     for (w, g), v in alerts.items():
         if g not in latest or w > latest[g][0]:
             latest[g] = (w, v[0], v[1], v[2])
     got = {r.grid_id: (r.window_start, r.demand, r.supply, r.multiplier)
-           for r in reports.latest_surge_per_cell(spark, sf001).collect()}
+           for r in reports.latest_surge_per_cell(spark, tables).collect()}
     assert got == latest
 
 
-def test_alert_counts_per_window(spark, sf001, counts, alerts):
+def test_alert_counts_per_window(spark, tables, counts, alerts):
     expected = {}
     for (w, g), (s, d) in counts.items():
         e = expected.setdefault(w, [0, 0, 0, 0, None])
@@ -98,11 +103,11 @@ def test_alert_counts_per_window(spark, sf001, counts, alerts):
             m = alerts[(w, g)][2]
             e[4] = m if e[4] is None else max(e[4], m)
     got = {r.window_start: [r.active_cells, r.total_supply, r.total_demand, r.alerts, r.max_multiplier]
-           for r in reports.alert_counts_per_window(spark, sf001).collect()}
+           for r in reports.alert_counts_per_window(spark, tables).collect()}
     assert got == expected
 
 
-def test_hourly_surge_summary(spark, sf001, counts, alerts):
+def test_hourly_surge_summary(spark, tables, counts, alerts):
     expected = {}
     for (w, g), (s, d) in counts.items():
         h = w.replace(minute=0, second=0, microsecond=0)
@@ -115,15 +120,15 @@ def test_hourly_surge_summary(spark, sf001, counts, alerts):
             m = alerts[(w, g)][2]
             e[4] = m if e[4] is None else max(e[4], m)
     got = {(r.hour, r.grid_id): [r.supply, r.demand, r.windows, r.alert_windows, r.max_multiplier]
-           for r in reports.hourly_surge_summary(spark, sf001).collect()}
+           for r in reports.hourly_surge_summary(spark, tables).collect()}
     assert got == expected
 
 
-def test_cell_demand_totals(spark, sf001, rows):
+def test_cell_demand_totals(spark, tables, rows):
     per_cell = ref.counts_of(rows, key=lambda r: r["grid"])
     td = sum(d for _, d in per_cell.values())
     ts = sum(s for s, _ in per_cell.values())
-    got = {r.grid_id: r for r in reports.cell_demand_totals(spark, sf001).collect()}
+    got = {r.grid_id: r for r in reports.cell_demand_totals(spark, tables).collect()}
     assert set(got) == set(per_cell)
     for g, (s, d) in per_cell.items():
         assert (got[g].demand, got[g].supply) == (d, s)
@@ -133,7 +138,7 @@ def test_cell_demand_totals(spark, sf001, rows):
 
 
 @pytest.mark.parametrize("per_task", [500_000, 0])
-def test_hot_cell_clusters(spark, sf001, alerts, per_task):
+def test_hot_cell_clusters(spark, tables, alerts, per_task):
     by_window = defaultdict(list)
     for (w, g) in alerts:
         by_window[w].append(g)
@@ -142,21 +147,21 @@ def test_hot_cell_clusters(spark, sf001, alerts, per_task):
         for g, (cid, size) in ref.components(cells).items():
             expected[(w, g)] = (cid, size)
     got = {(r.window_start, r.grid_id): (r.cluster_id, r.cluster_size)
-           for r in reports.hot_cell_clusters(spark, sf001, max_cells_per_task=per_task).collect()}
+           for r in reports.hot_cell_clusters(spark, tables, max_cells_per_task=per_task).collect()}
     assert got == expected
 
 
-def test_dedup_redelivered_alerts(spark, sf001, rows):
+def test_dedup_redelivered_alerts(spark, tables, rows):
     firsts = ref.first_deliveries(rows)
     for r in firsts:
         r["window"] = ref.window_start(r["arrival_ts"])
     expected = ref.alerts_from_counts(ref.counts_of(firsts))
     got = {(r.window_start, r.grid_id): (r.demand, r.supply, r.multiplier, r.message)
-           for r in reports.dedup_redelivered_alerts(spark, sf001).collect()}
+           for r in reports.dedup_redelivered_alerts(spark, tables).collect()}
     assert got == expected
 
 
-def test_distinct_driver_supply(spark, sf001, rows):
+def test_distinct_driver_supply(spark, tables, rows):
     drivers, demand = defaultdict(set), Counter()
     for r in rows:
         if not r["valid"]:
@@ -171,11 +176,11 @@ def test_distinct_driver_supply(spark, sf001, rows):
     counts = {k: [len(drivers.get(k, ())), demand.get(k, 0)] for k in set(drivers) | set(demand)}
     expected = ref.alerts_from_counts(counts)
     got = {(r.window_start, r.grid_id): (r.demand, r.supply, r.multiplier, r.message)
-           for r in reports.distinct_driver_supply(spark, sf001).collect()}
+           for r in reports.distinct_driver_supply(spark, tables).collect()}
     assert got == expected
 
 
-def test_event_time_supply_demand(spark, sf001, rows):
+def test_event_time_supply_demand(spark, tables, rows):
     epoch = dt.datetime(1970, 1, 1)
     timed = []
     for r in rows:
@@ -185,17 +190,17 @@ def test_event_time_supply_demand(spark, sf001, rows):
             timed.append({**r, "window": w})
     expected = ref.counts_of(timed)
     got = {(r.window_start, r.grid_id): [r.supply, r.demand]
-           for r in reports.event_time_supply_demand(spark, sf001).collect()}
+           for r in reports.event_time_supply_demand(spark, tables).collect()}
     assert got == expected
 
 
-def test_group_by_cell_sums(spark, sf001, rows):
+def test_group_by_cell_sums(spark, tables, rows):
     per_cell = ref.counts_of(rows, key=lambda r: r["grid"])
-    got = {r.grid_id: [r.supply, r.demand] for r in core.group_by_cell(spark, sf001).collect()}
+    got = {r.grid_id: [r.supply, r.demand] for r in core.group_by_cell(spark, tables).collect()}
     assert got == per_cell
 
 
-def test_neighbourhood_pressure(spark, sf001, counts, alerts):
+def test_neighbourhood_pressure(spark, tables, counts, alerts):
     from decimal import Decimal
 
     def coords(g):
@@ -227,5 +232,5 @@ def test_neighbourhood_pressure(spark, sf001, counts, alerts):
                     tot = [tot[i] + e[i] for i in range(3)]
         expected[(w, g)] = tuple(tot)
     got = {(r.window_start, r.grid_id): (r.zone_supply, r.zone_demand, r.zone_cells)
-           for r in reports.neighbourhood_pressure(spark, sf001).collect()}
+           for r in reports.neighbourhood_pressure(spark, tables).collect()}
     assert got == expected
