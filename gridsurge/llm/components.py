@@ -1,0 +1,57 @@
+"""Connected components of a graph given as a table of edges.
+
+Alternates two steps until nothing changes: every node hands its larger
+neighbours the smallest node it knows, then does the same for its smaller
+neighbours. Both are grouped minima and equi-joins, so a node with very many
+edges is combined before the shuffle and split by adaptive skew handling. Each
+round is checkpointed to the shared checkpoint folder.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridsurge.session import checkpoint_root
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """One row (node, component) per node that has an edge to another node.
+
+    ``component`` is the smallest node reachable. Edges with a null end, loops
+    and repeated edges are ignored. An empty table gives an empty result.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = (edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
+             .where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("high") != F.col("low")))
+             .distinct().checkpoint())
+    before, state = None, _fingerprint(links)
+    while state != before:
+        links = _small_star(_large_star(links)).checkpoint()
+        before, state = state, _fingerprint(links)
+    return links.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
+        links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Tells whether two edge tables hold the same set of edges."""
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low")),
+                           F.bit_xor(F.xxhash64("low", "high"))).first())
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Connect every node's larger neighbours to the smallest node next to it."""
+    around = links.select(F.col("high").alias("node"), F.col("low").alias("near")).unionByName(
+        links.select(F.col("low").alias("node"), F.col("high").alias("near")))
+    smallest = around.groupBy("node").agg(F.min("near").alias("least_near"))
+    return (around.where("near > node").join(smallest, "node")
+            .select(F.col("near").alias("high"), F.least("node", "least_near").alias("low")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Connect every node and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy("high").agg(F.min("low").alias("root"))
+    return (links.join(smallest, "high")
+            .select(F.when(F.col("low") == F.col("root"), F.col("high")).otherwise(F.col("low")).alias("high"),
+                    F.col("root").alias("low"))
+            .unionByName(smallest.select("high", F.col("root").alias("low"))).distinct())
