@@ -6,11 +6,14 @@ table per name, and returns a DataFrame with one row per result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsurge.llm.decontaminate import benchmark_overlaps
 from gridsurge.llm.jaccard_join import similarity_components
+from gridsurge.llm.packing import pack_pieces, token_pieces
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,3 +31,13 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(names, 256).alias("items_sha256"), "contaminated")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document piece in training sequences of 2048 tokens."""
+    return pack_pieces(token_pieces(_table(spark, tables_dir, "documents"), default_tokenizer()))
+
+
+def default_tokenizer() -> str:
+    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
