@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsurge.llm.decontaminate import benchmark_overlaps
 from gridsurge.llm.jaccard_join import similarity_components
 from gridsurge.llm.packing import pack_pieces, token_pieces
+from gridsurge.llm.sharding import byte_shards
+from gridsurge.llm.topk_search import nearest_vectors, quantized
+from gridsurge.llm.toxicity import fit_toxicity, is_toxic, with_toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,3 +44,30 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def default_tokenizer() -> str:
     """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def fold_of(doc_id: str, folds: int) -> Column:
+    """Fold of a document by the CRC-32 of its id as text, the same in every run."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of two folds of three."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = fold_of("doc_id", 3) == 1
+    labelled = docs.where(~held_out).join(_table(spark, tables_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    scored = with_toxicity(docs, fit_toxicity(labelled))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", is_toxic(F.col("score")).cast("int").alias("predicted"))
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes."""
+    shards = byte_shards(_table(spark, tables_dir, "documents"), 16)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding, by exact search over all."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", quantized(F.col("embedding")).alias("vector"))
+    return nearest_vectors(vectors, F.col("vec_id") % 50 == 0)
