@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsurge.llm.decontaminate import benchmark_overlaps
+from gridsurge.llm.html_extract import extract_main_text
 from gridsurge.llm.jaccard_join import similarity_components
 from gridsurge.llm.packing import pack_pieces, token_pieces
 from gridsurge.llm.sharding import byte_shards
 from gridsurge.llm.topk_search import nearest_vectors, quantized
 from gridsurge.llm.toxicity import fit_toxicity, is_toxic, with_toxicity
+from gridsurge.llm.url_filter import UrlRule, judge_urls, page_links
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -71,3 +73,18 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding, by exact search over all."""
     vectors = _table(spark, tables_dir, "embeddings").select("vec_id", quantized(F.col("embedding")).alias("vector"))
     return nearest_vectors(vectors, F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+URL_RULES = (UrlRule("block", "net"), UrlRule("allow", "example.net", "/en/"),
+             UrlRule("block", "example.com", "/de/"), UrlRule("allow", "org", "/fr/"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Block or allow the address of every web page, aliases included."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return judge_urls(pages, page_links(pages), URL_RULES)
