@@ -326,3 +326,12 @@ def similarity_components(docs: DataFrame, params: SimilarityParams = Similarity
     named = named.join(names, "root").select("set_id", "component_id")
     return rows.join(named, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, params: SimilarityParams = SimilarityParams()) -> DataFrame:
+    """One document of each group of similar ones, the smallest doc_id, with all its columns.
+
+    Rows that share a doc_id stay or go together; rows with a null doc_id stay.
+    """
+    repeats = similarity_components(docs, params).where("component_id <> doc_id").select("doc_id").distinct()
+    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)

@@ -16,9 +16,11 @@ from gridsurge.llm.html_extract import extract_main_text
 from gridsurge.llm.jaccard_join import similarity_components
 from gridsurge.llm.packing import pack_pieces, token_pieces
 from gridsurge.llm.sharding import byte_shards
+from gridsurge.llm.suffix_tree import count_words, fit_tree, score_texts
 from gridsurge.llm.topk_search import nearest_vectors, quantized
 from gridsurge.llm.toxicity import fit_toxicity, is_toxic, with_toxicity
 from gridsurge.llm.url_filter import UrlRule, judge_urls, page_links
+from gridsurge.session import checkpoint_root
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -88,3 +90,16 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Block or allow the address of every web page, aliases included."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return judge_urls(pages, page_links(pages), URL_RULES)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from six folds of seven."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = fold_of("doc_id", 7) == 2
+    checkpoint_root(spark)
+    training = docs.where(~held_out)
+    vocabulary = count_words(training).checkpoint()
+    tree = fit_tree(training, vocabulary)
+    return score_texts(docs, tree, vocabulary).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")

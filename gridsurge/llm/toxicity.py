@@ -196,3 +196,11 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
 
 def is_toxic(score: Column, params: ToxicityParams = ToxicityParams()) -> Column:
     return score >= params.reject
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The documents that the model does not reject, with all their columns."""
+    score = "_toxicity"
+    while score in docs.columns:
+        score += "_"
+    return with_toxicity(docs, model, score).where(~is_toxic(F.col(score), model.params)).drop(score)
