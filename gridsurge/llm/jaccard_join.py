@@ -40,12 +40,16 @@ from gridsurge.session import checkpoint_root
 
 #: Size of the smallest banded set; smaller ones are indexed whole.
 SMALL_SET = 8
-#: Segments of a band, as a share of its largest set size.
-SEGMENT_SHARE = 0.3
+#: Each band's sets are at most this many times as large as its smallest.
+BAND_GROWTH = 1.25
+#: Segments of a band beyond what the pigeonhole argument needs, as a share of it.
+SPARE_SEGMENTS = 0.12
 #: Shingle frequencies are counted in 2**SLOT_BITS slots.
 SLOT_BITS = 18
 #: A family is cut into this many blocks, unless they would exceed BLOCK_SETS.
 FAMILY_BLOCKS, LEAST_BLOCK, BLOCK_SETS = 16, 128, 4096
+#: Size of the bitmap that tells which documents are in a family.
+MEMBER_BITS = 26
 
 
 @dataclass(frozen=True)
@@ -155,17 +159,26 @@ def index_keys(shingles: np.ndarray, costs: np.ndarray, params: SimilarityParams
     if params.percent * size < 100 * SMALL_SET and need > 1:
         whole = mix(shingles).sum(dtype=np.uint64)
         keys.append(mix(np.append(whole - mix(shingles), whole)))
-    if size >= SMALL_SET:
-        band = int(math.log2(size / SMALL_SET))
-        keys.append(_segment_keys(shingles, band, need, costs))
-        if band and params.percent * size < 100 * (SMALL_SET << band):
-            keys.append(_segment_keys(shingles, band - 1, need, costs))
+    band = int(math.log(size / SMALL_SET, BAND_GROWTH)) if size >= SMALL_SET else -1
+    while band >= 0 and params.percent * size < 100 * _band_top(band):
+        keys.append(_segment_keys(shingles, band, costs, params))
+        band -= 1
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def _segment_keys(shingles: np.ndarray, band: int, need: int, costs: np.ndarray) -> np.ndarray:
-    """The ``need`` cheapest segment subsets of a set in the order all sets share."""
-    segments = int(SEGMENT_SHARE * (SMALL_SET << (band + 1))) + 4
+def _band_top(band: int) -> float:
+    """Sets of a band are smaller than this."""
+    return SMALL_SET * BAND_GROWTH ** (band + 1)
+
+
+def _segment_keys(shingles: np.ndarray, band: int, costs: np.ndarray, params: SimilarityParams) -> np.ndarray:
+    """The cheapest segment subsets of a set, in the order all sets share.
+
+    Linked sets of which one lies in this band differ in fewer segments than are kept.
+    """
+    most = params.allowed_difference(math.ceil(_band_top(band)))
+    need = min(most, params.allowed_difference(len(shingles))) + 1
+    segments = int(most * (1 + SPARE_SEGMENTS)) + 3
     segment = (mix(shingles + np.uint64(band)) >> np.uint64(33)).astype(np.int64) % segments
     order = np.argsort(segment, kind="stable")
     segment, shingles = segment[order], shingles[order]
@@ -215,16 +228,26 @@ def _chains(index: DataFrame) -> DataFrame:
             .mapInArrow(scan, "a long, b long").distinct())
 
 
-def _work_units(members: DataFrame) -> DataFrame:
-    """Deal the sets of each family into blocks and list each set once per pair of blocks."""
+def _work_units(members: DataFrame, params: SimilarityParams) -> DataFrame:
+    """Deal the sets of each family into blocks and list each set once per pair of blocks.
+
+    Linked sets differ in size by at most one class, so a family too large for one block
+    is first split into overlapping ranges of two neighbouring classes.
+    """
     sizes = members.groupBy("family").agg(F.count("*").alias("sets"))
+    size_class = F.floor(F.log(F.col("n_shingles")) / -math.log(params.percent / 100) + 1e-9)
+    ranges = F.when(F.col("sets") > LEAST_BLOCK, F.array(size_class, size_class + 1)).otherwise(F.array(F.lit(0).cast("long")))
+    split = (members.join(sizes, "family").withColumn("range", F.explode(ranges))
+             .select("doc_id", "set_id", F.xxhash64("family", "range").alias("range")).checkpoint())
+
+    counts = split.groupBy("range").agg(F.count("*").alias("sets"))
     block_size = F.greatest(F.lit(LEAST_BLOCK), F.least(F.lit(BLOCK_SETS), F.ceil(F.col("sets") / FAMILY_BLOCKS)))
-    return (members.join(sizes, "family")
+    return (split.join(counts.where("sets > 1"), "range")
             .withColumn("blocks", F.ceil(F.col("sets") / block_size).cast("int"))
             .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("doc_id", "set_id", "block",
-                    F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other")).alias("unit")))
+                    F.xxhash64("range", F.least("block", "other"), F.greatest("block", "other")).alias("unit")))
 
 
 def link_sets(sets: list[np.ndarray], blocks: np.ndarray, params: SimilarityParams) -> np.ndarray:
@@ -260,6 +283,29 @@ def link_sets(sets: list[np.ndarray], blocks: np.ndarray, params: SimilarityPara
     return labels
 
 
+def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Texts of all members, and of few other documents.
+
+    A bitmap of hashed ids, of fixed size, spares most other texts the shuffle.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << MEMBER_BITS)) + 1  # bitmaps begin at 1
+    bits = np.zeros((1 << MEMBER_BITS) // 8, np.uint8)
+    size = 4096  # bytes that one of Spark's bitmaps covers
+    for r in (members.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()):
+        bits[(r["bucket"] - 1) * size:r["bucket"] * size] = np.frombuffer(r["bits"], np.uint8)
+    held = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def scan(batches):
+        for batch in batches:
+            at = batch.column("slot").to_numpy() - 1
+            known = held.value[at >> 3] >> (at & 7).astype(np.uint8) & 1
+            yield batch.filter(pa.array(known.astype(bool))).select(["doc_id", "text"])
+
+    return (docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+            .withColumn("slot", slot).mapInArrow(scan, "doc_id long, text string"))
+
+
 def _exact_links(units: DataFrame, params: SimilarityParams) -> DataFrame:
     """Edges of a spanning forest of all true links, per unit of work."""
 
@@ -314,10 +360,9 @@ def similarity_components(docs: DataFrame, params: SimilarityParams = Similarity
     families = connected_components(_chains(_indexed(docs, costs, params)), "a", "b")
 
     rows = described.where("slot is null").select("doc_id", "n_shingles", "set_id")
-    nodes = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    nodes = rows.where("set_id is not null").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     members = nodes.join(families.select(F.col("node").alias("set_id"), F.col("component").alias("family")), "set_id")
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    links = _exact_links(_work_units(members).join(texts, "doc_id"), params)
+    links = _exact_links(_work_units(members, params).join(_texts_of(docs, members), "doc_id"), params)
     linked = connected_components(links, "a", "b")
 
     named = nodes.join(linked, F.col("set_id") == F.col("node"), "left").select(
