@@ -44,12 +44,16 @@ def main(argv=None) -> None:
     p.add_argument("--broker", default=BrokerParams.bootstrap_servers)
     p.add_argument("--sink", required=True)
     p.add_argument("--checkpoint", required=True)
-    p.add_argument("--console", action="store_true", help="also print alert lines to standard output")
+    p.add_argument("--driver-topic", default=BrokerParams.driver_topic)
+    p.add_argument("--request-topic", default=BrokerParams.request_topic)
+    p.add_argument("--lines", action="store_true", help="write alert lines as text instead of Parquet rows")
     p.add_argument("--clock", choices=("processing", "broker"), default="processing",
                    help="arrival time: when the batch runs, or the record's broker timestamp")
-    p.add_argument("--delay", type=int, default=0,
-                   help="watermark delay in seconds (use a few seconds with --clock broker)")
+    p.add_argument("--delay", type=int,
+                   help="seconds by which partitions may lag; required with --clock broker")
     args = parser.parse_args(argv)
+    if args.command == "stream" and args.clock == "broker" and not args.delay:
+        parser.error("--clock broker needs a --delay, or records of lagging partitions are lost")
 
     from .session import build_session
 
@@ -70,15 +74,14 @@ def main(argv=None) -> None:
     elif args.command == "stream":
         from .streaming import jobs, sources
 
-        broker = BrokerParams(bootstrap_servers=args.broker)
+        broker = BrokerParams(bootstrap_servers=args.broker, driver_topic=args.driver_topic,
+                              request_topic=args.request_topic)
         drivers = sources.driver_source(spark, broker, clock=args.clock)
         requests = sources.request_source(spark, broker, clock=args.clock)
-        heartbeat = sources.live_clock(spark, lag_seconds=args.delay)
-        alerts = jobs.alert_stream(drivers, requests, params, clock=heartbeat, delay=f"{args.delay} seconds")
-        queries = [jobs.start_append(alerts, jobs.SinkSpec(args.sink, f"{args.checkpoint}/alerts",
-                                                           trigger_seconds=1))]
-        if args.console:
-            queries.append(jobs.start_console(alerts, f"{args.checkpoint}/console"))
+        heartbeat = sources.live_clock(spark, lag_seconds=args.delay or 0)
+        alerts = jobs.alert_stream(drivers, requests, params, clock=heartbeat, delay=f"{args.delay or 0} seconds")
+        start = jobs.start_alert_lines if args.lines else jobs.start_append
+        start(alerts, jobs.SinkSpec(args.sink, f"{args.checkpoint}/alerts", trigger_seconds=1))
         spark.streams.awaitAnyTermination()
 
 

@@ -98,3 +98,9 @@ def reject_reason(value: Column, payload: Column, node: Column) -> Column:
         .when(~has_field(node, "lat"), F.lit("missing_lat"))
         .when(~has_field(node, "lon"), F.lit("missing_lon"))
     )
+
+
+def epoch_millis(node: Column, key: str) -> Column:
+    """The integer at ``key`` if it is an instant of the years 1 to 9999 in epoch milliseconds, else null."""
+    value = json_integer(node, key)
+    return F.when(value.between(-62_135_596_800_000, 253_402_300_799_999), value)

@@ -2,20 +2,17 @@
 
 Cells become nodes with exact integer grid coordinates, and neighbours are
 found by looking up the eight surrounding coordinates, never by comparing all
-pairs. Windows of ordinary size are solved with a union-find per window in one
-task each. Larger windows use min-label propagation: each round, every node
-takes the least label among itself and its neighbours (found by equi-joins on
-window and coordinates). Each round's labels are checkpointed so the lineage
-stays short.
+pairs. Zones are the connected components of all windows at once, so a window's cells
+are spread over the cluster like all others.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.grid import cell_coordinate
+from .components import connected_components
 
 OFFSETS = [(dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
 
@@ -40,90 +37,18 @@ def touching_edges(nodes: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).select("window_start", "src", "dst").distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Per window, each node's component label: the least grid_id reachable from it.
-
-    Each round a node takes the least label among itself and its neighbours,
-    then jumps to its label's own label (pointer jumping), which shortens
-    long chains geometrically. Labels only ever decrease and always name a
-    node of the same component, so the fixed point is the component minimum.
-    """
-    labels = nodes.select("window_start", F.col("grid_id").alias("node"), F.col("grid_id").alias("label"))
-    labels = labels.checkpoint()
-    edges = edges.checkpoint()
-    for _ in range(max_rounds):
-        offers = (edges.join(labels.withColumnRenamed("node", "src"), ["window_start", "src"], "inner")
-                  .select("window_start", F.col("dst").alias("node"), "label"))
-        merged = labels.unionByName(offers).groupBy("window_start", "node").agg(F.min("label").alias("label"))
-        parents = merged.select("window_start", F.col("node").alias("label"), F.col("label").alias("_up"))
-        jumped = (merged.join(parents, ["window_start", "label"], "left")
-                  .select("window_start", "node", F.least("label", F.coalesce("_up", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), ["window_start", "node"], "inner")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
-
-
-CLUSTER_SCHEMA = "window_start timestamp, grid_id string, cluster_id string, cluster_size long"
-
-
-def hot_cell_clusters(alerts: DataFrame, decimals: int = 2, max_cells_per_task: int = 500_000) -> DataFrame:
-    """Each alerting (window, cell) with its zone id (least grid_id) and zone size.
-
-    Alerts hold at most one row per (window, cell), so a window's cells are
-    bounded by the grid's area, not by event volume. When the largest window
-    has at most ``max_cells_per_task`` cells, each window is solved in one
-    task with a union-find (one shuffle). Beyond that, min-label propagation
-    over neighbour edges spreads every window across the cluster.
-    """
-    def zones_in_window(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Union-find over one window's alerting cells, linked when one step apart or less."""
-        cells = list(pdf["grid_id"])
-        parent = list(range(len(cells)))
-
-        def find(i: int) -> int:
-            while parent[i] != i:
-                parent[i] = parent[parent[i]]
-                i = parent[i]
-            return i
-
-        at: dict = {}
-        for i, (y, x) in enumerate(zip(pdf["y"], pdf["x"])):
-            if pd.notna(y) and pd.notna(x):
-                at.setdefault((int(y), int(x)), []).append(i)
-        for (y, x), members in at.items():
-            for dy, dx in OFFSETS:
-                for j in at.get((y + dy, x + dx), ()):
-                    for i in members:
-                        a, b = find(i), find(j)
-                        if a != b:
-                            parent[a] = b
-        roots = [find(i) for i in range(len(cells))]
-        least: dict = {}
-        size: dict = {}
-        for r, c in zip(roots, cells):
-            least[r] = c if r not in least else min(least[r], c)
-            size[r] = size.get(r, 0) + 1
-        return pd.DataFrame({
-            "window_start": pdf["window_start"].values,
-            "grid_id": cells,
-            "cluster_id": [least[r] for r in roots],
-            "cluster_size": [size[r] for r in roots],
-        })
-
-    # The alerts are read twice (size check, then zones): keep them once.
-    alerts = alerts.select("window_start", "grid_id").checkpoint()
-    nodes = cell_nodes(alerts, decimals)
-    largest = alerts.groupBy("window_start").count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_cells_per_task:
-        return nodes.groupBy("window_start").applyInPandas(zones_in_window, CLUSTER_SCHEMA)
-    labels = connected_components(nodes, touching_edges(nodes))
-    sizes = labels.groupBy("window_start", "label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, ["window_start", "label"], "inner").select(
-        "window_start", F.col("node").alias("grid_id"), F.col("label").alias("cluster_id"), "cluster_size")
+def hot_cell_clusters(alerts: DataFrame, decimals: int = 2) -> DataFrame:
+    """Each alerting (window, cell) with its zone id (least grid_id) and zone size."""
+    alerts = alerts.select("window_start", "grid_id").checkpoint()  # read by every join below
+    edges = touching_edges(cell_nodes(alerts, decimals)).select(
+        *[F.struct("window_start", F.col(end).alias("grid_id")).alias(end) for end in ("src", "dst")])
+    zones = connected_components(edges, "src", "dst").select(
+        "node.window_start", "node.grid_id", F.col("component.grid_id").alias("cluster_id"))
+    labels = alerts.join(zones, ["window_start", "grid_id"], "left").select(
+        "window_start", "grid_id", F.coalesce("cluster_id", "grid_id").alias("cluster_id"))
+    sizes = labels.groupBy("window_start", "cluster_id").agg(F.count("*").alias("cluster_size"))
+    return labels.join(sizes, ["window_start", "cluster_id"]).select(
+        "window_start", "grid_id", "cluster_id", "cluster_size")
 
 
 def neighbourhood_pressure(counts: DataFrame, alerts: DataFrame, decimals: int = 2) -> DataFrame:
@@ -134,13 +59,10 @@ def neighbourhood_pressure(counts: DataFrame, alerts: DataFrame, decimals: int =
 
     A zone view of each alert: a surge surrounded by idle drivers is priced
     differently from one inside a wide shortage. Neighbours are found with the
-    same equi-join on integer coordinates as the surge zones. The counts (one
-    row per cell-window) are checkpointed first: join keys derived from the
+    same equi-join on integer coordinates as the surge zones. Pass
+    checkpointed counts (one row per cell-window): join keys derived from the
     cell would otherwise be tested below the aggregation, on every event.
     """
-    counts = counts.checkpoint()
-    alerts = alerts.select("window_start", "grid_id").join(counts.select("window_start", "grid_id"),
-                                                          ["window_start", "grid_id"], "left_semi")
     shifts = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in OFFSETS])
     centres = (cell_nodes(alerts, decimals).where(F.col("y").isNotNull() & F.col("x").isNotNull())
                .select("window_start", "grid_id", "y", "x", F.explode(shifts).alias("_d"))

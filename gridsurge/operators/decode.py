@@ -36,7 +36,7 @@ def decode(records: DataFrame, keep: Sequence[str] = ID_COLUMNS,
     * ``reason``: why the record is invalid (null when valid).
     * ``driver_id``: the payload's ``driver_id`` when it is a JSON integer.
     * ``payload_ts``: the payload's ``timestamp`` when it is a JSON integer
-      (epoch milliseconds).
+      (epoch milliseconds) within the years 1 to 9999; other values count as none.
 
     Records carry the payload as ``value`` bytes, or as text in
     ``text_column`` (archived records, already decoded).
@@ -67,7 +67,7 @@ def decode(records: DataFrame, keep: Sequence[str] = ID_COLUMNS,
         elif extra == "driver_id":
             cols.append(P.json_integer(node, "driver_id").alias("driver_id"))
         elif extra == "payload_ts":
-            cols.append(P.json_integer(node, "timestamp").alias("payload_ts"))
+            cols.append(P.epoch_millis(node, "timestamp").alias("payload_ts"))
     return parsed.select(*cols)
 
 

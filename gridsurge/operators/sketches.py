@@ -24,9 +24,9 @@ from ..functions.windows import hour_of, tumbling
 from ..functions.grid import cell_name
 from .aggregate import cell_group
 
-# log2 of the HLL register count at full size: 4096 registers, about 1.6%
+# log2 of the HLL register count at full size: 16384 registers, about 0.8%
 # relative standard error.
-DISTINCT_LG_K = 12
+DISTINCT_LG_K = 14
 
 
 def approx_distinct(col: F.Column, lg_k: int = DISTINCT_LG_K) -> F.Column:
@@ -122,6 +122,10 @@ def heavy_hitters(keys: DataFrame, capacity: int) -> DataFrame:
     return summaries.groupBy("key").agg(F.sum("count").alias("count"), *[F.first(c).alias(c) for c in labels])
 
 
+# Parts of a cell key. They travel through pandas as text, which would turn NaN into null.
+CELL_FIELDS = {"y": "double", "x": "double", "neg_y": "boolean", "neg_x": "boolean"}
+
+
 def approx_hot_cells(requests: DataFrame, share: float = 0.01, capacity: int = 2000,
                      params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
     """Cells carrying at least ``share`` of all demand, found in one bounded-memory pass.
@@ -140,10 +144,10 @@ def approx_hot_cells(requests: DataFrame, share: float = 0.01, capacity: int = 2
         raise ValueError("capacity too small for the requested share")
     valid = F.col("valid")
     keys = requests.select(F.when(valid, F.xxhash64("cell")).alias("key"),
-                           *[F.col(f"cell.{c}").alias(c) for c in ("y", "x", "neg_y", "neg_x")])
+                           *[F.col(f"cell.{c}").cast("string").alias(c) for c in CELL_FIELDS])
     merged = heavy_hitters(keys, capacity).checkpoint()
     total = merged.where(F.col("key").isNull()).select("count").scalar()
     hot = merged.where(F.col("key").isNotNull() & (F.col("count") >= F.lit(0.75 * share) * total))
-    cell = F.struct("y", "x", "neg_y", "neg_x")
+    cell = F.struct(*[F.col(c).cast(kind).alias(c) for c, kind in CELL_FIELDS.items()])
     return hot.select(cell_name(cell, params.grid_decimals).alias("grid_id"),
                       F.col("count").cast("double").alias("approx_demand"))

@@ -2,7 +2,8 @@
 
 Alert tables are Parquet folders partitioned by UTC hour. Rewrites use dynamic
 partition overwrite, so a run replaces exactly the hours it writes and leaves
-every other hour untouched. When a run must keep some old rows of an hour it
+every other hour untouched. An hour that a run covers but in which nothing alerts any
+more gets a placeholder row without a cell, which replaces its old rows; readers skip it. When a run must keep some old rows of an hour it
 rewrites (a merge), the merged rows are checkpointed first, because a query may
 not overwrite files it is still reading.
 """
@@ -45,12 +46,17 @@ def read_alert_table(spark: SparkSession, path: str) -> DataFrame:
     timestamp rather than left to type inference.
     """
     table = spark.read.option("basePath", path).parquet(path)
-    return table.withColumn(PARTITION, F.col(PARTITION).cast("timestamp"))
+    return table.withColumn(PARTITION, F.col(PARTITION).cast("timestamp")).where("grid_id is not null")
 
 
-def backfill_alerts(spark: SparkSession, alerts: DataFrame, path: str) -> DataFrame:
-    """Write recomputed alerts, replacing the hours they cover; returns the written rows."""
-    overwrite_hours(with_hour(alerts), path)
+def with_placeholders(alerts: DataFrame, hours: DataFrame) -> DataFrame:
+    """Alerts with their hour, and one row without a cell for each of ``hours``."""
+    return alerts.unionByName(hours.select(PARTITION), allowMissingColumns=True)
+
+
+def backfill_alerts(spark: SparkSession, alerts: DataFrame, path: str, hours: DataFrame) -> DataFrame:
+    """Write recomputed alerts, replacing the covered ``hours``; returns the table."""
+    overwrite_hours(with_placeholders(with_hour(alerts), hours), path)
     return read_alert_table(spark, path)
 
 
@@ -61,20 +67,17 @@ def merge_alerts(spark: SparkSession, alerts: DataFrame, path: str,
     The run recomputed every window starting in [covered_from, covered_to):
     its rows replace the table's rows of those windows (inserting new keys,
     updating existing ones, deleting keys that no longer alert). Rows of other
-    windows are kept. Only hours touched by the run are rewritten.
+    windows are kept. Only the hours of covered windows are rewritten.
     """
     new = with_hour(alerts).withColumn("updated_at", F.current_timestamp())
-    if not table_exists(spark, path):
-        overwrite_hours(new, path)
-        return read_alert_table(spark, path)
     lo, hi = F.lit(covered_from), F.lit(covered_to)
-    old = read_alert_table(spark, path).select(*new.columns)
-    touched_hours = new.select(PARTITION).union(
-        old.where((F.col("window_start") >= lo) & (F.col("window_start") < hi)).select(PARTITION)).distinct()
-    kept = (old.join(touched_hours, PARTITION, "left_semi")
-            .where((F.col("window_start") < lo) | (F.col("window_start") >= hi)))
-    merged = kept.unionByName(new).checkpoint()
-    overwrite_hours(merged, path)
+    last = hi - F.expr("interval 1 microsecond")
+    hours = spark.range(1).select(F.explode(F.sequence(hour_of(lo), hour_of(last), F.expr("interval 1 hour"))).alias(PARTITION))
+    if table_exists(spark, path):
+        outside = (F.col("window_start") < lo) | (F.col("window_start") >= hi)
+        old = read_alert_table(spark, path).select(*new.columns)
+        new = old.where(F.col(PARTITION).between(hour_of(lo), last) & outside).unionByName(new).checkpoint()
+    overwrite_hours(with_placeholders(new, hours), path)
     return read_alert_table(spark, path)
 
 

@@ -15,16 +15,19 @@ from .decode import DRIVER, REQUEST
 
 
 def first_delivery(tagged: DataFrame) -> DataFrame:
-    """One row per broker record (topic, partition, offset): its earliest delivery.
+    """One row per broker record (topic, partition, offset), at its earliest arrival.
 
-    Redeliveries and exact copies of a record carry the same payload, so the
-    decoded fields of the earliest row stand for the record. Only the small
-    decoded columns are shuffled, keyed on the record id, which has no hot keys.
+    Redeliveries and exact copies of a record carry the same payload, so any row's
+    fields stand for it. They are numbers and flags only, which Spark aggregates by
+    hash; record ids have no hot keys.
     """
-    keep = [c for c in tagged.columns if c not in ("topic", "topic_partition", "record_offset", "arrival_ts")]
-    earliest = tagged.groupBy("topic", "topic_partition", "record_offset").agg(
-        F.min_by(F.struct(*keep), "arrival_ts").alias("_r"), F.min("arrival_ts").alias("arrival_ts"))
-    return earliest.select("topic", "topic_partition", "record_offset", "arrival_ts", "_r.*")
+    cell = [F.max(F.col("cell")[c]).alias(c) for c in ("y", "x", "neg_y", "neg_x")]
+    return tagged.groupBy("topic", "topic_partition", "record_offset").agg(
+        F.min("arrival_ts").alias("arrival_ts"), F.max("valid").alias("valid"),
+        F.max(F.col("type") == DRIVER).alias("_driver"), *cell).select(
+        "topic", "topic_partition", "record_offset", "arrival_ts", "valid",
+        F.when(F.col("_driver"), DRIVER).otherwise(REQUEST).alias("type"),
+        F.when(F.col("valid"), F.struct("y", "x", "neg_y", "neg_x")).alias("cell"))
 
 
 def _window_counts(events: DataFrame, params: SurgeParams, ts: str = "arrival_ts") -> DataFrame:

@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, SurgeParams
 from ..operators import decode as D
+from ..operators.aggregate import ALERT_COLUMNS
+from ..operators.tables import read_alert_table
 from ..session import configure, new_work_dir
 from ..sources import tables as T
 from ..streaming import jobs as J
+from ..streaming.archive import start_archive_alerts
 from ..streaming.replay import RecordedClockReplay
+from ..streaming.sources import landed_lines
 
 DEFAULT_STOP = dt.datetime(2025, 3, 11, 17, 30, tzinfo=dt.timezone.utc)
 DRIVERS, REQUESTS = "drivers", "requests"
@@ -33,7 +37,7 @@ def _replay(spark: SparkSession, tables_dir: str, work: str, params: SurgeParams
 
 
 def _sink(work: str, name: str) -> J.SinkSpec:
-    return J.SinkSpec(f"{work}/{name}", f"{work}/checkpoints/{name}")
+    return J.SinkSpec(f"{work}/{name}", f"{work}/checkpoints/{name}", until_done=True)
 
 
 def _run_to_idle(spark, tables_dir, purpose, build, params=DEFAULT_PARAMS, fmt="parquet",
@@ -51,13 +55,9 @@ def _run_to_idle(spark, tables_dir, purpose, build, params=DEFAULT_PARAMS, fmt="
         return J.start_append(df, sink)
 
     for stop in stops:
-        q = start()
-        replay.run([q], until=stop)
-        q.stop()
-    q = start()
-    replay.run([q])
-    replay.go_idle([q])
-    q.stop()
+        replay.run([start], until=stop)
+    replay.run([start])
+    replay.go_idle([start])
     return sink.path
 
 
@@ -70,9 +70,7 @@ def surge_alerts_stream(spark: SparkSession, tables_dir: str, params: SurgeParam
 
 def window_close(spark: SparkSession, tables_dir: str, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
     """Alerts emitted once per cell-window after the window ends, state dropped after emission."""
-    path = _run_to_idle(spark, tables_dir, "window-close",
-                        lambda d, r, c: J.alert_stream(d, r, params, c), params)
-    return spark.read.parquet(path)
+    return surge_alerts_stream(spark, tables_dir, params)
 
 
 def supply_demand_stream(spark: SparkSession, tables_dir: str, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
@@ -101,7 +99,7 @@ def event_time_surge_stream(spark: SparkSession, tables_dir: str, lateness: str
                             params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
     """Alerts on payload time with a lateness allowance; records behind the watermark are dropped."""
     path = _run_to_idle(spark, tables_dir, "event-time-surge-stream",
-                        lambda d, r, c: J.event_time_alert_stream(d, r, params, lateness, c), params)
+                        lambda d, r, c: J.event_time_alert_stream(d, r, c, params, lateness), params)
     return spark.read.parquet(path)
 
 
@@ -111,9 +109,7 @@ def _source_only(spark, tables_dir, name, start_ts):
     sink = _sink(work, "out")
     if start_ts is not None:
         replay.run([], until=start_ts)
-    q = J.start_append(replay.stream(name, start_ts), sink)
-    replay.run([q])
-    q.stop()
+    replay.run([lambda: J.start_append(replay.stream(name, start_ts), sink)])
     return spark.read.parquet(sink.path)
 
 
@@ -138,21 +134,14 @@ def event_ingest_stream(spark: SparkSession, tables_dir: str, stops: tuple[dt.da
     replay = _replay(spark, tables_dir, work, params)
     events_sink, quarantine_sink = _sink(work, "events"), _sink(work, "quarantine")
 
-    def start():
-        d, r = replay.stream(DRIVERS), replay.stream(REQUESTS)
-        return [J.start_append(J.event_rows(d, r, params), events_sink),
-                J.start_append(J.quarantine_rows(replay.stream(DRIVERS), replay.stream(REQUESTS)),
-                               quarantine_sink)]
+    def both():
+        return replay.stream(DRIVERS), replay.stream(REQUESTS)
 
+    starts = [lambda: J.start_append(J.event_rows(*both(), params), events_sink),
+              lambda: J.start_append(J.quarantine_rows(*both()), quarantine_sink)]
     for stop in stops:
-        qs = start()
-        replay.run(qs, until=stop)
-        for q in qs:
-            q.stop()
-    qs = start()
-    replay.run(qs)
-    for q in qs:
-        q.stop()
+        replay.run(starts, until=stop)
+    replay.run(starts)
     return spark.read.parquet(events_sink.path)
 
 
@@ -172,7 +161,18 @@ def stamp_arrival(spark: SparkSession, tables_dir: str, params: SurgeParams = DE
     events = D.union_events(
         D.driver_events(stamped(replay.stream(DRIVERS)), params),
         D.request_events(stamped(replay.stream(REQUESTS)), params))
-    q = J.start_append(events, sink)
-    replay.run([q])
-    q.stop()
+    replay.run([lambda: J.start_append(events, sink)])
     return spark.read.parquet(sink.path)
+
+
+def archive_replay_stream(spark: SparkSession, tables_dir: str, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
+    """Surge alerts of the archived hour from its files arriving in two drops, in no order of time."""
+    configure(spark)
+    work = new_work_dir(spark, "archive-replay")
+    archive = T.archive_lines(spark, tables_dir)
+    first_drop = F.pmod(F.hash("file_name"), F.lit(2)) == 0
+    for drop in (first_drop, ~first_drop):
+        archive.where(drop).select("file_name", "line").write.mode("append").partitionBy("file_name").text(f"{work}/files")
+        start_archive_alerts(landed_lines(spark, f"{work}/files"), f"{work}/staged", f"{work}/alerts",
+                             f"{work}/checkpoint", params).awaitTermination()
+    return read_alert_table(spark, f"{work}/alerts").select(*ALERT_COLUMNS)

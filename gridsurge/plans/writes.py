@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, SurgeParams
-from ..functions.windows import floor_to
+from ..functions.windows import floor_to, hour_of
 from ..operators import aggregate as A
 from ..operators import decode as D
 from ..operators import tables as W
 from ..session import new_work_dir
 from ..sources import tables as T
-from .common import both_records, tagged_union
+from .common import all_records, both_records, tagged_union
 
 DEFAULT_SPLIT = dt.datetime(2025, 3, 11, 17, 30, tzinfo=dt.timezone.utc)
 
@@ -41,30 +41,43 @@ def surge_alerts_backfill(spark: SparkSession, tables_dir: str, table_path: str
                           params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
     """Recompute alerts from stored records into an hour-partitioned alerts table.
 
-    The hours the new alerts fall in are replaced; other hours are untouched,
-    so reruns never duplicate rows. Returns the table's rows for the hours covered.
+    Every hour with records is replaced, also if nothing alerts in it any more; other
+    hours are untouched, so reruns never duplicate rows. Returns the table's rows for the hours covered.
     """
     path = table_path or f"{new_work_dir(spark, 'alerts-backfill')}/alerts"
     alerts = A.surge_alerts(tagged_union(spark, tables_dir, params), params)
-    written = W.backfill_alerts(spark, alerts, path)
-    hours = W.with_hour(alerts).select("hour").distinct()
+    hours = covered_hours(all_records(spark, tables_dir, ("arrival_ts",)), params)
+    written = W.backfill_alerts(spark, alerts, path, hours)
     return written.join(hours, "hour", "left_semi").select("hour", *A.ALERT_COLUMNS)
 
 
+def covered_hours(records: DataFrame, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
+    """The hours in which the windows of some records start."""
+    return records.select(hour_of(floor_to("arrival_ts", params.window_seconds)).alias(W.PARTITION)).distinct().checkpoint()
+
+
 def _window_span(records: DataFrame, params: SurgeParams):
-    """The windows a set of records covers: [first window start, last window end)."""
+    """The windows a set of records covers, [first window start, last window end); None without records."""
     b = records.agg(F.min(floor_to("arrival_ts", params.window_seconds)).alias("lo"),
                     F.max(floor_to("arrival_ts", params.window_seconds)).alias("hi")).first()
-    return b.lo, b.hi + dt.timedelta(seconds=params.window_seconds)
+    return b.lo and (b.lo, b.hi + dt.timedelta(seconds=params.window_seconds))
 
 
 def merge_run(spark: SparkSession, drivers: DataFrame, requests: DataFrame, table_path: str,
               params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
-    """Compute alerts over the given records and merge them into the alerts table."""
+    """Compute alerts over the given records and merge them into the alerts table.
+
+    A run without records changes nothing.
+    """
     tagged = D.union_events(D.tagged_events(drivers, D.DRIVER, params),
                             D.tagged_events(requests, D.REQUEST, params))
-    lo, hi = _window_span(drivers.select("arrival_ts").unionByName(requests.select("arrival_ts")), params)
-    return W.merge_alerts(spark, A.surge_alerts(tagged, params), table_path, lo, hi)
+    span = _window_span(drivers.select("arrival_ts").unionByName(requests.select("arrival_ts")), params)
+    alerts = A.surge_alerts(tagged, params)
+    if span is None:
+        if W.table_exists(spark, table_path):
+            return W.read_alert_table(spark, table_path)
+        return W.with_hour(alerts).withColumn("updated_at", F.current_timestamp())
+    return W.merge_alerts(spark, alerts, table_path, *span)
 
 
 def alert_table_upsert(spark: SparkSession, tables_dir: str, split_at: dt.datetime = DEFAULT_SPLIT,

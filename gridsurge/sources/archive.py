@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from ..functions import payload as P
 from ..operators.decode import keep_rows
 
+# Epoch milliseconds of the years 1 to 9999, the range of a timestamp.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+
 ENVELOPE_COLUMNS = ("file_name", "line_no", "topic", "topic_partition", "record_offset", "arrival_ts", "payload")
 
 
 def clean_line(line: F.Column) -> F.Column:
     """Drop one leading byte-order mark and one trailing carriage return."""
-    no_bom = F.when(line.startswith("\ufeff"), F.substring(line, 2, 1 << 30)).otherwise(line)
+    no_bom = F.when(line.startswith("\ufeff"), F.substring(line, F.lit(2), F.length(line))).otherwise(line)
     return F.when(no_bom.endswith("\r"), F.substring(no_bom, F.lit(1), F.length(no_bom) - 1)).otherwise(no_bom)
 
 
@@ -38,18 +41,20 @@ def parse_envelopes(lines: DataFrame) -> DataFrame:
     Other columns of ``lines`` are kept. A line is readable when, after
     cleaning, it is a JSON object whose ``topic`` is a string, ``partition``
     and ``offset`` are integers (the partition within 32 bits), ``timestamp``
-    is an integer and ``value`` is a string or null; extra keys are ignored.
+    is an integer that a timestamp can hold (years 1 to 9999) and ``value`` is a
+    string or null; extra keys are ignored.
     """
     others = [c for c in lines.columns if c != "line"]
     parsed = lines.select(*others, P.parse_payload(clean_line(F.col("line"))).alias("_env"))
     env = F.col("_env")
     partition = F.when(_kind(env, "partition") == "BIGINT",
                        F.try_variant_get(env, '$["partition"]', "int"))
+    millis = F.when(_kind(env, "timestamp") == "BIGINT", F.try_variant_get(env, '$["timestamp"]', "bigint"))
     ok = (env.isNotNull()
           & (_kind(env, "topic") == "STRING")
           & partition.isNotNull()
           & (_kind(env, "offset") == "BIGINT")
-          & (_kind(env, "timestamp") == "BIGINT")
+          & millis.between(FIRST_MILLIS, LAST_MILLIS)
           & _kind(env, "value").isin("STRING", "VOID"))
     return parsed.select(
         *others,
@@ -57,7 +62,7 @@ def parse_envelopes(lines: DataFrame) -> DataFrame:
         F.when(ok, F.try_variant_get(env, '$["topic"]', "string")).alias("topic"),
         F.when(ok, partition).alias("topic_partition"),
         F.when(ok, F.try_variant_get(env, '$["offset"]', "bigint")).alias("record_offset"),
-        F.when(ok, F.timestamp_millis(F.try_variant_get(env, '$["timestamp"]', "bigint"))).alias("arrival_ts"),
+        F.when(ok, F.timestamp_millis(millis)).alias("arrival_ts"),
         F.when(ok, F.try_variant_get(env, '$["value"]', "string")).alias("payload"),
     )
 

@@ -29,25 +29,12 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than task slots over all slots.
-
-    Decoding payloads is CPU-bound, and a small file written as one row group
-    scans as one task. Large inputs already have many more splits than slots
-    and are left alone, so no shuffle is added at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                columns: Sequence[str] | None = None) -> DataFrame:
-    """A stored table, with only ``columns`` read, spread over all task slots when small."""
+    """A stored table, with only ``columns`` read."""
     configure(spark)
     df = spark.read.parquet(table_path(tables_dir, name))
-    return spread_small_scan(df.select(*columns) if columns else df)
+    return df.select(*columns) if columns else df
 
 
 def driver_records(spark: SparkSession, tables_dir: str,

@@ -19,21 +19,21 @@ the checkpoint, gives exactly-once output across restarts.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..config import DEFAULT_PARAMS, DRIVER_TOPIC, REQUEST_TOPIC, SurgeParams
-from ..functions import surge as S
+from ..config import DEFAULT_PARAMS, SurgeParams
 from ..functions.grid import cell_name
 from ..functions.windows import tumbling
 from ..operators import decode as D
-from ..operators.aggregate import ALERT_COLUMNS, SUPPLY_DEMAND_COLUMNS
-from ..sources.archive import readable_envelopes
+from ..operators.aggregate import SUPPLY_DEMAND_COLUMNS, alerts_from_counts
 
 HEARTBEAT = "HEARTBEAT"
+
+
 def no_cell() -> F.Column:
     """The placeholder cell key of heartbeats and invalid records."""
     return F.struct(F.lit(float("nan")).alias("y"), F.lit(float("nan")).alias("x"),
@@ -83,9 +83,7 @@ def alert_stream(drivers: DataFrame, requests: DataFrame, params: SurgeParams =
     few seconds keeps a lagging partition's records from counting as late.
     """
     counts = windowed_counts(_stream_events(drivers, requests, params, clock), params, delay)
-    surging = counts.where(S.is_surge("demand", "supply", params))
-    priced = surging.withColumn("multiplier", S.multiplier("demand", "supply", params))
-    return priced.select(*ALERT_COLUMNS[:-1], S.alert_message().alias("message"))
+    return alerts_from_counts(counts, params)
 
 
 def supply_demand_stream(drivers: DataFrame, requests: DataFrame, params: SurgeParams = DEFAULT_PARAMS,
@@ -106,15 +104,15 @@ def quarantine_rows(drivers: DataFrame, requests: DataFrame) -> DataFrame:
     return D.malformed_quarantine(drivers).unionByName(D.malformed_quarantine(requests))
 
 
-def event_time_alert_stream(drivers: DataFrame, requests: DataFrame, params: SurgeParams = DEFAULT_PARAMS,
-                            lateness: str = "2 minutes", clock: DataFrame | None = None) -> DataFrame:
+def event_time_alert_stream(drivers: DataFrame, requests: DataFrame, clock: DataFrame,
+                            params: SurgeParams = DEFAULT_PARAMS, lateness: str = "2 minutes") -> DataFrame:
     """Surge alerts on the payload's own timestamp, with a lateness allowance.
 
-    Windows use the payload ``timestamp`` (epoch milliseconds, JSON integer).
-    Records without one are ignored. A window closes once the watermark, the
-    latest payload time seen minus ``lateness``, passes its end; records for a
-    closed window are dropped as late instead of reopening it. Heartbeats from
-    ``clock`` advance event time while the topics are idle.
+    Windows use the payload ``timestamp`` (epoch milliseconds, JSON integer); records
+    without a usable one are ignored. A window closes once the arrival clock, less
+    ``lateness``, passes its end; records for a closed window are dropped as late.
+    A handset whose clock runs ahead can't close windows: the heartbeats of ``clock``
+    are watermarked on their own too, and the lower watermark counts.
     """
     parts = [D.tagged_events(drivers, D.DRIVER, params, extras=("payload_ts",)),
              D.tagged_events(requests, D.REQUEST, params, extras=("payload_ts",))]
@@ -122,57 +120,26 @@ def event_time_alert_stream(drivers: DataFrame, requests: DataFrame, params: Sur
     timed = [p.select("type", _cell(), counted.alias("valid"),
                       F.when(counted, F.timestamp_millis("payload_ts")).alias("arrival_ts"))
              for p in parts]
-    events = timed[0].unionByName(timed[1])
-    if clock is not None:
-        events = events.unionByName(clock.select(
-            F.lit(HEARTBEAT).alias("type"), no_cell().alias("cell"), F.lit(False).alias("valid"),
-            "arrival_ts"))
-    counts = windowed_counts(events, params, delay=lateness)
-    surging = counts.where(S.is_surge("demand", "supply", params))
-    priced = surging.withColumn("multiplier", S.multiplier("demand", "supply", params))
-    return priced.select(*ALERT_COLUMNS[:-1], S.alert_message().alias("message"))
-
-
-def archive_alert_stream(lines: DataFrame, params: SurgeParams = DEFAULT_PARAMS,
-                         clock: DataFrame | None = None, lateness: str = "2 hours",
-                         driver_topic: str = DRIVER_TOPIC, request_topic: str = REQUEST_TOPIC) -> DataFrame:
-    """Surge alerts from archive files arriving as a stream of JSON lines.
-
-    ``lines`` has ``file_name`` and ``line``. Windows use each envelope's
-    archived arrival time. Files may arrive in any order within ``lateness``;
-    archiver retries (the same topic, partition and offset) count once, and
-    their dedup state is dropped with the watermark. Heartbeats from ``clock``
-    enter before the watermark as records of no topic, so one watermark serves
-    both the dedup and the windows.
-    """
-    envelopes = readable_envelopes(lines).select(
-        "topic", "topic_partition", "record_offset", "arrival_ts", "payload")
-    if clock is not None:
-        ticks = clock.select(F.lit(None).cast("string").alias("topic"), F.lit(-1).alias("topic_partition"),
-                             F.unix_micros("arrival_ts").alias("record_offset"), "arrival_ts",
-                             F.lit(None).cast("string").alias("payload"))
-        envelopes = envelopes.unionByName(ticks)
-    unique = (envelopes.withWatermark("arrival_ts", lateness)
-              .dropDuplicatesWithinWatermark(["topic", "topic_partition", "record_offset"]))
-    tagged = D.tagged_events(unique, D.topic_tag(driver_topic, request_topic), params,
-                             text_column="payload")
-    events = tagged.select("type", _cell(), "arrival_ts",
-                           (F.col("valid") & F.col("type").isNotNull()).alias("valid"))
-    counts = windowed_counts(events, params, delay=None)
-    surging = counts.where(S.is_surge("demand", "supply", params))
-    priced = surging.withColumn("multiplier", S.multiplier("demand", "supply", params))
-    return priced.select(*ALERT_COLUMNS[:-1], S.alert_message().alias("message"))
+    beats = clock.select(F.lit(HEARTBEAT).alias("type"), no_cell().alias("cell"), F.lit(False).alias("valid"),
+                         "arrival_ts")
+    events = timed[0].unionByName(timed[1]).unionByName(beats).withWatermark("arrival_ts", lateness)
+    events = events.unionByName(beats.withWatermark("arrival_ts", lateness))
+    return alerts_from_counts(windowed_counts(events, params, delay=None), params)
 
 
 @dataclass
 class SinkSpec:
-    """Where a streaming query writes and keeps its checkpoint."""
+    """Where a streaming query writes and keeps its checkpoint.
+
+    With ``until_done`` it processes what is there and stops, instead of running on.
+    """
 
     path: str
     checkpoint: str
     fmt: str = "parquet"
     query_name: str | None = None
     trigger_seconds: float | None = None
+    until_done: bool = False
 
 
 def start_append(df: DataFrame, sink: SinkSpec) -> StreamingQuery:
@@ -181,7 +148,9 @@ def start_append(df: DataFrame, sink: SinkSpec) -> StreamingQuery:
               .option("path", sink.path).option("checkpointLocation", sink.checkpoint))
     if sink.query_name:
         writer = writer.queryName(sink.query_name)
-    if sink.trigger_seconds:
+    if sink.until_done:
+        writer = writer.trigger(availableNow=True)
+    elif sink.trigger_seconds:
         writer = writer.trigger(processingTime=f"{sink.trigger_seconds} seconds")
     return writer.start()
 
@@ -192,15 +161,4 @@ def start_alert_lines(alerts: DataFrame, sink: SinkSpec) -> StreamingQuery:
     Lines are written whole, with no header, banner, truncation or row limit.
     """
     lines = alerts.select(F.col("message").alias("value"))
-    return start_append(lines, SinkSpec(sink.path, sink.checkpoint, "text", sink.query_name, sink.trigger_seconds))
-
-
-def start_console(alerts: DataFrame, checkpoint: str, rows_per_batch: int = 2**31 - 1) -> StreamingQuery:
-    """Print alert lines to standard output, without truncation.
-
-    The console sink shows at most ``numRows`` rows per micro-batch; the
-    default is the largest it accepts, so every alert line is printed.
-    """
-    return (alerts.select("message").writeStream.outputMode("append").format("console")
-            .option("truncate", "false").option("numRows", str(rows_per_batch))
-            .option("checkpointLocation", checkpoint).start())
+    return start_append(lines, replace(sink, fmt="text"))

@@ -8,6 +8,10 @@ job's watermark therefore moves exactly as it would have live, no record is
 ever behind it, and the final heartbeat closes the last window as an idle
 period would.
 
+A slice is landed in full, with its heartbeat, before the queries run. They then
+process what has landed and stop, to resume from their checkpoints after the next
+slice. A query can so never see half a slice and take the rest for late.
+
 Landing a slice is one Spark job per topic (a filtered read of the stored
 table, pruned by Parquet statistics on ``arrival_ts``, appended to the landing
 folder), so the replay itself is distributed; the driver only sequences slices.
@@ -17,7 +21,7 @@ Slices are 30 minutes by default; any stop time may fall inside one.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +31,7 @@ from .sources import CLOCK_SCHEMA, RECORD_SCHEMA, landed_clock, landed_records
 
 CLOCK = "_clock"
 UTC = dt.timezone.utc
+StartQuery = Callable[[], StreamingQuery]
 
 
 def as_utc(ts: dt.datetime) -> dt.datetime:
@@ -106,20 +111,31 @@ class RecordedClockReplay:
         self._land(self.spark.createDataFrame([(t,)], CLOCK_SCHEMA), CLOCK)
         self.clock_time = t
 
-    def run(self, queries: Sequence[StreamingQuery], until: dt.datetime | None = None) -> None:
-        """Land slices up to ``until`` (or all), letting the queries catch up after each."""
+    def run(self, starts: Sequence[StartQuery], until: dt.datetime | None = None) -> list[StreamingQuery]:
+        """Land slices up to ``until`` (or all) and run the queries after each.
+
+        ``starts`` start queries that process what has landed and then stop
+        (``SinkSpec.until_done``). Returns the finished queries of the last slice.
+        """
+        finished: list[StreamingQuery] = []
         for t in self.boundaries(until):
             self.land_until(t)
-            for q in queries:
-                q.processAllAvailable()
+            finished = self._finish(starts)
+        return finished
 
-    def go_idle(self, queries: Iterable[StreamingQuery]) -> None:
+    def go_idle(self, starts: Sequence[StartQuery]) -> list[StreamingQuery]:
         """Advance the clock past the last window with no further records."""
         if self.last_arrival is None:
-            return
+            return []
         t = max(self.clock_time or self.last_arrival, self.last_arrival) + dt.timedelta(
             seconds=2 * self.window_seconds)
         self._land(self.spark.createDataFrame([(t,)], CLOCK_SCHEMA), CLOCK)
         self.clock_time = t
-        for q in queries:
-            q.processAllAvailable()
+        return self._finish(starts)
+
+    @staticmethod
+    def _finish(starts: Sequence[StartQuery]) -> list[StreamingQuery]:
+        queries = [start() for start in starts]
+        for query in queries:
+            query.awaitTermination()
+        return queries

@@ -42,7 +42,10 @@ def _epoch_millis(ts: dt.datetime) -> int:
 
 def kafka_options(broker: BrokerParams, topic: str, group_id: str,
                   start_ts: dt.datetime | None = None) -> dict[str, str]:
-    """Options of Spark's Kafka source for one topic in its own consumer group.
+    """Options of Spark's Kafka source for one topic in consumer groups of its own.
+
+    ``group_id`` begins the name of each query's group, so two queries never share
+    one. A query fails if records it has not read yet have expired.
 
     Without ``start_ts`` a new query starts at the latest offsets, so records
     produced before it started are never read; with it, at the first offset
@@ -52,8 +55,8 @@ def kafka_options(broker: BrokerParams, topic: str, group_id: str,
     options = {
         "kafka.bootstrap.servers": broker.bootstrap_servers,
         "subscribe": topic,
-        "kafka.group.id": group_id,
-        "failOnDataLoss": "false",
+        "groupIdPrefix": group_id,
+        "failOnDataLoss": "true",
     }
     if start_ts is None:
         options["startingOffsets"] = broker.starting_offsets

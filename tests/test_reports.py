@@ -137,8 +137,7 @@ def test_cell_demand_totals(spark, tables, rows):
     assert sum(r.demand_share for r in got.values()) == pytest.approx(1.0)
 
 
-@pytest.mark.parametrize("per_task", [500_000, 0])
-def test_hot_cell_clusters(spark, tables, alerts, per_task):
+def test_hot_cell_clusters(spark, tables, alerts):
     by_window = defaultdict(list)
     for (w, g) in alerts:
         by_window[w].append(g)
@@ -147,7 +146,7 @@ def test_hot_cell_clusters(spark, tables, alerts, per_task):
         for g, (cid, size) in ref.components(cells).items():
             expected[(w, g)] = (cid, size)
     got = {(r.window_start, r.grid_id): (r.cluster_id, r.cluster_size)
-           for r in reports.hot_cell_clusters(spark, tables, max_cells_per_task=per_task).collect()}
+           for r in reports.hot_cell_clusters(spark, tables).collect()}
     assert got == expected
 
 

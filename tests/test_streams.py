@@ -69,7 +69,8 @@ def test_kafka_options_per_topic_group():
     d = kafka_options(broker, broker.driver_topic, broker.driver_group)
     r = kafka_options(broker, broker.request_topic, broker.request_group)
     assert d["subscribe"] == "driver-locations" and r["subscribe"] == "ride-requests"
-    assert d["startingOffsets"] == "latest" and d["kafka.group.id"] != r["kafka.group.id"]
+    assert d["startingOffsets"] == "latest" and d["groupIdPrefix"] != r["groupIdPrefix"]
+    assert d["failOnDataLoss"] == "true" and "kafka.group.id" not in d
     assert d["kafka.bootstrap.servers"] == "localhost:9092"
     t = kafka_options(broker, "x", "g", dt.datetime(2025, 3, 11, 17, 0, tzinfo=dt.timezone.utc))
     assert t["startingTimestamp"] == str(1741712400000) and "startingOffsets" not in t
@@ -118,22 +119,16 @@ def _small_case_stream(spark, stops):
     drivers, requests = small_topics(spark)
     work = new_work_dir(spark, "test-small-case")
     replay = RecordedClockReplay(spark, {"d": drivers, "r": requests}, f"{work}/landing", slice_seconds=1)
-    sink = J.SinkSpec(f"{work}/out", f"{work}/ck")
+    sink = J.SinkSpec(f"{work}/out", f"{work}/ck", until_done=True)
     seen = []
 
     def start():
         return J.start_append(J.alert_stream(replay.stream("d"), replay.stream("r"), clock=replay.clock()), sink)
 
-    for stop in stops:
-        q = start()
-        replay.run([q], until=stop)
-        q.stop()
+    for stop in [*stops, None]:
+        replay.run([start], until=stop)
         seen.append(spark.read.parquet(sink.path).collect())
-    q = start()
-    replay.run([q])
-    seen.append(spark.read.parquet(sink.path).collect())
-    replay.go_idle([q])
-    q.stop()
+    replay.go_idle([start])
     return seen, spark.read.parquet(sink.path).collect()
 
 
@@ -160,14 +155,13 @@ def test_windows_are_emitted_only_after_they_end(spark, tiny):
     work = new_work_dir(spark, "test-emit-after-end")
     replay = RecordedClockReplay(spark, {"d": T.driver_records(spark, tiny), "r": T.request_records(spark, tiny)},
                                  f"{work}/landing")
-    sink = J.SinkSpec(f"{work}/out", f"{work}/ck")
-    q = J.start_append(J.alert_stream(replay.stream("d"), replay.stream("r"), clock=replay.clock()), sink)
+    sink = J.SinkSpec(f"{work}/out", f"{work}/ck", until_done=True)
+    start = lambda: J.start_append(J.alert_stream(replay.stream("d"), replay.stream("r"), clock=replay.clock()), sink)
     stop = dt.datetime(2025, 3, 11, 17, 30, 5, tzinfo=dt.timezone.utc)
-    replay.run([q], until=stop)
+    replay.run([start], until=stop)
     early = spark.read.parquet(sink.path).collect()
-    replay.run([q])
-    replay.go_idle([q])
-    q.stop()
+    replay.run([start])
+    replay.go_idle([start])
     assert early and all(r.window_end.replace(tzinfo=dt.timezone.utc) <= stop for r in early)
     final = spark.read.parquet(sink.path).collect()
     assert len(final) == len({(r.window_start, r.grid_id) for r in final})
@@ -186,11 +180,80 @@ def test_state_of_emitted_windows_is_dropped(spark, tiny):
     work = new_work_dir(spark, "test-state-dropped")
     replay = RecordedClockReplay(spark, {"d": T.driver_records(spark, tiny), "r": T.request_records(spark, tiny)},
                                  f"{work}/landing")
-    q = J.start_append(J.alert_stream(replay.stream("d"), replay.stream("r"), clock=replay.clock()),
-                       J.SinkSpec(f"{work}/out", f"{work}/ck"))
-    replay.run([q])
-    replay.go_idle([q])
-    state = q.lastProgress["stateOperators"][0]
-    q.stop()
+    start = lambda: J.start_append(J.alert_stream(replay.stream("d"), replay.stream("r"), clock=replay.clock()),
+                                   J.SinkSpec(f"{work}/out", f"{work}/ck", until_done=True))
+    replay.run([start])
+    state = replay.go_idle([start])[0].lastProgress["stateOperators"][0]
     # Only the window holding the final heartbeat may still be open.
     assert state["numRowsTotal"] <= 1
+
+
+def test_archive_replay_equals_batch(spark, tiny):
+    from gridsurge.plans import archive
+
+    assert _alerts(streams.archive_replay_stream(spark, tiny)) == _alerts(archive.surge_alerts_from_archive(spark, tiny))
+
+
+def test_archive_files_hours_apart_in_reverse_order(spark):
+    # Made-up archive: the later file arrives first, each has one surging cell.
+    import json
+
+    from gridsurge.operators.tables import read_alert_table
+    from gridsurge.session import new_work_dir
+    from gridsurge.streaming.archive import start_archive_alerts
+    from gridsurge.streaming.sources import landed_lines
+
+    work = new_work_dir(spark, "test-archive-order")
+    for name, hour in (("late", 15), ("early", 10)):
+        at = int(dt.datetime(2025, 3, 11, hour, tzinfo=dt.timezone.utc).timestamp() * 1000)
+        line = json.dumps({"topic": "ride-requests", "partition": 0, "offset": hour, "timestamp": at,
+                           "value": '{"lat": 1.0, "lon": 2.0}'})
+        bad = line.replace(str(at), str(2 ** 62))
+        spark.createDataFrame([(line,), (line,), (bad,)], "line string").write.text(f"{work}/files/file_name={name}")
+        start_archive_alerts(landed_lines(spark, f"{work}/files"), f"{work}/staged", f"{work}/alerts",
+                             f"{work}/ck").awaitTermination()
+    rows = read_alert_table(spark, f"{work}/alerts").collect()
+    assert sorted((r.window_start.hour, r.demand) for r in rows) == [(10, 1), (15, 1)]
+
+
+def test_a_topic_that_lands_late_loses_nothing(spark, tiny, batch_alerts, monkeypatch):
+    import time
+
+    from gridsurge.streaming.replay import RecordedClockReplay
+
+    land = RecordedClockReplay._land
+
+    def slow(self, df, name):
+        time.sleep(3 if name == streams.REQUESTS else 0)
+        land(self, df, name)
+
+    monkeypatch.setattr(RecordedClockReplay, "_land", slow)
+    assert _alerts(streams.surge_alerts_stream(spark, tiny)) == batch_alerts
+
+
+def test_event_time_stream_with_a_clock_a_year_ahead(spark):
+    # Made-up requests: one handset runs a year ahead, one record comes after its window closed.
+    from gridsurge.session import new_work_dir
+    from gridsurge.streaming import jobs as J
+    from gridsurge.streaming.replay import RecordedClockReplay
+    from gridsurge.streaming.sources import RECORD_SCHEMA
+
+    t0 = dt.datetime(2025, 3, 11, 12, tzinfo=dt.timezone.utc)
+
+    def record(n, arrival, event):
+        at = int((t0 + dt.timedelta(seconds=event)).timestamp() * 1000)
+        value = f'{{"lat": {n}.0, "lon": 1.0, "timestamp": {at}}}'
+        return ("ride-requests", 0, n, bytearray(value.encode()), t0 + dt.timedelta(seconds=arrival))
+
+    year = 365 * 86400
+    rows = [record(1, 1, 0), record(2, 2, year), record(3, 61, 60), record(4, 400, 395), record(5, 401, 5)]
+    requests = spark.createDataFrame(rows, RECORD_SCHEMA)
+    work = new_work_dir(spark, "test-event-time")
+    replay = RecordedClockReplay(spark, {"d": requests.limit(0), "r": requests}, f"{work}/landing", slice_seconds=60,
+                                 window_seconds=300)
+    sink = J.SinkSpec(f"{work}/out", f"{work}/ck", until_done=True)
+    start = lambda: J.start_append(J.event_time_alert_stream(replay.stream("d"), replay.stream("r"), replay.clock()), sink)
+    replay.run([start])
+    replay.go_idle([start])
+    cells = sorted(r.grid_id for r in spark.read.parquet(sink.path).collect())
+    assert cells == ["1.00,1.00", "3.00,1.00", "4.00,1.00"]

@@ -56,7 +56,7 @@ def test_backfill_leaves_hours_outside_the_input_untouched(spark, sf001):
     path = f"{new_work_dir(spark, 'test-backfill-hours')}/alerts"
     drivers, requests = both_records(spark, sf001)
     full = A.surge_alerts(D.union_events(D.tagged_events(drivers, D.DRIVER), D.tagged_events(requests, D.REQUEST)))
-    W.backfill_alerts(spark, full, path)
+    W.backfill_alerts(spark, full, path, writes.covered_hours(drivers.unionByName(requests)))
     before = W.read_alert_table(spark, path)
     hours = sorted(r.hour for r in before.select("hour").distinct().collect())
     assert len(hours) >= 2
@@ -64,9 +64,28 @@ def test_backfill_leaves_hours_outside_the_input_untouched(spark, sf001):
     early = F.col("arrival_ts") < F.lit(first_hour_end)
     partial = A.surge_alerts(D.union_events(D.tagged_events(drivers.where(early), D.DRIVER),
                                             D.tagged_events(requests.where(early), D.REQUEST)))
-    W.backfill_alerts(spark, partial, path)
+    W.backfill_alerts(spark, partial, path, writes.covered_hours(drivers.unionByName(requests).where(early)))
     after = W.read_alert_table(spark, path)
     later = F.col("hour") > F.lit(hours[0])
     assert sorted(map(tuple, after.where(later).collect())) == sorted(map(tuple, before.where(later).collect()))
     first = after.where(~later).drop("hour")
     assert _keyed(first) == _keyed(partial.where(F.col("window_start") < F.lit(first_hour_end)))
+
+
+def test_alerts_that_vanish_leave_no_rows(spark):
+    # Made-up records: the only alert of the hour disappears once a driver is near.
+    from .test_surge import small_topics
+
+    drivers, requests = small_topics(spark)
+    folder = new_work_dir(spark, "test-vanish")
+    many = requests.unionByName(drivers)
+    runs = ((drivers.limit(0), requests), (many, requests.limit(0)))
+    for n, (pings, asks) in enumerate(runs):
+        table = writes.merge_run(spark, pings, asks, f"{folder}/merged")
+        pings.write.parquet(f"{folder}/{n}/driver_pings.parquet")
+        asks.write.parquet(f"{folder}/{n}/ride_requests.parquet")
+        filled = writes.surge_alerts_backfill(spark, f"{folder}/{n}", f"{folder}/filled")
+        assert (table.count() > 0, filled.count() > 0) == (n == 0, n == 0)
+    none = drivers.limit(0)
+    assert writes.merge_run(spark, none, none, f"{folder}/merged").count() == 0
+    assert writes.merge_run(spark, none, none, f"{folder}/new").count() == 0
