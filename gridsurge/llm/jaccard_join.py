@@ -34,8 +34,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridsurge.llm.components import connected_components
 from gridsurge.llm.words import SPACED, mix, sequence_hashes, word_slices
+from gridsurge.operators.components import connected_components
 from gridsurge.session import checkpoint_root
 
 #: Size of the smallest banded set; smaller ones are indexed whole.

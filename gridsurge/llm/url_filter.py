@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridsurge.llm.components import connected_components
+from gridsurge.operators.components import connected_components
 
 
 @dataclass(frozen=True)

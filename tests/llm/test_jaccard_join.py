@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from gridsurge.llm.components import connected_components
+from gridsurge.operators.components import connected_components
 from gridsurge.llm.jaccard_join import similarity_components
 from gridsurge.llm.queries import near_duplicate_components
 
