@@ -125,20 +125,21 @@ def _sampled_terms(rows: DataFrame, params: ToxicityParams) -> pa.Table:
 
 
 def _train(sample: pa.Table, found: dict[int, int], params: ToxicityParams) -> ToxicityModel:
-    lists = sample["terms"].combine_chunks()
     toxic = sample["toxic"].to_numpy().astype(bool)
-    terms = lists.flatten().to_numpy()
-    owners = np.repeat(np.arange(len(toxic)), np.diff(lists.offsets.to_numpy()))
     position = np.full(1 << params.bits, -1, np.int32)
     share = (found.get(1, 0) + 1) / (sum(found.values()) + 2)
     model = ToxicityModel(params, position, float(np.log(share / (1 - share))), np.zeros(0), np.zeros((0, params.factors)))
     if not toxic.any() or toxic.all():
         return model
 
-    chosen = _telling_terms(terms, toxic[owners], toxic, params)
+    seen, bad = np.zeros((2, 1 << params.bits), np.int32)
+    for terms, owners in _batches(sample):
+        np.add.at(seen, terms, 1)
+        np.add.at(bad, terms[toxic[owners]], 1)
+    chosen = _telling_terms(seen, bad, toxic, params)
     position[chosen] = np.arange(len(chosen))
-    at = position[terms]
-    terms, owners = at[at >= 0], owners[at >= 0]
+    known = [(at[at >= 0], owners[at >= 0]) for terms, owners in _batches(sample) for at in [position[terms]]]
+    terms, owners = (np.concatenate(part) for part in zip(*known))
     model.weights = np.zeros(len(chosen))
     model.vectors = np.random.default_rng(7).normal(0, 0.01, (len(chosen), params.factors))
 
@@ -162,12 +163,21 @@ def _train(sample: pa.Table, found: dict[int, int], params: ToxicityParams) -> T
     return model
 
 
-def _telling_terms(terms: np.ndarray, in_toxic: np.ndarray, toxic: np.ndarray, params: ToxicityParams) -> np.ndarray:
-    """The terms whose presence says most about the class, by their log-likelihood ratio."""
-    seen = np.bincount(terms, minlength=1 << params.bits).astype(float)
-    bad = np.bincount(terms[in_toxic], minlength=1 << params.bits).astype(float)
+def _batches(sample: pa.Table):
+    """Terms and the text each is in, batch by batch: all at once would not fit beside the table."""
+    first = 0
+    for lists in sample["terms"].chunks:
+        yield lists.flatten().to_numpy(), np.repeat(np.arange(first, first + len(lists)), lists.value_lengths().to_numpy())
+        first += len(lists)
+
+
+def _telling_terms(seen: np.ndarray, bad: np.ndarray, toxic: np.ndarray, params: ToxicityParams) -> np.ndarray:
+    """The terms whose presence says most about the class, by their log-likelihood ratio.
+
+    ``seen`` and ``bad`` count the texts and the toxic texts that hold each term.
+    """
     common = np.flatnonzero(seen >= params.least_texts)
-    seen, bad = seen[common], bad[common]
+    seen, bad = seen[common].astype(float), bad[common].astype(float)
     total, share = len(toxic), toxic.mean()
 
     def gain(hits, size, rate):
