@@ -15,16 +15,17 @@ from .decode import DRIVER, REQUEST
 
 
 def first_delivery(tagged: DataFrame) -> DataFrame:
-    """One row per broker record (topic, partition, offset), at its earliest arrival.
+    """One row per broker record (topic, partition, offset): its earliest delivery.
 
-    Redeliveries and exact copies of a record carry the same payload, so any row's
-    fields stand for it. They are numbers and flags only, which Spark aggregates by
-    hash; record ids have no hot keys.
+    Each field is taken from the earliest row on its own; rows that share an arrival are
+    copies. The fields are numbers and flags, which Spark aggregates by hash, and
+    record ids have no hot keys.
     """
-    cell = [F.max(F.col("cell")[c]).alias(c) for c in ("y", "x", "neg_y", "neg_x")]
+    fields = {"valid": F.col("valid"), "_driver": F.col("type") == DRIVER,
+              **{c: F.col("cell")[c] for c in ("y", "x", "neg_y", "neg_x")}}
     return tagged.groupBy("topic", "topic_partition", "record_offset").agg(
-        F.min("arrival_ts").alias("arrival_ts"), F.max("valid").alias("valid"),
-        F.max(F.col("type") == DRIVER).alias("_driver"), *cell).select(
+        F.min("arrival_ts").alias("arrival_ts"),
+        *[F.min_by(value, "arrival_ts").alias(name) for name, value in fields.items()]).select(
         "topic", "topic_partition", "record_offset", "arrival_ts", "valid",
         F.when(F.col("_driver"), DRIVER).otherwise(REQUEST).alias("type"),
         F.when(F.col("valid"), F.struct("y", "x", "neg_y", "neg_x")).alias("cell"))
