@@ -193,13 +193,13 @@ def _segment_keys(shingles: np.ndarray, band: int, costs: np.ndarray, params: Si
 
 
 def _indexed(docs: DataFrame, costs, params: SimilarityParams) -> DataFrame:
-    """Rows (key, set_id) of the index over all documents."""
+    """Rows (key, set_id) of the index over all documents; copies read together are indexed once."""
 
     def scan(batches):
         for batch in batches:
             for _, values, bounds in shingle_sets(batch.column(0), params.words):
-                ids = set_hash(values, bounds)
-                keys = [index_keys(values[a:b], costs.value, params) for a, b in zip(bounds[:-1], bounds[1:])]
+                ids, fresh = np.unique(set_hash(values, bounds), return_index=True)
+                keys = [index_keys(values[a:b], costs.value, params) for a, b in zip(bounds[fresh], bounds[fresh + 1])]
                 sizes = [len(k) for k in keys]
                 if sum(sizes):
                     yield pa.RecordBatch.from_arrays(
@@ -232,11 +232,17 @@ def _work_units(members: DataFrame, params: SimilarityParams) -> DataFrame:
     """Deal the sets of each family into blocks and list each set once per pair of blocks.
 
     Linked sets differ in size by at most one class, so a family too large for one block
-    is first split into overlapping ranges of two neighbouring classes.
+    is first split into overlapping ranges: range r holds the classes r - 1 and r. Ranges of
+    only the smallest or only the largest class would repeat work of their neighbours.
     """
-    sizes = members.groupBy("family").agg(F.count("*").alias("sets"))
     size_class = F.floor(F.log(F.col("n_shingles")) / -math.log(params.percent / 100) + 1e-9)
-    ranges = F.when(F.col("sets") > LEAST_BLOCK, F.array(size_class, size_class + 1)).otherwise(F.array(F.lit(0).cast("long")))
+    members = members.withColumn("class", size_class)
+    sizes = members.groupBy("family").agg(
+        F.count("*").alias("sets"), F.max("class").alias("last"),
+        F.least(F.min("class") + 1, F.max("class")).alias("first"))
+    ranges = F.when(F.col("sets") > LEAST_BLOCK, F.array_distinct(F.array(
+        *[F.greatest("first", F.least("last", F.col("class") + step)) for step in (0, 1)])))
+    ranges = F.coalesce(ranges, F.array(F.lit(0).cast("long")))
     split = (members.join(sizes, "family").withColumn("range", F.explode(ranges))
              .select("doc_id", "set_id", F.xxhash64("family", "range").alias("range")).checkpoint())
 

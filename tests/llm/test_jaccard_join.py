@@ -81,6 +81,14 @@ def test_large_family_is_cut_into_blocks(spark):
     assert result(similarity_components(spark.createDataFrame(rows, "doc_id long, text string"))) == brute_force(rows)
 
 
+def test_large_family_of_many_sizes(spark):
+    """Prefixes of one word sequence, up to four times as long as the shortest."""
+    words = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join(words[:100 + i])) for i in range(0, 300, 2)]
+    rows += [(1000 + i, " ".join(words[:100 + i] + [f"x{i}.{k}" for k in range(i // 3)])) for i in range(0, 300, 4)]
+    assert result(similarity_components(spark.createDataFrame(rows, "doc_id long, text string"))) == brute_force(rows)
+
+
 def test_odd_rows(spark):
     text = "One two three four five six seven"
     rows = [(4, text, 1), (2, text.upper(), 1), (9, None, 1), (8, " \n", 1), (7, "short", 1), (6, "Short", 1),
