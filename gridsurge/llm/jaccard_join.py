@@ -15,9 +15,12 @@ that, at least one segment holds the same shingles in both (pigeonhole).
    sets are indexed whole, with every one-deletion neighbour.
 3. *Families.* Sets that share an index key are chained, not paired, and the
    connected components of these chains bound where links can be.
-4. *Exact check.* Inside a family, shingle histograms rule out most pairs, and the
-   remaining ones are compared in full unless they are already connected. Large
-   families are cut into blocks, and every pair of blocks is one unit of work.
+4. *Profiles.* Passages that many documents share chain unrelated sets into large
+   families. A histogram of 256 bytes per set rules out most pairs, so families are
+   first split by what their histograms allow, before any text is moved.
+5. *Exact check.* Inside what remains of a family, sets are compared in full unless they
+   are already connected. Large families are cut into blocks, and every pair of blocks
+   is one unit of work, here and for the profiles.
 
 Documents with equal shingle sets are one node throughout, so copies cost nothing
 after the first scan. Shingles and sets are identified by 64-bit hashes.
@@ -312,6 +315,55 @@ def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
             .withColumn("slot", slot).mapInArrow(scan, "doc_id long, text string"))
 
 
+def near_profiles(profiles: np.ndarray, sizes: np.ndarray, blocks: np.ndarray, params: SimilarityParams) -> np.ndarray:
+    """Component label of each set when all pairs whose histograms allow a link are joined."""
+    labels = np.arange(len(sizes))
+    across = blocks.min() != blocks.max()
+    for a in range(len(sizes)):
+        later = a + 1 + np.flatnonzero(labels[a + 1:] != labels[a])
+        if across:
+            later = later[blocks[later] != blocks[a]]
+        apart = np.abs(profiles[later] - profiles[a]).sum(axis=1, dtype=np.int64)
+        near = later[apart <= params.allowed_difference(np.minimum(sizes[later], sizes[a]))]
+        if len(near):
+            labels[np.isin(labels, labels[near])] = labels[a]
+    return labels
+
+
+def _split_families(docs: DataFrame, members: DataFrame, params: SimilarityParams) -> DataFrame:
+    """The members with smaller families, which still hold every link; sets left alone are gone.
+
+    A profile counts a set's shingles by their first byte, up to 255 each, so profiles
+    never differ by more than the sets do.
+    """
+    def profile(batches):
+        for batch in batches:
+            for first, values, bounds in shingle_sets(batch.column("text"), params.words):
+                rows = len(bounds) - 1
+                cells = np.repeat(np.arange(rows), np.diff(bounds)) * 256 + (values >> np.uint64(56)).astype(np.int64)
+                counts = np.minimum(np.bincount(cells, minlength=rows * 256), 255).astype(np.uint8).reshape(rows, 256)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id").slice(first, rows), _signed(set_hash(values, bounds)),
+                    pa.array(np.diff(bounds)), pa.array([c.tobytes() for c in counts], pa.binary())],
+                    ["doc_id", "set_id", "size", "profile"])
+
+    def scan(batches):
+        for unit in whole_groups(batches, "unit"):
+            ids = unit["set_id"].to_numpy()
+            profiles = np.frombuffer(b"".join(unit["profile"].to_pylist()), np.uint8).reshape(-1, 256).astype(np.int16)
+            labels = near_profiles(profiles, unit["size"].to_numpy(), unit["block"].to_numpy(), params)
+            joined = labels != np.arange(len(ids))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[joined]), pa.array(ids[labels[joined]])], ["a", "b"])
+
+    profiles = _texts_of(docs, members).mapInArrow(profile, "doc_id long, set_id long, size long, profile binary")
+    units = _work_units(members, params).join(profiles, ["doc_id", "set_id"])
+    near = (units.repartition("unit").sortWithinPartitions("unit", "set_id")
+            .mapInArrow(scan, "a long, b long"))
+    families = connected_components(near, "a", "b").select(
+        F.col("node").alias("set_id"), F.col("component").alias("family"))
+    return members.drop("family").join(families, "set_id")
+
+
 def _exact_links(units: DataFrame, params: SimilarityParams) -> DataFrame:
     """Edges of a spanning forest of all true links, per unit of work."""
 
@@ -368,6 +420,7 @@ def similarity_components(docs: DataFrame, params: SimilarityParams = Similarity
     rows = described.where("slot is null").select("doc_id", "n_shingles", "set_id")
     nodes = rows.where("set_id is not null").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     members = nodes.join(families.select(F.col("node").alias("set_id"), F.col("component").alias("family")), "set_id")
+    members = _split_families(docs, members.checkpoint(), params).checkpoint()
     links = _exact_links(_work_units(members, params).join(_texts_of(docs, members), "doc_id"), params)
     linked = connected_components(links, "a", "b")
 
