@@ -1,6 +1,6 @@
 """Connected components of a graph given as a table of edges.
 
-Alternates two steps until nothing changes: every node hands its larger
+Alternates two steps until every component is a star around its smallest node: every node hands its larger
 neighbours the smallest node it knows, then does the same for its smaller
 neighbours. Both are grouped minima and equi-joins, so a node with very many
 edges is combined before the shuffle and split by adaptive skew handling. Each
@@ -25,18 +25,18 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     links = (edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
              .where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("high") != F.col("low")))
              .distinct().checkpoint())
-    before, state = None, _fingerprint(links)
-    while state != before:
+    while not _only_stars(links):
         links = _small_star(_large_star(links)).checkpoint()
-        before, state = state, _fingerprint(links)
     return links.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
         links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    """Tells whether two edge tables hold the same set of edges."""
-    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low")),
-                           F.bit_xor(F.xxhash64("low", "high"))).first())
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour and no larger ones, or only larger ones."""
+    ends = links.select(F.col("high").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")).unionByName(
+        links.select(F.col("low").alias("node"), F.lit(0).alias("smaller"), F.lit(1).alias("larger")))
+    nodes = ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return nodes.where("smaller > 1 or smaller = 1 and larger = 1").isEmpty()
 
 
 def _large_star(links: DataFrame) -> DataFrame:
