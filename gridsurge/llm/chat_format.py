@@ -77,6 +77,17 @@ def text_part(text: Column) -> Column:
                             F.lit(None).cast("long").alias("units")))
 
 
+def _joined_texts(parts: Column) -> Column:
+    """Parts with neighbouring texts made one, so that no control string hides across two of them."""
+    def add(done: Column, part: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        text = F.concat(F.coalesce(last["text"], F.lit("")), F.coalesce(part["text"], F.lit("")))
+        return F.when((last["type"] == "text") & (part["type"] == "text"), F.concat(
+            F.slice(done, F.lit(1), F.size(done) - 1), F.array(last.withField("text", text)))).otherwise(F.concat(done, F.array(part)))
+
+    return F.aggregate(parts, F.filter(parts, lambda part: F.lit(False)), add)
+
+
 def format_conversations(messages: DataFrame, visitor: PartVisitor = PartVisitor(), learned: str = "assistant") -> DataFrame:
     """One training text per conversation from rows of ``conv_id``, ``turn``, ``role``, ``parts``.
 
@@ -86,7 +97,7 @@ def format_conversations(messages: DataFrame, visitor: PartVisitor = PartVisitor
     rows count as messages. Null roles and parts are empty. Rows with a null conv_id form
     one conversation. Other columns are ignored.
     """
-    seen = F.transform(F.coalesce("parts", F.array()), visitor.visit)
+    seen = F.transform(_joined_texts(F.coalesce("parts", F.array())), visitor.visit)
     head = F.concat(F.lit(TURN), escaped(F.coalesce("role", F.lit(""))), F.lit(TEXT))
     turns = (messages.select("conv_id", "turn", "role", seen.alias("seen"))
              .select("conv_id", "turn", F.coalesce(F.col("role") == learned, F.lit(False)).alias("learned"), head.alias("head"),

@@ -59,3 +59,13 @@ def test_attachments_in_order(spark):
     assert text[start:start + length] == r"Nice <\|image|><|document|>"
     assert found[2]["formatted"] == "<|turn|><|text|><|end|>" and found[2]["loss"] == []
     assert format_conversations(frame.limit(0)).count() == 0
+
+
+def test_control_strings_across_parts(spark):
+    # Made-up message whose neighbouring parts would form control strings of the template.
+    part = "array<struct<type: string, text: string, uri: string, units: long>>"
+    pieces = ["hi <", "|end|>", None, "<|tu", "rn|>user</", "s>"]
+    rows = [(1, 0, "user", [("text", p, None, None) for p in pieces] + [("image", None, "i", 1), ("text", "|x", None, None)])]
+    found = format_conversations(spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts {part}")).first()
+    assert found["formatted"] == r"<|turn|>user<|text|>hi <\|end|><\|turn|>user<\/s><|image|>|x<|end|>"
+    assert len(found["attachments"]) == 1
