@@ -1,11 +1,13 @@
 """Main text of web pages by the distribution of text over their lines.
 
-A page is cut into lines, one per block of markup. Text lengths are summed over a
-sliding window of lines: where the sum surges the article begins, where it dives the
-article ends, and all text between is kept, short lines included. Lines in menus,
-page headers and footers, sidebars, notices, adverts, forms and reader comments have
-no length and are never kept. On a page that marks its article, only lines inside it
-have a length, and any text at all is a surge.
+A page is cut into lines, one per block of markup. The length of a line is its text
+outside links; in an article or main tag all text counts, and weighs more. Lengths are
+summed over a sliding window of lines in the same part of the page. A part whose sum
+surges, compared with the highest one of the page itself, holds main text: from its first
+line with a length to its last, short lines and links between them included.
+
+Menus, page headers and footers, sidebars, notices, adverts, forms and reader comments
+are left out, unless the article turns out to stand in such an element.
 """
 
 from __future__ import annotations
@@ -21,10 +23,13 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class ExtractParams:
-    """``window`` lines are summed; ``surge`` characters begin an article that isn't marked."""
+    """Lengths of ``window`` lines are summed; main text reaches the share ``surge`` of the highest
+    sum. Text in an article or main tag weighs ``marked`` times as much as other text.
+    """
 
     window: int = 3
-    surge: int = 120
+    surge: float = 0.2
+    marked: float = 5.0
 
 
 _RAW = "script style noscript template svg iframe object math canvas textarea select title".split()
@@ -43,13 +48,39 @@ _BOILERPLATE_NAMES = set(
     "notices popup modal newsletter subscribe subscription menu nav navbar navigation breadcrumb breadcrumbs sidebar "
     "widget related recommended share sharing social comment comments disqus replies respond footer login signup "
     "search pagination pager toolbar".split())
-_COMMENT_NAMES = set("comment comments reply replies".split())
+_COMMENT_NAMES = set("comment comments disqus reply replies respond".split())
+#: Words that may stand beside a boilerplate name in one class name, as in ``site-footer``.
+_PLACE_NAMES = set("site page main top bottom left right primary secondary post article box bar area section list links posts".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Blocks of running text; any other block is a part of the page of its own.
+_TEXT_BLOCKS = _HEADINGS | _SELF_CLOSING | set("ul ol dl table thead tbody tfoot blockquote pre figure figcaption address hgroup".split())
 _PAGE_HEADER_NAMES = set("header masthead".split())
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+@dataclass(eq=False)
+class _Boilerplate:
+    """An element that looks like boilerplate. If only its ``name`` (or a form tag) says so, it
+    may be a wrapper of the whole article; ``holds`` is set once that is known.
+    """
+
+    name: bool
+    comments: bool = False
+    holds: bool = False
+    article: bool = False
+    length: int = 0
+
+
+@dataclass
+class _Element:
+    tag: str
+    part: int
+    article: bool
+    hidden: bool
+    boilerplate: _Boilerplate | None
+
+
 @dataclass
 class _Line:
     """Text of one block. ``length`` is what counts for the distribution."""
@@ -57,47 +88,60 @@ class _Line:
     text: str
     length: int
     heading: bool
+    part: int
+    marked: bool
+    inside: list[_Boilerplate]
+
 
+def _names(value: str) -> set[str]:
+    """Boilerplate names in a class or id."""
+    return {w.lower() for w in _NAME.findall(value)}
 
-def _is_boilerplate(tag: str, rest: str, in_article: bool) -> bool:
+
+def _boilerplate(tag: str, rest: str, in_article: bool) -> _Boilerplate | None:
     if tag in _BOILERPLATE_TAGS or tag == "header" and not in_article:
-        return True
+        return _Boilerplate(tag == "form")
+    names = set()
     for name, value in _ATTRIBUTE.findall(rest) if rest and tag not in ("html", "body", "main") else ():
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value, re.I):
-            return True
+            return _Boilerplate(False)
         if name == "role" and value.lower() in _BOILERPLATE_ROLES:
-            return True
+            return _Boilerplate(False)
         if name in ("class", "id"):
-            words = {w.lower() for w in _NAME.findall(value)}
-            if words & (_COMMENT_NAMES if tag == "article" else _BOILERPLATE_NAMES):
-                return True
-            if not in_article and tag != "article" and words & _PAGE_HEADER_NAMES:
-                return True
-    return False
+            names |= _names(value)
+    if names & (_COMMENT_NAMES if tag == "article" else _BOILERPLATE_NAMES):
+        return _Boilerplate(True, bool(names & _COMMENT_NAMES))
+    return _Boilerplate(True) if not in_article and tag != "article" and names & _PAGE_HEADER_NAMES else None
 
 
-def page_lines(html: str) -> tuple[list[_Line], bool]:
-    """The lines of a page outside boilerplate, and whether the page marks its article."""
-    marked = re.search(r"<(article|main)\b|\brole\s*=\s*[\"']?main\b", html, re.I) is not None
+def page_lines(html: str) -> list[_Line]:
+    """The lines of a page outside boilerplate."""
     lines: list[_Line] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, boilerplate, article
+    open_tags: list[_Element] = []
     text: list[str] = []
     linked = at = 0
-    heading = in_link = False
+    heading = in_link = titled = anchored = False
 
     def close_line() -> None:
         nonlocal linked, heading
         if text:
             whole = " ".join(unescape("".join(text)).split())
             if whole:
-                lines.append(_Line(whole, len(whole) if marked else max(0, len(whole) - linked), heading))
+                part = next((t for t in open_tags if t.article), None)
+                marked = part is not None
+                part = part or next((t for t in reversed(open_tags) if t.tag not in _TEXT_BLOCKS | _INLINE), None)
+                inside = [t.boilerplate for t in open_tags if t.boilerplate]
+                own = max(0, len(whole) - linked)
+                lines.append(_Line(whole, len(whole) if marked else own, heading, part.part if part else -1, marked, inside))
+                for element in inside:
+                    element.length += own
             text.clear()
         linked, heading = 0, False
 
     def add(piece: str) -> None:
         nonlocal linked
-        if piece and not any(t[1] for t in open_tags) and (not marked or any(t[2] for t in open_tags)):
+        if piece and not any(t.hidden for t in open_tags):
             text.append(piece)
             linked += len(piece) * in_link
 
@@ -115,43 +159,55 @@ def page_lines(html: str) -> tuple[list[_Line], bool]:
         if tag not in _INLINE:
             close_line()
         if found["end"]:
-            own = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
+            own = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i].tag == tag), None)
             if own is not None:
                 del open_tags[own:]
             continue
         if tag == "body":
             open_tags.clear()
-        if tag not in _INLINE and open_tags and open_tags[-1][0] in _SELF_CLOSING:
+        if tag not in _INLINE and open_tags and open_tags[-1].tag in _SELF_CLOSING:
             open_tags.pop()
         if tag in _VOID or rest.endswith("/"):
             continue
         heading |= tag in _HEADINGS
-        article = tag in ("article", "main") or marked and re.search(r"\brole\s*=\s*[\"']?main\b", rest, re.I) is not None
-        boilerplate = _is_boilerplate(tag, rest, article or any(t[2] for t in open_tags))
+        main = tag == "main" or bool(rest) and re.search(r"\brole\s*=\s*[\"']?main\b", rest, re.I) is not None
+        boilerplate = _boilerplate(tag, rest, main or tag == "article" or any(t.article for t in open_tags))
+        article = (main or tag == "article") and not boilerplate
+        if article or tag == "h1":
+            around = [t.boilerplate for t in open_tags if t.boilerplate]
+            title = tag == "h1" and not titled and all(b.name for b in around)
+            titled |= title
+            anchored |= not around
+            for element in around:
+                element.holds |= main or title and element.name
+                element.article |= article
         if boilerplate or tag not in _INLINE | _SELF_CLOSING:
-            open_tags.append((tag, boilerplate, article))
+            open_tags.append(_Element(tag, at, article, tag in _INLINE and boilerplate is not None, boilerplate))
     add(html[at:])
     close_line()
-    return lines, marked
+
+    return [line for line in lines if not line.inside]
 
 
 def main_text(html: str | None, params: ExtractParams = ExtractParams()) -> str:
     """The blocks of a page's main text, joined by blank lines; empty if it has none."""
-    if not html:
-        return ""
-    lines, marked = page_lines(html)
-    surge = 1 if marked else params.surge
-    lengths = [line.length for line in lines]
-    kept, at = [], 0
-    while at < len(lines):
-        if sum(lengths[at:at + params.window]) < surge or not marked and lengths[at] * 4 < surge and not lines[at].heading:
-            at += 1
-            continue
-        while at < len(lines) and any(lengths[at:at + params.window]):
-            if lengths[at]:
-                kept.append(lines[at].text)
-            at += 1
-    return "\n\n".join(kept)
+    lines = page_lines(html or "")
+    parts: dict[int, list[int]] = {}
+    for at, line in enumerate(lines):
+        parts.setdefault(line.part, []).append(at)
+    sums = {}
+    for part, own in parts.items():
+        lengths = [lines[at].length for at in own]
+        highest = max(sum(lengths[i:i + params.window]) for i in range(len(own)))
+        sums[part] = highest * (params.marked if lines[own[0]].marked else 1)
+    least = params.surge * max(sums.values(), default=0)
+
+    kept = set()
+    for part, own in parts.items():
+        long = [at for at in own if lines[at].length]
+        if long and sums[part] >= least:
+            kept.update(long)
+    return "\n\n".join(lines[at].text for at in sorted(kept))
 
 
 def extract_main_text(pages: DataFrame, params: ExtractParams = ExtractParams()) -> DataFrame:

@@ -38,6 +38,17 @@ def test_unmarked_article():
     assert main_text(page) == f"Head\n\n{long.strip()}\n\nEr.\n\n{long.strip()}"
 
 
+def test_text_decides_where_the_article_is():
+    long = "A sentence that is long enough to be part of a story. " * 4
+    story = f"<div><h1>Head</h1><p>{long}</p><p>Er.</p><p>{long}</p></div>"
+    want = f"Head\n\n{long.strip()}\n\nEr.\n\n{long.strip()}"
+    teaser = "<article><a href=/x>Next</a></article>"
+    assert main_text(f"<script>'<article>'</script><!-- <main> -->{story}") == want
+    assert main_text(f"{story}<div class=related>{teaser}</div>") == want
+    assert main_text(f"{story}{teaser}") == want
+    assert main_text(f"{story}<div id=comments><article class=comment><p>{long}</article></div>") == want
+
+
 def test_odd_pages(spark):
     assert main_text(None) == main_text("") == main_text("<article>") == ""
     assert main_text("<article><p>cut off <b") == "cut off <b"
