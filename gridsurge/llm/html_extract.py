@@ -94,8 +94,13 @@ class _Line:
 
 
 def _names(value: str) -> set[str]:
-    """Boilerplate names in a class or id."""
-    return {w.lower() for w in _NAME.findall(value)}
+    """Boilerplate names in a class or id; a name with any other word in it says nothing."""
+    found = set()
+    for name in value.split():
+        words = {w.lower() for w in _NAME.findall(name)}
+        if words <= _BOILERPLATE_NAMES | _PAGE_HEADER_NAMES | _PLACE_NAMES:
+            found |= words - _PLACE_NAMES
+    return found
 
 
 def _boilerplate(tag: str, rest: str, in_article: bool) -> _Boilerplate | None:
@@ -108,7 +113,7 @@ def _boilerplate(tag: str, rest: str, in_article: bool) -> _Boilerplate | None:
             return _Boilerplate(False)
         if name == "role" and value.lower() in _BOILERPLATE_ROLES:
             return _Boilerplate(False)
-        if name in ("class", "id"):
+        if name in ("class", "id") and tag not in _INLINE:
             names |= _names(value)
     if names & (_COMMENT_NAMES if tag == "article" else _BOILERPLATE_NAMES):
         return _Boilerplate(True, bool(names & _COMMENT_NAMES))
@@ -186,7 +191,15 @@ def page_lines(html: str) -> list[_Line]:
     add(html[at:])
     close_line()
 
-    return [line for line in lines if not line.inside]
+    total = sum(line.length for line in lines if not line.inside)
+    anchored |= any(b.holds for line in lines for b in line.inside)
+
+    def left_out(element: _Boilerplate) -> bool:
+        """Without a title or article elsewhere, the article is where most of the text is."""
+        return not (element.holds or not anchored and element.name and not element.comments
+                    and (element.article or element.length > total))
+
+    return [line for line in lines if not any(left_out(b) for b in line.inside)]
 
 
 def main_text(html: str | None, params: ExtractParams = ExtractParams()) -> str:

@@ -49,6 +49,14 @@ def test_text_decides_where_the_article_is():
     assert main_text(f"{story}<div id=comments><article class=comment><p>{long}</article></div>") == want
 
 
+def test_wrappers_and_code_are_kept():
+    for wrapper in ("div class='content-sidebar-wrap'", "div class='has-sidebar'", "div class=sidebar", "form id=search"):
+        end = wrapper.split()[0]
+        assert main_text(f"<{wrapper}><article>{STORY}</article><div class=sidebar>Side</div></{end}><p>Out") == WANT
+    assert main_text("<article><pre>x = 1 <span class='hljs-comment'># one</span></pre></article>") == "x = 1 # one"
+    assert main_text("<article><p>a <span hidden>b</span>c</article>") == "a c"
+
+
 def test_odd_pages(spark):
     assert main_text(None) == main_text("") == main_text("<article>") == ""
     assert main_text("<article><p>cut off <b") == "cut off <b"
