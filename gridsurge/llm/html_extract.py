@@ -219,7 +219,18 @@ def main_text(html: str | None, params: ExtractParams = ExtractParams()) -> str:
     for part, own in parts.items():
         long = [at for at in own if lines[at].length]
         if long and sums[part] >= least:
-            kept.update(long)
+            kept.update(at for at in own if long[0] <= at <= long[-1])
+    found = sorted(kept)
+    for before, after in zip([-1, *found], found):
+        between = range(before + 1, after)
+        if lines[after].marked or before >= 0 and lines[before].marked:
+            continue
+        if before >= 0 and len(between) < params.window:  # too short for a dive
+            kept.update(between)
+        for at in reversed(between):  # titles often stand in a part of their own
+            if not lines[at].heading:
+                break
+            kept.add(at)
     return "\n\n".join(lines[at].text for at in sorted(kept))
 
 

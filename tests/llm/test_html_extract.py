@@ -57,6 +57,14 @@ def test_wrappers_and_code_are_kept():
     assert main_text("<article><p>a <span hidden>b</span>c</article>") == "a c"
 
 
+def test_short_unmarked_texts():
+    verse = ["Roses", "are red", "violets", "are blue"]
+    assert main_text("<ul><li><a href=/>Home</a></ul><div>" + "".join(f"<p>{v}" for v in verse) + "</div>") == "\n\n".join(verse)
+    long = "A sentence that is long enough to be part of a story. " * 4
+    page = f"<nav>Menu</nav><div><p>Hi.</p><p>{long}</p><p><a href=/x>A link</a></p><p>{long}</p></div>"
+    assert main_text(page) == f"Hi.\n\n{long.strip()}\n\nA link\n\n{long.strip()}"
+
+
 def test_odd_pages(spark):
     assert main_text(None) == main_text("") == main_text("<article>") == ""
     assert main_text("<article><p>cut off <b") == "cut off <b"
