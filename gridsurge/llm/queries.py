@@ -100,6 +100,6 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     training = docs.where(~held_out)
     vocabulary = count_words(training).checkpoint()
     tree = fit_tree(training, vocabulary)
-    return score_texts(docs, tree, vocabulary).select(
+    return score_texts(docs, tree).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")

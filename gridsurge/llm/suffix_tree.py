@@ -1,14 +1,15 @@
 """Score texts with a probabilistic suffix tree over words.
 
-The tree predicts each word from the longest context it has kept: the last two words,
-the last one, or none. A context is kept if it is frequent enough and if a divergence
-test shows that it changes what follows, compared with the context one word shorter.
-Each kept context holds counts of the words that follow it often; the rest of its mass
-goes to the shorter context, down to add-one word frequencies at the root.
-
-Frequencies are shares of all training tokens, so a tree has at most 1 / share entries
-per level however large the corpus is, and fits every task. Word counts have no such
-bound: words too rare for the tree are counted and joined by Spark.
+The tree predicts each word from the longest context it has kept, down to none. A context
+is kept if it occurs often enough and if a divergence test shows that it changes what
+follows, compared with the context one word shorter. Each kept context holds counts of the
+words that follow it; the rest of its mass goes to the shorter context, down to add-one
+word frequencies at the root.
+
+The log probability of a text is a sum over its word runs: each run in the tree adds what it
+changes, as a context or as a context with the word that follows. So the tree is a table of
+runs with their weights, as large as the corpus makes it, and scoring is a join. Only the
+most frequent runs are also held by every task, which saves moving them.
 """
 
 from __future__ import annotations
@@ -21,30 +22,28 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridsurge.llm.words import SPACED, mix, word_slices
+from gridsurge.llm.words import SPACED, mix, run_starts, word_slices
 from gridsurge.session import checkpoint_root
 
 #: Stands for the end of a text, which counts as a token.
 END = np.uint64(0x5E4D)
-_ID_BITS = 22
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class TreeParams:
-    """Smallest shares of all training tokens: of a word held by the tree, of a context,
-    and of a context with the word that follows. ``divergence`` is the information (nats
-    per token) a context must add. ``unseen`` is added to the mass left for shorter ones.
+    """``least_count`` occurrences make a context, or a context with the word that follows,
+    part of the tree. ``divergence`` is the information (nats per token) a context must add.
+    ``unseen`` is added to the mass left for shorter ones. ``longest`` is the number of words
+    in the longest contexts. Runs with more than the share ``held`` of all tokens are held by
+    every task; this changes no result.
     """
 
-    word_share: float = 2.5e-7
-    context_share: float = 2e-5
-    follow_share: float = 1e-6
     least_count: int = 3
     divergence: float = 0.02
     unseen: float = 1.0
-
-    def least(self, share: float, tokens: int) -> int:
-        return max(self.least_count, int(np.ceil(share * tokens)))
+    longest: int = 2
+    held: float = 1e-6
 
 
 class HashIndex:
@@ -77,70 +76,51 @@ class HashIndex:
         return out
 
 
+class KeyFilter:
+    """Tells which 64-bit keys may be in a table: never misses one, and lets few others pass."""
+
+    def __init__(self, table: DataFrame, most_bits: int = 29):
+        self.bits = min(most_bits, max(10, (16 * table.count()).bit_length()))
+        place = F.shiftrightunsigned("key", 64 - self.bits)
+        found = table.groupBy(F.shiftright(place, 5).alias("at")).agg(
+            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(31).cast("int"))).alias("set")).toArrow()
+        self.cells = np.zeros(1 << (self.bits - 5), np.uint32)
+        self.cells[found["at"].to_numpy()] = found["set"].to_numpy().astype(np.uint32)
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        place = keys >> np.uint64(64 - self.bits)
+        return (self.cells[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32) & np.uint32(1)).astype(bool)
+
+
 def _tokens(texts: pa.Array):
     """Token hashes with the end of each text, as (first row, tokens, row bounds) per slice."""
     for part in word_slices(texts, SPACED):
         yield part.first, np.insert(part.hashes, part.bounds[1:], END), part.bounds + np.arange(part.rows + 1)
 
 
-@dataclass
-class _Level:
-    """Contexts of one length: their counts and what follows them."""
-
-    contexts: HashIndex
-    counts: np.ndarray  # of each context
-    spare: np.ndarray  # share of each context's mass that goes to the shorter one
-    follows: HashIndex  # keys of (context, word)
-    follow_counts: np.ndarray
+def run_keys(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Key of each run from the keys of the runs without its last and without its first word."""
+    return mix(mix(first) * _FACTOR + last)
 
 
 @dataclass
 class SuffixTree:
-    """Words held by the tree with their counts, and levels for contexts of one and two words."""
+    """``levels`` holds, per context length, every run (``key``) of a context (``prefix``) and a
+    word with its count ``n``, its probability ``chance`` and the one after the shorter context
+    (``shorter``); ``spare`` is the share a kept context leaves to the shorter one, else null.
+    ``weights`` has what each word or run adds to the score of a text.
+    """
 
     params: TreeParams
     tokens: int
     distinct: int
-    words: HashIndex
-    counts: np.ndarray
-    levels: list[_Level]
+    levels: list[DataFrame]
+    weights: DataFrame
 
     @property
     def root_total(self) -> float:
         return float(self.tokens + self.distinct + 1)
 
-    def histories(self, words: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
-        """Context position before each token, -1 where none of this length is kept.
-
-        ``words`` are positions in the tree's word list, -1 for rarer words.
-        """
-        keys = np.full(len(words), -1, np.int64)
-        if length == 1:
-            keys[1:] = words[:-1]
-        else:
-            keys[2:] = np.where((words[:-2] >= 0) & (words[1:-1] >= 0), pair_keys(words[:-2], words[1:-1]), -1)
-        for back in range(length):  # no context reaches over the start of a text
-            starts = bounds[:-1] + back
-            keys[starts[starts < bounds[1:]]] = -1
-        return np.where(keys >= 0, self.levels[length - 1].contexts.find(keys.astype(np.uint64)), -1)
-
-    def chances(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Probability of each token; for rarer words the factor to their root probability."""
-        chance = np.where(words >= 0, (self.counts[words] + 1) / self.root_total, 1.0)
-        for length in range(1, len(self.levels) + 1):
-            level = self.levels[length - 1]
-            context = self.histories(words, bounds, length)
-            at = np.flatnonzero(context >= 0)
-            own = context[at]
-            follow = np.where(words[at] >= 0, level.follows.find(pair_keys(own, words[at]).astype(np.uint64)), -1)
-            seen = np.where(follow >= 0, level.follow_counts[follow], 0) if len(level.follow_counts) else 0
-            chance[at] = seen / (level.counts[own] + self.params.unseen) + level.spare[own] * chance[at]
-        return chance
-
-
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return first.astype(np.int64) << _ID_BITS | second.astype(np.int64) & ((1 << _ID_BITS) - 1)
-
 
 def count_words(texts: DataFrame) -> DataFrame:
     """Occurrences (``n``) of every ``token`` hash in the ``text`` column, ends included."""
@@ -154,78 +134,68 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(scan, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
+def _count_runs(texts: DataFrame, length: int, frequent: KeyFilter, least: int) -> DataFrame:
+    """Runs of ``length`` tokens that occur ``least`` times: ``key``, ``prefix``, ``suffix``, ``n``.
+
+    A run is no more frequent than its parts, so only runs of ``frequent`` parts are counted.
+    """
+    held = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def scan(batches):
+        for batch in batches:
+            for _, keys, bounds in _tokens(batch.column(0)):
+                for _ in range(length - 2):
+                    keys = run_keys(keys[:-1], keys[1:])
+                starts = run_starts(bounds, length)
+                common = held.value.may_hold(keys)
+                starts = starts[common[starts] & common[starts + 1]]
+                _, at, counts = np.unique(run_keys(keys[starts], keys[starts + 1]), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[starts[at]].view(np.int64)), pa.array(keys[starts[at] + 1].view(np.int64)),
+                                                  pa.array(counts)], ["prefix", "suffix", "n"])
+
+    def name(batches):
+        for batch in batches:
+            first, last = (batch.column(c).to_numpy().view(np.uint64) for c in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(run_keys(first, last).view(np.int64)), *batch.columns], ["key", "prefix", "suffix", "n"])
+
+    return (texts.select("text").mapInArrow(scan, "prefix long, suffix long, n long").groupBy("prefix", "suffix")
+            .agg(F.sum("n").alias("n")).where(F.col("n") >= least).mapInArrow(name, "key long, prefix long, suffix long, n long"))
+
+
 def fit_tree(texts: DataFrame, vocabulary: DataFrame, params: TreeParams = TreeParams()) -> SuffixTree:
     """Grow a tree from all rows of ``text``; ``vocabulary`` is their ``count_words``."""
+    checkpoint_root(texts.sparkSession)
     distinct, tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    common = vocabulary.where(F.col("n") >= params.least(params.word_share, tokens)).toArrow()
-    order = np.argsort(-common["n"].to_numpy(), kind="stable")  # frequent words get small positions
-    words, counts = common["token"].to_numpy()[order].view(np.uint64), common["n"].to_numpy()[order]
-    if not len(words):  # keeps lookups by position valid
-        words, counts = np.zeros(1, np.uint64), np.zeros(1, np.int64)
-    tree = SuffixTree(params, tokens, distinct, HashIndex(words), counts, [])
-
-    contexts = np.flatnonzero(counts >= params.least(params.context_share, tokens)).astype(np.int64)
-    totals = counts[contexts]
-    for length in (1, 2):
-        level = _Level(HashIndex(contexts.astype(np.uint64)), totals, np.ones(len(totals)), HashIndex(np.zeros(0, np.uint64)), np.zeros(0))
+    tree = SuffixTree(params, tokens, distinct, [], vocabulary)
+    below = vocabulary.where(F.col("n") >= params.least_count).select(
+        F.col("token").alias("key"), "n", ((F.col("n") + 1) / F.lit(tree.root_total)).alias("chance"))
+    weights = vocabulary.select(F.col("token").alias("key"), "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).alias("extra"))
+    for length in range(1, params.longest + 1):
+        runs = _count_runs(texts, length + 1, KeyFilter(below), params.least_count)
+        runs = (runs.join(below.select(F.col("key").alias("prefix"), F.col("n").alias("total")), "prefix")
+                .join(below.select(F.col("key").alias("suffix"), F.col("chance").alias("shorter")), "suffix").checkpoint())
+        share = F.col("n") / F.col("total")
+        contexts = (runs.groupBy("prefix", "total").agg(F.sum(share * F.log(share / F.col("shorter"))).alias("gain"), F.sum("n").alias("seen"))
+                    .where(F.col("gain") >= params.divergence)
+                    .select("prefix", "total", ((F.col("total") - F.col("seen") + params.unseen) / (F.col("total") + params.unseen)).alias("spare"))
+                    .checkpoint())
+        chance = F.col("n") / (F.col("total") + params.unseen) + F.col("spare") * F.col("shorter")
+        level = runs.join(contexts.drop("total"), "prefix", "left").select(
+            "key", "prefix", "n", "shorter", "spare", F.coalesce(chance, "shorter").alias("chance")).checkpoint()
         tree.levels.append(level)
-        keys, found = _follow_counts(texts, tree, length)
-        contexts, totals = _keep_telling(tree, level, contexts, keys, found)
+        none = F.lit(0).alias("known"), F.lit(0.0).alias("base")
+        weights = weights.unionAll(level.where("spare is not null").select(
+            "key", "n", *none, F.log10(F.col("chance") / F.col("shorter") / F.col("spare")).alias("extra")))
+        weights = weights.unionAll(contexts.select("prefix", "total", *none, F.log10("spare")))
+        below = level.select("key", "n", "chance")
+    tree.weights = weights.groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("known", "base", "extra"))).checkpoint()
     return tree
 
 
-def _follow_counts(texts: DataFrame, tree: SuffixTree, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent (context, word) keys of one level and their counts over all texts."""
-    held = texts.sparkSession.sparkContext.broadcast(tree)
-    least = tree.params.least(tree.params.follow_share, tree.tokens)
-    known = int((tree.counts >= least).sum())  # a rarer word can't follow often enough
+_SCORED = "row long, doc_id long, n_tokens long, known long, base double, extra double, others array<long>"
 
-    def scan(batches):
-        own = held.value
-        for batch in batches:
-            for _, tokens, bounds in _tokens(batch.column(0)):
-                words = own.words.find(tokens)
-                context = own.histories(words, bounds, length)
-                keep = (context >= 0) & (words >= 0) & (words < known)
-                keys, counts = np.unique(pair_keys(context[keep], words[keep]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
-
-    found = (texts.select("text").mapInArrow(scan, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= least).toArrow())
-    return found["key"].to_numpy(), found["n"].to_numpy()
-
-
-def _keep_telling(tree: SuffixTree, level: _Level, contexts: np.ndarray, keys: np.ndarray,
-                  counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Drop contexts that say no more than shorter ones; returns the next level's contexts."""
-    own, word = keys >> _ID_BITS, keys & ((1 << _ID_BITS) - 1)
-    shorter = (tree.counts[word] + 1) / tree.root_total
-    if len(tree.levels) == 2:
-        below = tree.levels[0]
-        last = below.contexts.find((contexts[own] & ((1 << _ID_BITS) - 1)).astype(np.uint64))
-        follow = below.follows.find(pair_keys(last, word).astype(np.uint64)) if len(below.follow_counts) else np.full(len(word), -1)
-        seen = np.where((last >= 0) & (follow >= 0), below.follow_counts[follow], 0) if len(below.follow_counts) else 0
-        shorter = np.where(last >= 0, seen / (below.counts[last] + tree.params.unseen) + below.spare[last] * shorter, shorter)
-    total = level.counts[own]
-    gain = np.bincount(own, counts / total * np.log(counts / total / shorter), len(contexts))
-    kept = np.flatnonzero(gain >= tree.params.divergence)
-    place = np.full(len(contexts), -1)
-    place[kept] = np.arange(len(kept))
-    telling = place[own] >= 0
-    own, word, counts = place[own[telling]], word[telling], counts[telling]
-
-    level.contexts, level.counts = HashIndex(contexts[kept].astype(np.uint64)), level.counts[kept]
-    mass = level.counts - np.bincount(own, counts, len(kept)) + tree.params.unseen
-    level.spare = np.maximum(mass, 0) / (level.counts + tree.params.unseen)
-    level.follows, level.follow_counts = HashIndex(pair_keys(own, word).astype(np.uint64)), counts
-    longer = (counts >= tree.params.least(tree.params.context_share, tree.tokens)) & (tree.words.keys[word] != END)
-    return pair_keys(contexts[kept][own[longer]], word[longer]), counts[longer]
-
-
-_SCORED = "row long, doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>"
-
-
-def score_texts(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame) -> DataFrame:
+
+def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     """Log10 probability of every text (``doc_id``, ``text``) under the tree.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens met in
@@ -233,31 +203,45 @@ def score_texts(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame) -> Dat
     input row. A null text is its end alone. Other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
-    held = docs.sparkSession.sparkContext.broadcast(tree)
+    often = F.col("n") > tree.params.held * tree.tokens
+    top = tree.weights.where(often).toArrow()
+    rest = tree.weights.where(~often)
+    columns = "known", "base", "extra"
+    held = docs.sparkSession.sparkContext.broadcast((
+        HashIndex(top["key"].to_numpy().view(np.uint64)), [np.append(top[c].to_numpy(), 0) for c in columns], KeyFilter(rest)))
+    longest = len(tree.levels) + 1
 
     def scan(batches):
-        own, row = held.value, TaskContext.get().partitionId() << 36
-        root = np.log10((own.counts + 1) / own.root_total)
+        (index, values, others), row = held.value, TaskContext.get().partitionId() << 36
         for batch in batches:
-            for first, tokens, bounds in _tokens(batch.column(1)):
-                words = own.words.find(tokens)
-                known = words >= 0
-                base = np.where(known, root[words], 0.0) if len(root) else np.zeros(len(words))
-                score = np.log10(own.chances(words, bounds))
-                rare = np.append(0, np.cumsum(~known))[bounds].astype(np.int32)
+            for first, keys, bounds in _tokens(batch.column(1)):
                 rows = len(bounds) - 1
+                owner = np.repeat(np.arange(rows), np.diff(bounds))
+                sums, left, owners = [np.zeros(rows) for _ in columns], [], []
+                for length in range(1, longest + 1):
+                    if length > 1:
+                        keys = run_keys(keys[:-1], keys[1:])
+                    starts = run_starts(bounds, length)
+                    own, of = keys[starts], owner[starts]
+                    at = index.find(own)
+                    for total, value in zip(sums, values):
+                        total += np.bincount(of, value[at], rows)
+                    away = (at < 0) & others.may_hold(own)
+                    left.append(own[away])
+                    owners.append(of[away])
+                order = np.argsort(np.concatenate(owners), kind="stable")
+                ends = np.append(0, np.cumsum(np.bincount(np.concatenate(owners), minlength=rows))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.arange(row, row + rows)), batch.column(0).slice(first, rows), pa.array(np.diff(bounds)),
-                    *(pa.array(np.add.reduceat(c, bounds[:-1])) for c in (known.astype(np.int64), base, score)),
-                    pa.ListArray.from_arrays(rare, pa.array(tokens[~known].view(np.int64)))], names)
+                    pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]),
+                    pa.ListArray.from_arrays(ends, pa.array(np.concatenate(left)[order].view(np.int64)))], names)
                 row += rows
 
     names = [c.split()[0] for c in _SCORED.split(", ")]
     scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, _SCORED).checkpoint()
-    least = tree.params.least(tree.params.word_share, tree.tokens)
-    rare = (scored.select("row", F.explode("rare").alias("token")).join(vocabulary.where(F.col("n") < least), "token", "left")
-            .groupBy("row").agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(tree.root_total))).alias("rare_score"),
-                                F.count("n").alias("rare_known")))
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        *((F.col(c) + F.coalesce("rare_score", F.lit(0.0))).alias(name) for c, name in (("base", "base_score"), ("score", "score"))))
+    found = (scored.select("row", F.explode("others").alias("key")).join(rest, "key")
+             .groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in columns)))
+    known, base, extra = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0)) for c in columns)
+    base -= F.col("n_tokens") * F.log10(F.lit(tree.root_total))
+    return scored.join(found, "row", "left").select(
+        "doc_id", "n_tokens", known.alias("n_known"), base.alias("base_score"), (base + extra).alias("score"))

@@ -1,7 +1,7 @@
 import math
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -39,29 +39,65 @@ def test_predictions_sum_to_one_and_use_context(spark):
     rows = [(i, f"{'a b c' if i % 2 else 'x b d'} " * 20 + f"r{i}") for i in range(200)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     vocabulary = count_words(frame).checkpoint()
-    tree = fit_tree(frame, vocabulary, TreeParams(least_count=2, context_share=1e-3))
-    assert all(len(level.counts) for level in tree.levels)
-    known = np.arange(len(tree.counts))
-    for before in ([], [0], [1, 2], [3, 2], [2, 3], [4, 1]):
-        words = np.concatenate([[*before, w] for w in known])
-        bounds = np.arange(len(known) + 1) * (len(before) + 1)
-        chance = tree.chances(words, bounds)[bounds[1:] - 1]
-        rare = tree.chances(np.array([*before, -1]), np.array([0, len(before) + 1]))[-1]
-        left = 1 - (tree.counts + 1).sum() / tree.root_total  # rarer and unknown words
-        assert chance.sum() + rare * left == pytest.approx(1, abs=1e-9)
+    tree = fit_tree(frame, vocabulary, TreeParams(least_count=2))
+    for level in tree.levels:
+        contexts = defaultdict(list)
+        for r in level.where("spare is not null").collect():
+            contexts[r["prefix"]].append(r)
+        assert contexts
+        for follows in contexts.values():  # words that never follow share what the shorter context leaves them
+            others = 1 - sum(r["shorter"] for r in follows)
+            assert sum(r["chance"] for r in follows) + follows[0]["spare"] * others == pytest.approx(1, abs=1e-9)
     probe = spark.createDataFrame([(1, "a b c"), (2, "a b d"), (3, None), (None, "new")], "doc_id long, text string")
-    score = {r["doc_id"]: r for r in score_texts(probe, tree, vocabulary).collect()}
+    score = {r["doc_id"]: r for r in score_texts(probe, tree).collect()}
     assert score[1]["score"] > score[2]["score"] + 1 and score[3]["n_tokens"] == 1
     assert (score[None]["n_tokens"], score[None]["n_known"]) == (2, 1)
 
 
+def test_scores_follow_the_definition(spark):
+    # Made-up texts; every probability is worked out here from plain counts.
+    texts = ["a b c a b d", "a b c", "x b d x b d e", "a b c e", "e e e a b", None] * 3
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = Counter(tuple(own[i:i + k]) for own in map(tokens, texts) for k in (1, 2, 3) for i in range(len(own) - k + 1))
+    words = {r[0] for r in counts if len(r) == 1}
+    total = sum(n for r, n in counts.items() if len(r) == 1) + len(words) + 1
+
+    def chance(context, word):
+        if not context:
+            return (counts[word,] + 1) / total
+        shorter, n = chance(context[1:], word), counts[context]
+        follows = {w: counts[*context, w] for w in words if counts[*context, w] >= 3}
+        gain = sum(c / n * math.log(c / n / chance(context[1:], w)) for w, c in follows.items())
+        if n < 3 or gain < 0.02:
+            return shorter
+        return follows.get(word, 0) / (n + 1) + (n - sum(follows.values()) + 1) / (n + 1) * shorter
+
+    vocabulary = count_words(frame).checkpoint()
+    for held in (1e-6, 0.05, 1.0):  # all, some or no runs held by the tasks
+        for r in score_texts(frame, fit_tree(frame, vocabulary, TreeParams(held=held))).collect():
+            own = tokens(texts[r["doc_id"]])
+            want = sum(math.log10(chance(tuple(own[max(0, i - 2):i]), w)) for i, w in enumerate(own))
+            assert r["score"] == pytest.approx(want, rel=1e-9)
+
+
+def test_a_sequence_keeps_its_place_in_a_larger_corpus(spark):
+    # Made-up filler around a phrase; "turn" alone is mostly followed by "back".
+    phrase = [("left turn ahead",)] * 6 + [("right turn back",)] * 200
+    filler = [(" ".join(f"w{(i * k) % 997}" for k in range(1, 400)),) for i in range(1, 1500)]
+    frame = spark.createDataFrame(phrase + filler, "text string")
+    vocabulary = count_words(frame).checkpoint()
+    probe = spark.createDataFrame([(1, "left turn ahead"), (2, "left turn back")], "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in score_texts(probe, fit_tree(frame, vocabulary)).collect()}
+    assert score[1] > score[2]
+
+
 def test_empty_training_set(spark):
     frame = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = frame.limit(0)
     vocabulary = count_words(none)
-    row = score_texts(frame, fit_tree(none, vocabulary), vocabulary).first()
+    row = score_texts(frame, fit_tree(none, vocabulary)).first()
     assert row["score"] == row["base_score"] == 0 and row["n_known"] == 0
-    assert score_texts(none, fit_tree(none, vocabulary), vocabulary).count() == 0
+    assert score_texts(none, fit_tree(none, vocabulary)).count() == 0
 
 
 def test_hash_index():
