@@ -64,20 +64,40 @@ def _address(url: Column) -> Column:
     return F.when(F.contains(url, F.lit("://")), F.concat(scheme, F.lit("://"), url_host(url), rest))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that begins with a slash, with its ``.`` and ``..`` segments resolved."""
+    parts = F.split(path, "/")
+    whole = F.when(F.element_at(parts, -1).isin(".", ".."), F.concat(parts, F.array(F.lit("")))).otherwise(parts)
+    return F.array_join(F.aggregate(
+        F.slice(whole, 2, F.size(whole)), F.array(F.lit("")),
+        lambda done, part: F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(part == ".", done).otherwise(F.concat(done, F.array(part)))), "/")
+
+
+def _completed(target: Column, url: Column) -> Column:
+    """The full address of a link target that stands on the page ``url``."""
+    scheme, path = F.regexp_extract(url, r"(?s)^(.*?)://", 1), url_path(url)
+    folder = F.when(path == "", "/").otherwise(F.regexp_replace(path, r"[^/]*\z", ""))
+    whole = (F.when(target.startswith("/"), target).when(target.startswith("?"), F.concat(path, target))
+             .otherwise(F.concat(folder, target)))
+    own = F.concat(_without_dots(F.regexp_extract(whole, r"(?s)^[^?#]*", 0)), F.regexp_extract(whole, r"(?s)^[^?#]*(.*)", 1))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | ~F.contains(url, F.lit("://")), target)
+            .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
+            .when(target.startswith("#"), url)
+            .otherwise(F.concat(scheme, F.lit("://"), url_host(url), own)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Redirect and canonical links (``url``, ``target``) that pages state in their HTML.
 
-    Targets that begin with a slash are completed from the page's own address.
+    Relative targets are completed from the page's own address.
     """
     canonical = F.regexp_extract("html", r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract("html", r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)""", 1)
-    scheme = F.regexp_extract("url", r"(?s)^(.*?)://", 1)
     links = (pages.where(F.col("url").isNotNull() & F.col("html").rlike(r"(?i)\bcanonical\b|\brefresh\b"))
              .select("url", F.explode(F.array(canonical, refresh)).alias("target")).where("target <> ''"))
     target = F.replace("target", F.lit("&amp;"), F.lit("&"))
-    return links.select("url", F.when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
-                        .when(target.startswith("/"), F.concat(scheme, F.lit("://"), url_host(F.col("url")), target))
-                        .otherwise(target).alias("target"))
+    return links.select("url", _completed(target, F.col("url")).alias("target"))
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:

@@ -29,6 +29,19 @@ def test_stored_pages(spark, data_root):
             assert (r["rule"], r["verdict"]) == ((rule.name, rule.verdict) if rule else (None, "allow"))
 
 
+def test_relative_targets(spark):
+    # Made-up pages.
+    refresh = "<meta http-equiv=refresh content='0; url=%s'>"
+    wanted = {"moved.html": "http://a.com/de/x/moved.html", "../en/a?b=../c": "http://a.com/de/en/a?b=../c", "./": "http://a.com/de/x/",
+              "../../../..": "http://a.com/", "/q/./r/../s": "http://a.com/q/s", "?p=2": "http://a.com/de/x/1?p=2",
+              "//b.com/y": "http://b.com/y", "https://c.com/z": "https://c.com/z"}
+    frame = spark.createDataFrame([("http://a.com/de/x/1?o=/k/", refresh % t) for t in wanted] + [("http://h.com", refresh % "k")], "url string, html string")
+    assert sorted(r["target"] for r in page_links(frame).collect()) == sorted([*wanted.values(), "http://h.com/k"])
+    chain = [(1, "http://a.com/old/1", refresh % "../2"), (2, "http://a.com/2", refresh % "http://bad.net/y")]
+    frame = spark.createDataFrame(chain, "page_id long, url string, html string")
+    assert {r["verdict"] for r in judge_urls(frame, page_links(frame), URL_RULES).collect()} == {"block"}
+
+
 def test_aliases(spark):
     # Made-up pages: chains of redirects and canonical links to ruled addresses.
     canonical = '<head><LINK href="%s" rel="canonical"></head>'
