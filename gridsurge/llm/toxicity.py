@@ -24,8 +24,8 @@ from gridsurge.llm.words import ALPHANUMERIC, mix, word_slices
 
 @dataclass(frozen=True)
 class ToxicityParams:
-    """At most about ``sample`` labelled texts are used for training, half of each class
-    if there are enough. Terms are hashed to ``bits`` bits; word beginnings have
+    """At most about ``sample`` distinct labelled texts are used for training, half of each
+    class if there are enough; each weighs as much as all its copies. Terms are hashed to ``bits`` bits; word beginnings have
     ``stems`` bytes. ``terms`` terms get weights and vectors of ``factors`` values.
     A score of ``reject`` or more means toxic.
     """
@@ -98,45 +98,50 @@ def fit_toxicity(labelled: DataFrame, params: ToxicityParams = ToxicityParams())
     any order. With one class only, every score is that class's smoothed share.
     """
     rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    found = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    counted = rows.groupBy("toxic", "hash").agg(F.count("*").alias("n")).groupBy("toxic").agg(
+        F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()
+    found, distinct = ({r["toxic"]: r[c] for r in counted} for c in ("n", "distinct"))
     room = params.sample
     shares = {}
-    for label in sorted(found, key=found.get):  # the rarer class first; the other takes what is left
-        shares[label] = min(found[label], room // 2 if len(shares) + 1 < len(found) else room)
+    for label in sorted(distinct, key=distinct.get):  # the rarer class first; the other takes what is left
+        shares[label] = min(distinct[label], room // 2 if len(shares) + 1 < len(distinct) else room)
         room -= shares[label]
     chosen = F.lit(False)
     for label, take in shares.items():
-        chosen |= (F.col("toxic") == label) & (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int((1 << 30) * take / found[label]) + 1)
-    return _train(_sampled_terms(rows.where(chosen), params), found, params)
+        chosen |= (F.col("toxic") == label) & (F.pmod("hash", F.lit(1 << 30)) < int((1 << 30) * take / distinct[label]) + 1)
+    sample = rows.where(chosen).groupBy("toxic", "hash").agg(F.first("text").alias("text"), F.count("*").alias("n"))
+    return _train(_sampled_terms(sample.select("text", "toxic", "n"), params), found, params)
 
 
 def _sampled_terms(rows: DataFrame, params: ToxicityParams) -> pa.Table:
-    """Hashed terms and label of each sampled text; texts themselves stay on the executors."""
+    """Hashed terms, label and copies (``n``) of each sampled text; texts themselves stay on the executors."""
 
     def scan(batches):
         for batch in batches:
             for first, terms, owners, count in text_terms(batch.column(0), params):
                 ends = np.searchsorted(owners, np.arange(count + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(ends, terms.astype(np.int32)), batch.column(1).slice(first, count)],
-                    ["terms", "toxic"])
+                    [pa.ListArray.from_arrays(ends, terms.astype(np.int32)), batch.column(1).slice(first, count),
+                     batch.column(2).slice(first, count)], ["terms", "toxic", "n"])
 
-    return rows.mapInArrow(scan, "terms array<int>, toxic int").toArrow()
+    return rows.mapInArrow(scan, "terms array<int>, toxic int, n long").toArrow()
 
 
 def _train(sample: pa.Table, found: dict[int, int], params: ToxicityParams) -> ToxicityModel:
-    toxic = sample["toxic"].to_numpy().astype(bool)
+    toxic, copies = sample["toxic"].to_numpy().astype(bool), sample["n"].to_numpy()
     position = np.full(1 << params.bits, -1, np.int32)
     share = (found.get(1, 0) + 1) / (sum(found.values()) + 2)
     model = ToxicityModel(params, position, float(np.log(share / (1 - share))), np.zeros(0), np.zeros((0, params.factors)))
     if not toxic.any() or toxic.all():
         return model
 
-    seen, bad = np.zeros((2, 1 << params.bits), np.int32)
+    seen, bad = np.zeros((2, 1 << params.bits), np.int64)
     for terms, owners in _batches(sample):
-        np.add.at(seen, terms, 1)
-        np.add.at(bad, terms[toxic[owners]], 1)
-    chosen = _telling_terms(seen, bad, toxic, params)
+        np.add.at(seen, terms, copies[owners])
+        np.add.at(bad, terms[toxic[owners]], copies[owners[toxic[owners]]])
+    total, rate = copies.sum(), copies[toxic].sum() / copies.sum()
+    chosen = _telling_terms(seen, bad, total, rate, params)
     position[chosen] = np.arange(len(chosen))
     known = [(at[at >= 0], owners[at >= 0]) for terms, owners in _batches(sample) for at in [position[terms]]]
     terms, owners = (np.concatenate(part) for part in zip(*known))
@@ -144,11 +149,11 @@ def _train(sample: pa.Table, found: dict[int, int], params: ToxicityParams) -> T
     model.vectors = np.random.default_rng(7).normal(0, 0.01, (len(chosen), params.factors))
 
     # Each class weighs what it weighs among all labelled rows, not in the sample.
-    weight = np.where(toxic, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
+    weight = np.where(toxic, share / rate, (1 - share) / (1 - rate)) * copies / total
     step, squares = 0.3, [np.full(len(chosen), 1e-6), np.full(model.vectors.shape, 1e-6), 1e-6]
     for _ in range(params.passes):
         logits, sums = _logits(model, terms, owners, len(toxic))
-        error = weight * (_probability(logits) - toxic) / len(toxic)
+        error = weight * (_probability(logits) - toxic)
         own = error[owners]
         slopes = np.bincount(terms, own, len(chosen)) + 1e-6 * model.weights
         squares[0] += slopes ** 2
@@ -171,22 +176,22 @@ def _batches(sample: pa.Table):
         first += len(lists)
 
 
-def _telling_terms(seen: np.ndarray, bad: np.ndarray, toxic: np.ndarray, params: ToxicityParams) -> np.ndarray:
+def _telling_terms(seen: np.ndarray, bad: np.ndarray, total: int, share: float, params: ToxicityParams) -> np.ndarray:
     """The terms whose presence says most about the class, by their log-likelihood ratio.
 
-    ``seen`` and ``bad`` count the texts and the toxic texts that hold each term.
+    ``seen`` and ``bad`` count the texts and the toxic texts that hold each term, out of
+    ``total`` texts with the toxic ``share``.
     """
     common = np.flatnonzero(seen >= params.least_texts)
     seen, bad = seen[common].astype(float), bad[common].astype(float)
-    total, share = len(toxic), toxic.mean()
 
     def gain(hits, size, rate):
         rate = np.clip(rate, 1e-9, 1 - 1e-9)
         return hits * np.log(rate) + (size - hits) * np.log(1 - rate)
 
-    rest, rest_bad = total - seen, toxic.sum() - bad
+    rest, rest_bad = total - seen, total * share - bad
     ratio = (gain(bad, seen, bad / seen) + gain(rest_bad, rest, rest_bad / np.maximum(rest, 1))
-             - gain(toxic.sum(), total, share))
+             - gain(total * share, total, share))
     best = np.argsort(-ratio, kind="stable")[:params.terms]
     return common[best[ratio[best] > 6]]
 
