@@ -85,6 +85,12 @@ def json_integer(node: Column, key: str) -> Column:
                   F.try_variant_get(node, f'$["{key}"]', "bigint"))
 
 
+def json_text(node: Column, key: str) -> Column:
+    """``key`` as text when it holds a JSON string, else null."""
+    return F.when(F.schema_of_variant(json_field(node, key)) == F.lit("STRING"),
+                  F.try_variant_get(node, f'$["{key}"]', "string"))
+
+
 def reject_reason(value: Column, payload: Column, node: Column) -> Column:
     """Why a record is not valid, or null when it is.
 

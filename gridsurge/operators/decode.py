@@ -22,7 +22,7 @@ DRIVER = "DRIVER"
 REQUEST = "REQUEST"
 
 # Optional fields a decode can add next to valid, lat and lon.
-EXTRA_FIELDS = ("payload", "reason", "driver_id", "payload_ts")
+EXTRA_FIELDS = ("payload", "reason", "driver_id", "status", "payload_ts")
 
 
 def decode(records: DataFrame, keep: Sequence[str] = ID_COLUMNS,
@@ -35,6 +35,7 @@ def decode(records: DataFrame, keep: Sequence[str] = ID_COLUMNS,
     * ``payload``: the value as UTF-8 text.
     * ``reason``: why the record is invalid (null when valid).
     * ``driver_id``: the payload's ``driver_id`` when it is a JSON integer.
+    * ``status``: the payload's ``status`` when it is a JSON string, unchanged.
     * ``payload_ts``: the payload's ``timestamp`` when it is a JSON integer
       (epoch milliseconds) within the years 1 to 9999; other values count as none.
 
@@ -66,6 +67,8 @@ def decode(records: DataFrame, keep: Sequence[str] = ID_COLUMNS,
             cols.append(P.reject_reason(F.col("value"), F.col("_payload"), node).alias("reason"))
         elif extra == "driver_id":
             cols.append(P.json_integer(node, "driver_id").alias("driver_id"))
+        elif extra == "status":
+            cols.append(P.json_text(node, "status").alias("status"))
         elif extra == "payload_ts":
             cols.append(P.epoch_millis(node, "timestamp").alias("payload_ts"))
     return parsed.select(*cols)

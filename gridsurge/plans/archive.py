@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, DRIVER_TOPIC, REQUEST_TOPIC, SurgeParams
 from ..operators import aggregate as A
 from ..operators import decode as D
+from ..operators.archiving import archive_records, read_archive
+from ..session import new_work_dir
 from ..sources import archive as AR
 from ..sources import tables as T
+from .common import all_records
 
 
 def archive_json_read(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,3 +37,14 @@ def surge_alerts_from_archive(spark: SparkSession, tables_dir: str,
                               params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
     """Surge alerts of the archived hour, on each record's archived arrival time."""
     return alerts_from_envelopes(archive_json_read(spark, tables_dir), params)
+
+
+def archive_topics(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Archive all records of both topics as JSON-lines files; returns the archive as read back.
+
+    ``path`` names an archive to add to; without one, a new archive is written.
+    """
+    path = path or f"{new_work_dir(spark, 'topic-archive')}/archive"
+    archive_records(all_records(spark, tables_dir), path)
+    return read_archive(spark, path).select(
+        F.col("folder_hour").alias("hour"), "topic", "topic_partition", "record_offset", "arrival_ts", "payload")

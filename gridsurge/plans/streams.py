@@ -21,11 +21,14 @@ from ..session import configure, new_work_dir
 from ..sources import tables as T
 from ..streaming import jobs as J
 from ..streaming.archive import start_archive_alerts
+from ..streaming.driver_map import read_driver_map, start_driver_map
 from ..streaming.replay import RecordedClockReplay
-from ..streaming.sources import landed_lines
+from ..streaming.sources import landed_lines, live_clock
 
 DEFAULT_STOP = dt.datetime(2025, 3, 11, 17, 30, tzinfo=dt.timezone.utc)
 DRIVERS, REQUESTS = "drivers", "requests"
+PRICED_COUNTS = ("window_start timestamp, window_end timestamp, grid_id string, supply long, demand long, "
+                 "multiplier double, message string")
 
 
 def _replay(spark: SparkSession, tables_dir: str, work: str, params: SurgeParams,
@@ -165,6 +168,41 @@ def stamp_arrival(spark: SparkSession, tables_dir: str, params: SurgeParams = DE
     return spark.read.parquet(sink.path)
 
 
+def surge_alerts_live_clock(spark: SparkSession, tables_dir: str, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
+    """The continuous job on the live clock: every active cell-window of its own run, surging ones priced.
+
+    The stored records are all there when the job starts and count in the windows in which it
+    gets to them. It runs until the last of these windows has closed, with only its heartbeat left.
+    """
+    work = new_work_dir(spark, "surge-alerts-live-clock")
+    replay = _replay(spark, tables_dir, work, params)
+    replay.run([])
+    drivers, requests = (J.on_live_clock(replay.stream(name)) for name in (DRIVERS, REQUESTS))
+    sink = J.SinkSpec(f"{work}/out", f"{work}/checkpoints/out", trigger_seconds=2)
+    query = J.start_append(J.priced_counts_stream(drivers, requests, params, live_clock(spark)), sink)
+    try:
+        if replay.first_arrival is not None:
+            J.await_closed_windows(query, "FileStreamSource", params)
+    finally:
+        query.stop()
+    return spark.read.schema(PRICED_COUNTS).parquet(sink.path)
+
+
+def live_driver_map(spark: SparkSession, tables_dir: str, stops: tuple[dt.datetime, ...] = (DEFAULT_STOP,),
+                    params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
+    """Each driver's latest position and status, kept up to date as pings arrive, across a stop and restart."""
+    work = new_work_dir(spark, "live-driver-map")
+    replay = _replay(spark, tables_dir, work, params, names=(DRIVERS,))
+
+    def start():
+        return start_driver_map(replay.stream(DRIVERS), f"{work}/map", f"{work}/checkpoint", params, until_done=True)
+
+    for stop in stops:
+        replay.run([start], until=stop)
+    replay.run([start])
+    return read_driver_map(spark, f"{work}/map")
+
+
 def archive_replay_stream(spark: SparkSession, tables_dir: str, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
     """Surge alerts of the archived hour from its files arriving in two drops, in no order of time."""
     configure(spark)

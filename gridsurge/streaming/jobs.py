@@ -19,6 +19,8 @@ the checkpoint, gives exactly-once output across restarts.
 
 from __future__ import annotations
 
+import datetime as dt
+import time
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import DEFAULT_PARAMS, SurgeParams
+from ..functions import surge as S
 from ..functions.grid import cell_name
 from ..functions.windows import tumbling
 from ..operators import decode as D
@@ -93,6 +96,49 @@ def supply_demand_stream(drivers: DataFrame, requests: DataFrame, params: SurgeP
     return counts.where((F.col("supply") + F.col("demand")) > 0).select(*SUPPLY_DEMAND_COLUMNS)
 
 
+def priced_counts_stream(drivers: DataFrame, requests: DataFrame, params: SurgeParams = DEFAULT_PARAMS,
+                         clock: DataFrame | None = None) -> DataFrame:
+    """Counts for every active cell-window, with multiplier and message where the cell surges, else null."""
+    counts = supply_demand_stream(drivers, requests, params, clock)
+    surges = S.is_surge("demand", "supply", params)
+    priced = counts.withColumn("multiplier", F.when(surges, S.multiplier("demand", "supply", params)))
+    return priced.withColumn("message", F.when(surges, S.alert_message("grid_id", "demand", "supply", "multiplier")))
+
+
+def on_live_clock(records: DataFrame) -> DataFrame:
+    """Records stamped with the time at which the job processes them, whenever they arrived."""
+    return records.withColumn("arrival_ts", F.current_timestamp())
+
+
+def await_closed_windows(query: StreamingQuery, topic_source: str, params: SurgeParams = DEFAULT_PARAMS) -> None:
+    """Wait until a query on the live clock has emitted the window of its last records.
+
+    ``topic_source`` is part of the description of the sources that deliver records; the
+    others are clocks. Records are stamped before the next micro-batch begins, so their
+    window is out once a batch runs with a watermark that lies a window beyond that.
+    """
+    started: dict[int, dt.datetime] = {}
+    last_records = -1
+    while query.isActive:
+        for progress in query.recentProgress:
+            batch = progress["batchId"]
+            started[batch] = _utc(progress["timestamp"])
+            if any(topic_source in s["description"] and s["numInputRows"] for s in progress["sources"]):
+                last_records = max(last_records, batch)
+            after = min((b for b in started if b > last_records), default=None)
+            watermark = progress.get("eventTime", {}).get("watermark")
+            if after is not None and watermark and _utc(watermark) >= started[after] + dt.timedelta(
+                    seconds=params.window_seconds):
+                return
+        time.sleep(0.5)
+    if query.exception():
+        raise query.exception()
+
+
+def _utc(text: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+
+
 def event_rows(drivers: DataFrame, requests: DataFrame, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
     """Valid events of both topics with their record lineage (the event table rows)."""
     return D.union_events(D.driver_events(drivers, params, lineage=True),

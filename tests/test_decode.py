@@ -150,3 +150,13 @@ def test_grid_matches_reference_on_odd_rows(spark, odd):
                 g = ref.grid(lat, lon)
                 expected[g] = expected.get(g, 0) + 1
     assert {r.grid_id: r["count"] for r in got} == expected
+
+
+def test_tumbling_windows_are_half_open(spark):
+    payload = b'{"lat": 1, "lon": 2}'
+    times = [dt.datetime(2025, 3, 11, 17, 0, 9, 999999), dt.datetime(2025, 3, 11, 17, 0, 10), dt.datetime(1969, 12, 31, 23, 59, 59)]
+    rows = [("t", 0, i, payload, t) for i, t in enumerate(times)] + [("t", 0, 9, b"not json", times[0])]
+    frame = spark.createDataFrame(rows, "topic string, topic_partition int, record_offset long, value binary, arrival_ts timestamp")
+    got = D.tumbling_window(frame).orderBy("record_offset").collect()
+    starts = [dt.datetime(2025, 3, 11, 17), dt.datetime(2025, 3, 11, 17, 0, 10), dt.datetime(1969, 12, 31, 23, 59, 50)]
+    assert [(r.window_start, r.window_end) for r in got] == [(s, s + dt.timedelta(seconds=10)) for s in starts]
