@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridsurge.llm.decontaminate import benchmark_overlaps
 from gridsurge.llm.html_extract import extract_main_text
 from gridsurge.llm.jaccard_join import similarity_components
+from gridsurge.llm.minhash_dedup import near_duplicates
 from gridsurge.llm.packing import pack_pieces, token_pieces
 from gridsurge.llm.sharding import byte_shards
 from gridsurge.llm.suffix_tree import count_words, fit_tree, score_texts
@@ -32,6 +33,11 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
     return similarity_components(_table(spark, tables_dir, "documents"))
 
 
+def minhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group of every document, at 80% overlap of four-word shingles, found by MinHash."""
+    return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document that lie in passages of benchmark items, with a digest of the items met."""
     found = benchmark_overlaps(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

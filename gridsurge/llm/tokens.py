@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -76,9 +76,8 @@ class TextEncoder:
 
     def __init__(self, tokenizer_file: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer_file = tokenizer_file
         with open(tokenizer_file, encoding="utf-8") as file:
             model = json.load(file)
         self.special = [t["content"] for t in model["added_tokens"]]
@@ -93,6 +92,13 @@ class TextEncoder:
             bytes(byte_of[c] for c in token): rank for token, rank in vocabulary.items()})
         self._forget()
 
+    @cached_property
+    def whole_tokenizer(self):
+        """The tokenizer itself, slower and large; only texts with special tokens need it."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.tokenizer_file)
+
     def _forget(self) -> None:
         self.keys = np.zeros(1 << _SLOT_BITS, np.uint64)
         self.first = np.zeros(1 << _SLOT_BITS, np.int64)
@@ -118,7 +124,7 @@ class TextEncoder:
         for begin, end in row_slices(offsets):
             part = data[offsets[begin]:offsets[end]].tobytes()
             if any(s.encode() in part for s in self.special):
-                rows = [e.ids for e in self.tokenizer.encode_batch(
+                rows = [e.ids for e in self.whole_tokenizer.encode_batch(
                     [(t.as_py() or "") for t in texts[begin:end]], add_special_tokens=False)]
                 yield begin, np.array([i for r in rows for i in r], np.uint32), np.cumsum([0, *map(len, rows)])
                 continue

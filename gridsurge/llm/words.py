@@ -3,8 +3,8 @@
 Word-level operators look at every word of a corpus. Doing that with one Python
 object per word costs far more than the work itself, so this module finds the
 words of an Arrow text column on its UTF-8 bytes with numpy: one pass gives the
-hash of each word and the row it stands in. Text is read in slices of a few
-megabytes, so memory does not depend on how many rows an Arrow batch holds; a
+hash of each word and the row it stands in. Text is read in slices of a
+quarter of a megabyte, so memory does not depend on how many rows an Arrow batch holds; a
 single longer text forms a slice of its own.
 
 A null text has no words, the same as an empty one. A-Z count as a-z.
@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 250_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))

@@ -15,9 +15,9 @@ def shingles(text, words=5):
     return frozenset(tuple(found[i:i + words]) for i in range(max(1, len(found) - words + 1)))
 
 
-def brute_force(rows):
+def brute_force(rows, words=5):
     """Smallest doc_id reachable by pairwise links, from all pairs."""
-    sets = [(d, shingles(t)) for d, t in rows]
+    sets = [(d, shingles(t, words)) for d, t in rows]
     root = {d: d for d, _ in sets}
 
     def find(x):
@@ -51,8 +51,8 @@ def test_stored_documents_equal_brute_force(spark, sf001):
     assert result(near_duplicate_components(spark, sf001)) == brute_force(rows)
 
 
-def test_edited_copies_of_all_sizes(spark):
-    # Made-up texts: copies with a few changed words, near the threshold on both sides.
+def edited_copies():
+    """Made-up texts of all sizes: copies with a few changed words, near the threshold on both sides."""
     rng = random.Random(3)
     rows, doc = [], 0
     for size in (1, 3, 5, 8, 9, 11, 12, 13, 14, 20, 40, 90, 300):
@@ -65,6 +65,11 @@ def test_edited_copies_of_all_sizes(spark):
                     words[at:at + 1] = rng.choice([[], ["new"], [words[at], f"x{rng.randrange(9)}"]])
                 rows.append((doc := doc + 1, " ".join(words)))
     rng.shuffle(rows)
+    return rows
+
+
+def test_edited_copies_of_all_sizes(spark):
+    rows = edited_copies()
     frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     assert result(similarity_components(frame)) == brute_force(rows)
 
