@@ -2,19 +2,30 @@
 
 Alternates two steps until every component is a star around its smallest node: every node hands its larger
 neighbours the smallest node it knows, then does the same for its smaller
-neighbours. Both are grouped minima and equi-joins, so a node with very many
-edges is combined before the shuffle and split by adaptive skew handling. Each
-round is checkpointed to the shared checkpoint folder.
+neighbours. Both are grouped minima and equi-joins. Each round is checkpointed to the
+shared checkpoint folder, and the next one reads it in as many tasks as its edges need.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridsurge.session import checkpoint_root
 
 
+#: Edges that one task reads; a small graph is not spread over hundreds of tasks and shuffle files.
+EDGES_PER_TASK = 100_000
+
+
+def _kept(links: DataFrame) -> DataFrame:
+    """The edges, checkpointed."""
+    links = links.checkpoint()
+    return links.coalesce(max(1, math.ceil(links.count() / EDGES_PER_TASK)))
+
+
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """One row (node, component) per node that has an edge to another node.
 
@@ -22,11 +33,11 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     and repeated edges are ignored. An empty table gives an empty result.
     """
     checkpoint_root(edges.sparkSession)
-    links = (edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-             .where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("high") != F.col("low")))
-             .distinct().checkpoint())
+    links = _kept(edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
+                  .where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("high") != F.col("low")))
+                  .distinct())
     while not _only_stars(links):
-        links = _small_star(_large_star(links)).checkpoint()
+        links = _kept(_small_star(_large_star(links)))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
         links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
 
