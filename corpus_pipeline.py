@@ -15,7 +15,6 @@ documents are written as Parquet, so a lost executor never repeats a finished st
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridsurge.llm.decontaminate import drop_contaminated
 from gridsurge.llm.jaccard_join import drop_near_duplicates
@@ -27,9 +26,8 @@ from gridsurge.session import new_work_dir
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents below the rejection score of a model trained on the labelled ones."""
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id").select("text", F.col("label").alias("toxic"))
-    return drop_toxic(docs, fit_toxicity(labelled))
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return drop_toxic(docs, fit_toxicity(docs.select("doc_id", "text"), labels=labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -65,8 +65,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of two folds of three."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = fold_of("doc_id", 3) == 1
-    labelled = docs.where(~held_out).join(_table(spark, tables_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    scored = with_toxicity(docs, fit_toxicity(labelled))
+    model = fit_toxicity(docs.where(~held_out), labels=_table(spark, tables_dir, "labels"))
+    scored = with_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", is_toxic(F.col("score")).cast("int").alias("predicted"))
 
 

@@ -91,14 +91,17 @@ def _logits(model: ToxicityModel, terms: np.ndarray, owners: np.ndarray, rows: i
     return logits, sums
 
 
-def fit_toxicity(labelled: DataFrame, params: ToxicityParams = ToxicityParams()) -> ToxicityModel:
-    """Train on rows of ``text`` and ``toxic`` (0 or 1; others are ignored).
+def fit_toxicity(texts: DataFrame, params: ToxicityParams = ToxicityParams(), labels: DataFrame | None = None) -> ToxicityModel:
+    """Train on ``text`` and ``toxic`` (0 or 1; others are ignored).
 
+    Both are columns of ``texts``, or ``labels`` has ``toxic`` and is matched by ``doc_id``.
     The sample is chosen by a hash of the text, so it is the same for the same rows in
-    any order. With one class only, every score is that class's smoothed share.
+    any order, and only sampled texts are moved. With one class only, every score is that
+    class's smoothed share.
     """
-    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    rows = rows.withColumn("hash", F.xxhash64("text"))
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    marked = hashed if labels is None else hashed.select("doc_id", "hash").join(labels.select("doc_id", "toxic"), "doc_id")
+    rows = marked.select("hash", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
     counted = rows.groupBy("toxic", "hash").agg(F.count("*").alias("n")).groupBy("toxic").agg(
         F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()
     found, distinct = ({r["toxic"]: r[c] for r in counted} for c in ("n", "distinct"))
@@ -110,7 +113,9 @@ def fit_toxicity(labelled: DataFrame, params: ToxicityParams = ToxicityParams())
     chosen = F.lit(False)
     for label, take in shares.items():
         chosen |= (F.col("toxic") == label) & (F.pmod("hash", F.lit(1 << 30)) < int((1 << 30) * take / distinct[label]) + 1)
-    sample = rows.where(chosen).groupBy("toxic", "hash").agg(F.first("text").alias("text"), F.count("*").alias("n"))
+    picked = rows.where(chosen).groupBy("toxic", "hash").agg(F.count("*").alias("n"))  # about params.sample rows
+    sample = (hashed.select("text", "hash").join(F.broadcast(picked), "hash")
+              .groupBy("toxic", "hash").agg(F.first("text").alias("text"), F.first("n").alias("n")))
     return _train(_sampled_terms(sample.select("text", "toxic", "n"), params), found, params)
 
 
@@ -197,8 +202,9 @@ def _telling_terms(seen: np.ndarray, bad: np.ndarray, total: int, share: float,
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
-    """All rows and columns, with the toxicity of ``text`` (0 to 1) in a new ``column``."""
+    """All rows and columns, with the toxicity of ``text`` (0 to 1) in ``column``, which is replaced if it exists."""
     held = docs.sparkSession.sparkContext.broadcast(model)
+    docs = docs.drop(column)
     names, text = docs.columns, docs.columns.index("text")
 
     def scan(batches):
