@@ -14,8 +14,10 @@ from ..operators import aggregate as A
 from ..operators import analytics as R
 from ..operators import clusters as C
 from ..operators import decode as D
+from ..operators import density as N
 from ..operators import learn as L
 from ..operators import quality as Q
+from ..operators import shifts as H
 from ..operators import sketches as K
 from ..operators import variants as V
 from ..sources import tables as T
@@ -185,3 +187,13 @@ def request_hotspot_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -
     """k hotspot centres of ride-request locations, by k-means."""
     requests = D.tagged_events(T.request_records(spark, tables_dir), D.REQUEST)
     return L.request_hotspot_clusters(requests, k)
+
+
+def adaptive_cells(spark: SparkSession, tables_dir: str, most_events: int = 500) -> DataFrame:
+    """The map in cells sized by traffic, with the supply and demand of each."""
+    return N.adaptive_cells(tagged_union(spark, tables_dir), most_events)
+
+
+def demand_change_points(spark: SparkSession, tables_dir: str, cut_factor: float = 3.0) -> DataFrame:
+    """When the demand of a cell shifted to a new lasting level, and the mean before and after."""
+    return H.demand_change_points(core.supply_demand(spark, tables_dir), cut_factor)
