@@ -5,7 +5,7 @@ module does the rest, whatever the index:
 
 * sets that share a key are chained, not paired, and the connected components of these
   chains are families, which hold every link;
-* families are cut into blocks of bounded size, and every pair of blocks is one unit of work;
+* families are cut into blocks of bounded size, which are units of work by themselves or in pairs;
 * inside a unit, sets are compared in full unless they are already connected.
 
 Documents with equal shingle sets are one node throughout, so copies cost nothing. Shingles
@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsurge.llm.words import SPACED, mix, sequence_hashes, word_slices
@@ -131,24 +131,22 @@ def work_units(members: DataFrame, params: SimilarityParams) -> DataFrame:
                     F.xxhash64("range", F.least("block", "other"), F.greatest("block", "other")).alias("unit")))
 
 
-def link_sets(sets: list[np.ndarray], blocks: np.ndarray, params: SimilarityParams) -> np.ndarray:
-    """Component label of each set under exact links between the (at most two) blocks.
+def link_sets(sets: list[np.ndarray], sides: np.ndarray, labels: np.ndarray, params: SimilarityParams) -> np.ndarray:
+    """Component label of each set under exact links, starting from known components in ``labels``.
 
-    Within one unit of two different blocks only pairs across them are compared.
+    With two different ``sides`` only pairs across them are compared.
     """
-    count = len(sets)
+    count, labels = len(sets), labels.copy()
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(count), sizes)
     shingles = np.concatenate(sets)
     histogram = np.bincount(owner * 256 + (shingles >> np.uint64(56)).astype(np.int64),
                             minlength=count * 256).reshape(count, 256).astype(np.int32)
-    labels = np.arange(count)
-    across = blocks.min() != blocks.max()
+    across = sides.min() != sides.max()
     for a in range(count):
-        later = np.arange(a + 1, count)
-        later = later[labels[later] != labels[a]]
+        later = a + 1 + np.flatnonzero(labels[a + 1:] != labels[a])
         if across:
-            later = later[blocks[later] != blocks[a]]
+            later = later[sides[later] != sides[a]]
         if not len(later):
             continue
         apart = np.abs(histogram[later] - histogram[a]).sum(axis=1)
@@ -187,27 +185,71 @@ def texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
             .withColumn("slot", slot).mapInArrow(scan, "doc_id long, text string"))
 
 
-def exact_links(units: DataFrame, params: SimilarityParams) -> DataFrame:
-    """Edges of a spanning forest of all true links, per unit of work."""
-
-    def solve(unit: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        ids, blocks = unit["set_id"].to_numpy(), unit["block"].to_numpy()
-        sets = []
-        for _, values, bounds in shingle_sets(unit["text"], params.words):
-            sets += [values[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-        own = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
-        keep = np.flatnonzero(own == ids)  # a repeated doc_id may bring another text
-        labels = link_sets([sets[i] for i in keep], blocks[keep], params) if len(keep) > 1 else np.arange(len(keep))
-        linked = labels != np.arange(len(keep))
-        return ids[keep][linked], ids[keep][labels[linked]]
+def _linked_in_units(units: DataFrame, docs: DataFrame, params: SimilarityParams) -> DataFrame:
+    """Edges (a, b) that join what is linked within each unit and has different labels so far."""
 
     def scan(batches):
         for unit in whole_groups(batches, "unit"):
-            a, b = solve(unit)
-            if len(a):
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            ids, sides, known = (unit[c].to_numpy() for c in ("set_id", "side", "label"))
+            sets = []
+            for _, values, bounds in shingle_sets(unit["text"], params.words):
+                sets += [values[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+            own = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
+            keep = np.flatnonzero(own == ids)  # a repeated doc_id may bring another text
+            if len(keep) < 2:
+                continue
+            _, first, back = np.unique(known[keep], return_index=True, return_inverse=True)
+            before = first[back]
+            after = link_sets([sets[i] for i in keep], sides[keep], before, params)
+            new = after != before
+            if new.any():
+                yield pa.RecordBatch.from_arrays([pa.array(ids[keep][new]), pa.array(ids[keep][after[new]])], ["a", "b"])
+
+    return (units.join(texts_of(docs, units.select("doc_id").distinct()), "doc_id").repartition("unit")
+            .sortWithinPartitions("unit", "side", "set_id").mapInArrow(scan, "a long, b long"))
+
+
+def _block_count() -> Column:
+    """Blocks of bounded size that a group of sets needs."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
 
-    return units.repartition("unit").sortWithinPartitions("unit", "set_id").mapInArrow(scan, "a long, b long")
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("set_id"), F.col(blocks)).cast("int")
+
+
+def exact_links(docs: DataFrame, members: DataFrame, params: SimilarityParams) -> DataFrame:
+    """Edges that connect just the sets connected by true links, for the sets of all families.
+
+    Each block of a family is solved by itself first. In a family of near copies hardly
+    anything is left apart by then, and only sets outside the largest component of their
+    family are compared with the other blocks. So most texts are moved twice, however large
+    their family is.
+    """
+    sizes = members.groupBy("family").agg(F.count("*").alias("sets"), _block_count().alias("blocks")).where("sets > 1")
+    dealt = members.join(sizes, "family").withColumn("block", _block("blocks")).checkpoint()
+    alone = dealt.select("doc_id", "set_id", F.lit(0).alias("side"), F.col("set_id").alias("label"),
+                         F.xxhash64("family", "block").alias("unit"))
+    links = _linked_in_units(alone, docs, params).checkpoint()
+
+    cut = dealt.where("blocks > 1")
+    if cut.isEmpty():
+        return links
+    found = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), "component")
+    cut = cut.join(found, "set_id", "left").withColumn("label", F.coalesce("component", "set_id")).checkpoint()
+    largest = cut.groupBy("family", "label").agg(F.count("*").alias("sets")).groupBy("family").agg(
+        F.max_by("label", F.struct("sets", "label")).alias("largest"))
+    apart = cut.join(largest, "family").where("label <> largest")
+    parts = apart.groupBy("family").agg(_block_count().alias("parts"))
+
+    def side(rows: DataFrame, number: int, own: Column, others: str) -> DataFrame:
+        pair = (F.col("own"), F.col("other")) if number == 0 else (F.col("other"), F.col("own"))
+        return (rows.join(parts, "family").withColumn("own", own)
+                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col(others) - 1)))
+                .select("doc_id", "set_id", F.lit(number).alias("side"), "label", F.xxhash64("family", *pair).alias("unit")))
+
+    across = side(apart, 0, _block("parts"), "blocks").unionByName(side(cut, 1, F.col("block"), "parts"))
+    return links.unionByName(_linked_in_units(across, docs, params))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

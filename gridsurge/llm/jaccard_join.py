@@ -16,11 +16,11 @@ that, at least one segment holds the same shingles in both (pigeonhole).
 3. *Families.* Sets that share an index key are chained, not paired, and the
    connected components of these chains bound where links can be.
 4. *Profiles.* Passages that many documents share chain unrelated sets into large
-   families. A histogram of 256 bytes per set rules out most pairs, so families are
+   families. A histogram of 1,024 bytes per set rules out most pairs, so families are
    first split by what their histograms allow, before any text is moved.
 5. *Exact check.* Inside what remains of a family, sets are compared in full unless they
-   are already connected. Large families are cut into blocks, and every pair of blocks
-   is one unit of work, here and for the profiles.
+   are already connected. Large families are cut into blocks. Each block is solved first,
+   and only what is still apart is compared across blocks.
 
 Documents with equal shingle sets are one node throughout, so copies cost nothing
 after the first scan. Shingles and sets are identified by 64-bit hashes.
@@ -49,6 +49,8 @@ BAND_GROWTH = 1.25
 SPARE_SEGMENTS = 0.12
 #: Shingle frequencies are counted in 2**SLOT_BITS slots.
 SLOT_BITS = 18
+#: Cells of the histogram that stands for a set before it is compared in full.
+PROFILE_CELLS = 1024
 
 
 def _slot(values: np.ndarray) -> np.ndarray:
@@ -175,15 +177,17 @@ def near_profiles(profiles: np.ndarray, sizes: np.ndarray, blocks: np.ndarray, p
 def _split_families(docs: DataFrame, members: DataFrame, params: SimilarityParams) -> DataFrame:
     """The members with smaller families, which still hold every link; sets left alone are gone.
 
-    A profile counts a set's shingles by their first byte, up to 255 each, so profiles
-    never differ by more than the sets do.
+    A profile counts a set's shingles by their first ten bits, up to 255 each, so profiles
+    never differ by more than the sets do. So many cells tell even long texts apart: unrelated
+    sets of n shingles differ by about the root of 1,024 n, linked ones by at most n / 4.
     """
     def profile(batches):
         for batch in batches:
             for first, values, bounds in shingle_sets(batch.column("text"), params.words):
                 rows = len(bounds) - 1
-                cells = np.repeat(np.arange(rows), np.diff(bounds)) * 256 + (values >> np.uint64(56)).astype(np.int64)
-                counts = np.minimum(np.bincount(cells, minlength=rows * 256), 255).astype(np.uint8).reshape(rows, 256)
+                cells = np.repeat(np.arange(rows), np.diff(bounds)) * PROFILE_CELLS + (
+                    values // np.uint64((1 << 64) // PROFILE_CELLS)).astype(np.int64)
+                counts = np.minimum(np.bincount(cells, minlength=rows * PROFILE_CELLS), 255).astype(np.uint8).reshape(rows, -1)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(first, rows), signed(set_hash(values, bounds)),
                     pa.array(np.diff(bounds)), pa.array([c.tobytes() for c in counts], pa.binary())],
@@ -192,7 +196,7 @@ def _split_families(docs: DataFrame, members: DataFrame, params: SimilarityParam
     def scan(batches):
         for unit in whole_groups(batches, "unit"):
             ids = unit["set_id"].to_numpy()
-            profiles = np.frombuffer(b"".join(unit["profile"].to_pylist()), np.uint8).reshape(-1, 256).astype(np.int16)
+            profiles = np.frombuffer(b"".join(unit["profile"].to_pylist()), np.uint8).reshape(len(ids), -1).astype(np.int16)
             labels = near_profiles(profiles, unit["size"].to_numpy(), unit["block"].to_numpy(), params)
             joined = labels != np.arange(len(ids))
             yield pa.RecordBatch.from_arrays([pa.array(ids[joined]), pa.array(ids[labels[joined]])], ["a", "b"])
@@ -225,7 +229,7 @@ def similarity_components(docs: DataFrame, params: SimilarityParams = Similarity
     nodes = rows.where("set_id is not null").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     members = nodes.join(families.select(F.col("node").alias("set_id"), F.col("component").alias("family")), "set_id")
     members = _split_families(docs, members.checkpoint(), params).checkpoint()
-    links = exact_links(work_units(members, params).join(texts_of(docs, members), "doc_id"), params)
+    links = exact_links(docs, members, params)
     return named_components(rows, nodes, links)
 
 

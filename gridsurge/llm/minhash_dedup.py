@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridsurge.llm.families import (
-    SimilarityParams, chains, exact_links, named_components, set_hash, shingle_sets, signed, texts_of, whole_groups, work_units)
+    SimilarityParams, chains, exact_links, named_components, set_hash, shingle_sets, whole_groups, work_units)
 from gridsurge.llm.words import mix
 from gridsurge.operators.components import connected_components
 from gridsurge.session import checkpoint_root
@@ -159,5 +159,5 @@ def near_duplicates(docs: DataFrame, params: MinHashParams = MinHashParams()) ->
     families = connected_components(chains(index), "a", "b").select(
         F.col("node").alias("set_id"), F.col("component").alias("family"))
     members = _verified(nodes.join(families, "set_id").checkpoint(), described, params).checkpoint()
-    links = exact_links(work_units(members, params.similarity).join(texts_of(docs, members), "doc_id"), params.similarity)
+    links = exact_links(docs, members, params.similarity)
     return named_components(rows, nodes, links).withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -4,6 +4,7 @@ import re
 import numpy as np
 
 from gridsurge.operators.components import connected_components
+from gridsurge.llm import families
 from gridsurge.llm.jaccard_join import similarity_components
 from gridsurge.llm.queries import near_duplicate_components
 
@@ -86,6 +87,23 @@ def test_large_family_is_cut_into_blocks(spark):
     assert result(similarity_components(spark.createDataFrame(rows, "doc_id long, text string"))) == brute_force(rows)
 
 
+def test_small_blocks_lose_no_link(spark, monkeypatch):
+    """Near copies, a chain of slow changes and outsiders, in blocks of a few sets."""
+    monkeypatch.setattr(families, "BLOCK_SETS", 7)
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(60)]
+    rows = []
+    for doc in range(120):
+        words = list(base)
+        for _ in range(rng.choice([0, 1, 1, 2, 5])):
+            words[rng.randrange(60)] = f"e{rng.randrange(10 ** 6)}"
+        rows.append((doc, " ".join(words)))
+    for doc in range(200, 260):
+        base[(doc * 7) % 60] = f"c{doc}"
+        rows.append((doc, " ".join(base)))
+    assert result(similarity_components(spark.createDataFrame(rows, "doc_id long, text string"))) == brute_force(rows)
+
+
 def test_large_family_of_many_sizes(spark):
     """Prefixes of one word sequence, up to four times as long as the shortest."""
     words = [f"w{i}" for i in range(400)]
