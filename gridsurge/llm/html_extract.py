@@ -33,9 +33,11 @@ class ExtractParams:
 
 
 _RAW = "script style noscript template svg iframe object math canvas textarea select title".split()
+#: A tag's attributes. A tag without an end stops at the next one, so a broken page is read in one pass.
+_INSIDE, _CLOSE = r"(?:[^\"'<>]|\"[^\"]*\"|'[^']*')*+", r"(?:>|(?=<))"
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<raw>" + "|".join(_RAW) + r")\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^\"'>]|\"[^\"]*\"|'[^']*')*+)>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<[!?][^<>]*+" + _CLOSE + r"|<(?P<raw>" + "|".join(_RAW) + r")\b" + _INSIDE + r">.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<rest>" + _INSIDE + ")" + _CLOSE, re.S | re.I)
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
               "s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -50,7 +52,8 @@ _BOILERPLATE_NAMES = set(
     "search pagination pager toolbar".split())
 _COMMENT_NAMES = set("comment comments disqus reply replies respond".split())
 #: Words that may stand beside a boilerplate name in one class name, as in ``site-footer``.
-_PLACE_NAMES = set("site page main top bottom left right primary secondary post article box bar area section list links posts".split())
+_PLACE_NAMES = set("site page main top bottom left right primary secondary post article box bar area section list links posts "
+                   "slot container wrapper overlay unit block google user".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Blocks of running text; any other block is a part of the page of its own.
 _TEXT_BLOCKS = _HEADINGS | _SELF_CLOSING | set("ul ol dl table thead tbody tfoot blockquote pre figure figcaption address hgroup".split())
@@ -74,11 +77,20 @@ class _Boilerplate:
 
 @dataclass
 class _Element:
+    """An open element and what it passes on to everything in it.
+
+    ``article`` is where the outermost article around it begins, ``part`` where the innermost
+    part of the page does, and ``inside`` lists the boilerplate around it.
+    """
+
     tag: str
-    part: int
-    article: bool
     hidden: bool
-    boilerplate: _Boilerplate | None
+    article: int | None
+    part: int
+    inside: list[_Boilerplate]
+
+
+_PAGE = _Element("", False, None, -1, [])
 
 
 @dataclass
@@ -133,20 +145,19 @@ def page_lines(html: str) -> list[_Line]:
         if text:
             whole = " ".join(unescape("".join(text)).split())
             if whole:
-                part = next((t for t in open_tags if t.article), None)
-                marked = part is not None
-                part = part or next((t for t in reversed(open_tags) if t.tag not in _TEXT_BLOCKS | _INLINE), None)
-                inside = [t.boilerplate for t in open_tags if t.boilerplate]
+                around = open_tags[-1] if open_tags else _PAGE
+                marked = around.article is not None
                 own = max(0, len(whole) - linked)
-                lines.append(_Line(whole, len(whole) if marked else own, heading, part.part if part else -1, marked, inside))
-                for element in inside:
+                lines.append(_Line(whole, len(whole) if marked else own, heading, around.article if marked else around.part,
+                                   marked, around.inside))
+                for element in around.inside:
                     element.length += own
             text.clear()
         linked, heading = 0, False
 
     def add(piece: str) -> None:
         nonlocal linked
-        if piece and not any(t.hidden for t in open_tags):
+        if piece and not (open_tags and open_tags[-1].hidden):
             text.append(piece)
             linked += len(piece) * in_link
 
@@ -176,18 +187,21 @@ def page_lines(html: str) -> list[_Line]:
             continue
         heading |= tag in _HEADINGS
         main = tag == "main" or bool(rest) and re.search(r"\brole\s*=\s*[\"']?main\b", rest, re.I) is not None
-        boilerplate = _boilerplate(tag, rest, main or tag == "article" or any(t.article for t in open_tags))
+        outer = open_tags[-1] if open_tags else _PAGE
+        boilerplate = _boilerplate(tag, rest, main or tag == "article" or outer.article is not None)
         article = (main or tag == "article") and not boilerplate
         if article or tag == "h1":
-            around = [t.boilerplate for t in open_tags if t.boilerplate]
-            title = tag == "h1" and not titled and all(b.name for b in around)
+            title = tag == "h1" and not titled and all(b.name for b in outer.inside)
             titled |= title
-            anchored |= not around
-            for element in around:
+            anchored |= not outer.inside
+            for element in outer.inside:
                 element.holds |= main or title and element.name
                 element.article |= article
         if boilerplate or tag not in _INLINE | _SELF_CLOSING:
-            open_tags.append(_Element(tag, at, article, tag in _INLINE and boilerplate is not None, boilerplate))
+            open_tags.append(_Element(
+                tag, outer.hidden or tag in _INLINE and boilerplate is not None,
+                at if article and outer.article is None else outer.article,
+                outer.part if tag in _TEXT_BLOCKS | _INLINE else at, outer.inside + [boilerplate] if boilerplate else outer.inside))
     add(html[at:])
     close_line()
 

@@ -1,5 +1,6 @@
 import html as markup
 import re
+import time
 
 from gridsurge.llm.html_extract import extract_main_text, main_text
 from gridsurge.llm.queries import page_texts
@@ -65,6 +66,18 @@ def test_short_unmarked_texts():
     assert main_text(page) == f"Hi.\n\n{long.strip()}\n\nA link\n\n{long.strip()}"
 
 
+def test_broken_pages_take_no_longer():
+    began = time.process_time()
+    for page in ("<a b" * 40_000, "<script " * 20_000, "<!x" * 50_000, "<div>text " * 8_000, '<p "' * 30_000):
+        main_text(page)
+    assert time.process_time() - began < 10
+
+
+def test_adverts_and_comments_with_compound_names():
+    for name in ("ad-slot", "google-ad", "ad-container", "gdpr-overlay", "user-comments-list"):
+        assert main_text(f"<body><article>{STORY}<div class='{name}'><p>Buy this now.</p></div></article>") == WANT
+
+
 def test_odd_pages(spark):
     assert main_text(None) == main_text("") == main_text("<article>") == ""
     assert main_text("<article><p>cut off <b") == "cut off <b"
