@@ -3,9 +3,7 @@
 Alert tables are Parquet folders partitioned by UTC hour. Rewrites use dynamic
 partition overwrite, so a run replaces exactly the hours it writes and leaves
 every other hour untouched. An hour that a run covers but in which nothing alerts any
-more gets a placeholder row without a cell, which replaces its old rows; readers skip it. When a run must keep some old rows of an hour it
-rewrites (a merge), the merged rows are checkpointed first, because a query may
-not overwrite files it is still reading.
+more is overwritten with an empty file, so the stored rows are exactly the alerts.
 """
 
 from __future__ import annotations
@@ -46,17 +44,31 @@ def read_alert_table(spark: SparkSession, path: str) -> DataFrame:
     timestamp rather than left to type inference.
     """
     table = spark.read.option("basePath", path).parquet(path)
-    return table.withColumn(PARTITION, F.col(PARTITION).cast("timestamp")).where("grid_id is not null")
+    return table.withColumn(PARTITION, F.col(PARTITION).cast("timestamp"))
 
 
-def with_placeholders(alerts: DataFrame, hours: DataFrame) -> DataFrame:
-    """Alerts with their hour, and one row without a cell for each of ``hours``."""
-    return alerts.unionByName(hours.select(PARTITION), allowMissingColumns=True)
+def replace_hours(spark: SparkSession, alerts: DataFrame, path: str, hours: DataFrame) -> None:
+    """Make ``alerts`` (with their hour) all that the table holds for the covered ``hours``.
+
+    The alerts are checkpointed first, because they may come from the files to be overwritten.
+    Only hours that lose their last alert are written one by one. A new table without alerts gets one
+    empty hour, so that it can be read.
+    """
+    alerts = alerts.checkpoint()
+    if table_exists(spark, path):
+        stored = read_alert_table(spark, path).select(PARTITION).distinct().join(hours, PARTITION, "left_semi")
+    else:
+        stored = hours.limit(1)
+    folder = F.date_format(PARTITION, "yyyy-MM-dd HH'%3A'mm'%3A'ss").alias("folder")
+    emptied = stored.join(alerts.select(PARTITION), PARTITION, "left_anti").select(folder).collect()
+    overwrite_hours(alerts, path)
+    for hour in emptied:
+        alerts.drop(PARTITION).limit(0).write.mode("overwrite").parquet(f"{path}/{PARTITION}={hour.folder}")
 
 
 def backfill_alerts(spark: SparkSession, alerts: DataFrame, path: str, hours: DataFrame) -> DataFrame:
     """Write recomputed alerts, replacing the covered ``hours``; returns the table."""
-    overwrite_hours(with_placeholders(with_hour(alerts), hours), path)
+    replace_hours(spark, with_hour(alerts), path, hours)
     return read_alert_table(spark, path)
 
 
@@ -76,8 +88,8 @@ def merge_alerts(spark: SparkSession, alerts: DataFrame, path: str,
     if table_exists(spark, path):
         outside = (F.col("window_start") < lo) | (F.col("window_start") >= hi)
         old = read_alert_table(spark, path).select(*new.columns)
-        new = old.where(F.col(PARTITION).between(hour_of(lo), last) & outside).unionByName(new).checkpoint()
-    overwrite_hours(with_placeholders(new, hours), path)
+        new = old.where(F.col(PARTITION).between(hour_of(lo), last) & outside).unionByName(new)
+    replace_hours(spark, new, path, hours)
     return read_alert_table(spark, path)
 
 

@@ -86,6 +86,10 @@ def test_alerts_that_vanish_leave_no_rows(spark):
         asks.write.parquet(f"{folder}/{n}/ride_requests.parquet")
         filled = writes.surge_alerts_backfill(spark, f"{folder}/{n}", f"{folder}/filled")
         assert (table.count() > 0, filled.count() > 0) == (n == 0, n == 0)
+        for name, rows in (("merged", table), ("filled", filled)):  # any reader sees the alerts and nothing else
+            assert spark.read.parquet(f"{folder}/{name}").count() == rows.count()
     none = drivers.limit(0)
     assert writes.merge_run(spark, none, none, f"{folder}/merged").count() == 0
     assert writes.merge_run(spark, none, none, f"{folder}/new").count() == 0
+    assert writes.merge_run(spark, drivers, none, f"{folder}/quiet").count() == 0
+    assert spark.read.parquet(f"{folder}/quiet").count() == 0
