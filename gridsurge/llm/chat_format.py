@@ -13,8 +13,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 
@@ -125,10 +127,18 @@ def read_turns(formatted: Column) -> Column:
         unescaped(F.substring_index(F.substring_index(turn, TEXT, -1), END, 1)).alias("text")))
 
 
+@F.pandas_udf(ArrayType(StringType()))
+def masked_texts(formatted: pd.Series, loss: pd.Series) -> pd.Series:
+    """The pieces of each text under its loss mask.
+
+    Python finds a code point at once, while ``substring`` counts from the start of the text each time.
+    """
+    return pd.Series([[text[s["start"]:s["start"] + s["length"]] for s in spans] for text, spans in zip(formatted, loss)])
+
+
 def read_loss(formatted: Column, loss: Column) -> Column:
     """All text under the loss mask, end to end, as it was before escaping."""
-    return F.array_join(F.transform(loss, lambda s: unescaped(
-        F.substring(formatted, (s["start"] + 1).cast("int"), s["length"].cast("int")))), "")
+    return F.array_join(F.transform(masked_texts(formatted, loss), unescaped), "")
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import time
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -69,3 +70,16 @@ def test_control_strings_across_parts(spark):
     found = format_conversations(spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts {part}")).first()
     assert found["formatted"] == r"<|turn|>user<|text|>hi <\|end|><\|turn|>user<\/s><|image|>|x<|end|>"
     assert len(found["attachments"]) == 1
+
+
+def test_long_conversations_take_no_longer_per_turn(spark):
+    # Made-up conversation with many turns.
+    def seconds(turns):
+        talk = spark.range(turns).selectExpr("1L conv_id", "id turn", "if(id % 2 = 0, 'user', 'assistant') role", "repeat('é word ', 40) text")
+        began = time.monotonic()
+        row = conversation_digests(talk).first()
+        assert (row["n_turns"], row["loss_chars"]) == (turns, turns // 2 * 280)
+        return time.monotonic() - began
+
+    seconds(10)
+    assert seconds(16_000) < 20
