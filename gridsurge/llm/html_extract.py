@@ -4,7 +4,9 @@ A page is cut into lines, one per block of markup. The length of a line is its t
 outside links; in an article or main tag all text counts, and weighs more. Lengths are
 summed over a sliding window of lines in the same part of the page. A part whose sum
 surges, compared with the highest one of the page itself, holds main text: from its first
-line with a length to its last, short lines and links between them included.
+line with a length to its last, short lines and links between them included. Weaker parts
+belong to it as well if they stand between such parts, or beside them in the smallest
+element that holds them all and the title, with a heading or a fair share of text.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms and reader comments
 are left out, unless the article turns out to stand in such an element.
@@ -24,11 +26,13 @@ from pyspark.sql import functions as F
 @dataclass(frozen=True)
 class ExtractParams:
     """Lengths of ``window`` lines are summed; main text reaches the share ``surge`` of the highest
-    sum. Text in an article or main tag weighs ``marked`` times as much as other text.
+    sum, or the share ``beside`` next to other main text. Text in an article or main tag weighs ``marked``
+    times as much as other text.
     """
 
     window: int = 3
     surge: float = 0.2
+    beside: float = 0.05
     marked: float = 5.0
 
 
@@ -75,22 +79,30 @@ class _Boilerplate:
     length: int = 0
 
 
+@dataclass(eq=False)
+class _Part:
+    """A part of the page, and the one around it. A ``section`` is never a whole article."""
+
+    section: bool = False
+    outer: _Part | None = None
+
+
 @dataclass
 class _Element:
     """An open element and what it passes on to everything in it.
 
-    ``article`` is where the outermost article around it begins, ``part`` where the innermost
-    part of the page does, and ``inside`` lists the boilerplate around it.
+    ``article`` is the outermost article around it, ``part`` the innermost part of the page,
+    and ``inside`` lists the boilerplate around it.
     """
 
     tag: str
     hidden: bool
-    article: int | None
-    part: int
+    article: _Part | None
+    part: _Part
     inside: list[_Boilerplate]
 
 
-_PAGE = _Element("", False, None, -1, [])
+_PAGE = _Element("", False, None, _Part(), [])
 
 
 @dataclass
@@ -100,7 +112,8 @@ class _Line:
     text: str
     length: int
     heading: bool
-    part: int
+    title: bool
+    part: _Part
     marked: bool
     inside: list[_Boilerplate]
 
@@ -138,22 +151,22 @@ def page_lines(html: str) -> list[_Line]:
     open_tags: list[_Element] = []
     text: list[str] = []
     linked = at = 0
-    heading = in_link = titled = anchored = False
+    heading = top = in_link = titled = anchored = False
 
     def close_line() -> None:
-        nonlocal linked, heading
+        nonlocal linked, heading, top
         if text:
             whole = " ".join(unescape("".join(text)).split())
             if whole:
                 around = open_tags[-1] if open_tags else _PAGE
                 marked = around.article is not None
                 own = max(0, len(whole) - linked)
-                lines.append(_Line(whole, len(whole) if marked else own, heading, around.article if marked else around.part,
+                lines.append(_Line(whole, len(whole) if marked else own, heading, top, around.article if marked else around.part,
                                    marked, around.inside))
                 for element in around.inside:
                     element.length += own
             text.clear()
-        linked, heading = 0, False
+        linked, heading, top = 0, False, False
 
     def add(piece: str) -> None:
         nonlocal linked
@@ -186,6 +199,7 @@ def page_lines(html: str) -> list[_Line]:
         if tag in _VOID or rest.endswith("/"):
             continue
         heading |= tag in _HEADINGS
+        top |= tag == "h1"
         main = tag == "main" or bool(rest) and re.search(r"\brole\s*=\s*[\"']?main\b", rest, re.I) is not None
         outer = open_tags[-1] if open_tags else _PAGE
         boilerplate = _boilerplate(tag, rest, main or tag == "article" or outer.article is not None)
@@ -198,10 +212,11 @@ def page_lines(html: str) -> list[_Line]:
                 element.holds |= main or title and element.name
                 element.article |= article
         if boilerplate or tag not in _INLINE | _SELF_CLOSING:
+            part = outer.part if tag in _TEXT_BLOCKS | _INLINE else _Part(tag == "section", outer.part)
             open_tags.append(_Element(
                 tag, outer.hidden or tag in _INLINE and boilerplate is not None,
-                at if article and outer.article is None else outer.article,
-                outer.part if tag in _TEXT_BLOCKS | _INLINE else at, outer.inside + [boilerplate] if boilerplate else outer.inside))
+                part if article and outer.article is None else outer.article, part,
+                outer.inside + [boilerplate] if boilerplate else outer.inside))
     add(html[at:])
     close_line()
 
@@ -216,10 +231,31 @@ def page_lines(html: str) -> list[_Line]:
     return [line for line in lines if not any(left_out(b) for b in line.inside)]
 
 
+def _around(lines: list[_Line], strong: list[int]) -> set[_Part]:
+    """All parts in the smallest element that holds the lines ``strong`` and the title before them."""
+    titles = [at for at in range(strong[0]) if lines[at].title and not lines[at].marked]
+    home, others, part = lines[(titles[-1:] or strong)[0]].part, set(), lines[strong[-1]].part
+    while part:
+        others.add(part)
+        part = part.outer
+    while home not in others or home.section and home.outer:
+        home = home.outer
+    found, known = {home}, {home, None}
+    for line in lines:
+        path, part = [], line.part
+        while part not in known:
+            path.append(part)
+            part = part.outer
+        known.update(path)
+        if part in found:
+            found.update(path)
+    return found
+
+
 def main_text(html: str | None, params: ExtractParams = ExtractParams()) -> str:
     """The blocks of a page's main text, joined by blank lines; empty if it has none."""
     lines = page_lines(html or "")
-    parts: dict[int, list[int]] = {}
+    parts: dict[_Part, list[int]] = {}
     for at, line in enumerate(lines):
         parts.setdefault(line.part, []).append(at)
     sums = {}
@@ -227,12 +263,19 @@ def main_text(html: str | None, params: ExtractParams = ExtractParams()) -> str:
         lengths = [lines[at].length for at in own]
         highest = max(sum(lengths[i:i + params.window]) for i in range(len(own)))
         sums[part] = highest * (params.marked if lines[own[0]].marked else 1)
-    least = params.surge * max(sums.values(), default=0)
+    highest = max(sums.values(), default=0)
+    strong = [at for at, line in enumerate(lines) if line.length and sums[line.part] >= params.surge * highest]
+    around = _around(lines, strong) if strong and not any(lines[at].marked for at in strong) else set()
+
+    def belongs(part: _Part, own: list[int]) -> bool:
+        if part not in around or sums[part] >= params.surge * highest:
+            return sums[part] >= params.surge * highest
+        return strong[0] < own[0] < strong[-1] or sums[part] >= params.beside * highest or any(lines[at].heading for at in own)
 
     kept = set()
     for part, own in parts.items():
         long = [at for at in own if lines[at].length]
-        if long and sums[part] >= least:
+        if long and belongs(part, own):
             kept.update(at for at in own if long[0] <= at <= long[-1])
     found = sorted(kept)
     for before, after in zip([-1, *found], found):

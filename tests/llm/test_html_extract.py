@@ -66,6 +66,20 @@ def test_short_unmarked_texts():
     assert main_text(page) == f"Hi.\n\n{long.strip()}\n\nA link\n\n{long.strip()}"
 
 
+def test_short_sections_of_unmarked_articles_are_kept():
+    long = "A sentence that is long enough to be part of a story. " * 40
+    first, last = "<h2>Before</h2><p>Short.</p>", "<h2>After</h2><p>Also short.</p>"
+    want = f"Before\n\nShort.\n\n{long.strip()}\n\nAfter\n\nAlso short."
+    rest = "<div>Menu</div>", "<div><a href=/>More</a></div><div>(c) Somebody</div>"
+    for tag in ("section", "div"):
+        parts = f"<{tag}>{first}</{tag}><{tag}><p>{long}</p></{tag}><{tag}>{last}</{tag}>"
+        assert main_text(f"<body>{rest[0]}<div><h1>Title</h1>{parts}</div>{rest[1]}") == f"Title\n\n{want}"
+    assert main_text(f"<body>{rest[0]}<div>{parts.replace('div>', 'section>')}</div>{rest[1]}") == want
+    fair = "A section of two hundred characters. " * 6
+    page = f"<body><div><h1>Title</h1><div><p>{long}</p></div><div><p>{fair}</p></div></div>{rest[1]}"
+    assert main_text(page) == f"Title\n\n{long.strip()}\n\n{fair.strip()}"
+
+
 def test_broken_pages_take_no_longer():
     began = time.process_time()
     for page in ("<a b" * 40_000, "<script " * 20_000, "<!x" * 50_000, "<div>text " * 8_000, '<p "' * 30_000):
