@@ -1,6 +1,7 @@
 """Score texts with a probabilistic suffix tree over words.
 
-The tree predicts each word from the longest context it has kept, down to none. A context
+The tree predicts each word from the longest context it has kept, down to none. Contexts grow
+word by word while they occur often enough, up to a given length. A context
 is kept if it occurs often enough and if a divergence test shows that it changes what
 follows, compared with the context one word shorter. Each kept context holds counts of the
 words that follow it; the rest of its mass goes to the shorter context, down to add-one
@@ -34,15 +35,15 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 class TreeParams:
     """``least_count`` occurrences make a context, or a context with the word that follows,
     part of the tree. ``divergence`` is the information (nats per token) a context must add.
-    ``unseen`` is added to the mass left for shorter ones. ``longest`` is the number of words
-    in the longest contexts. Runs with more than the share ``held`` of all tokens are held by
-    every task; this changes no result.
+    ``unseen`` is added to the mass left for shorter ones. ``longest`` is the number of words in the
+    longest contexts; each further word adds about a tenth of what the one before it did. Runs
+    with more than the share ``held`` of all tokens are held by every task; this changes no result.
     """
 
     least_count: int = 3
     divergence: float = 0.02
     unseen: float = 1.0
-    longest: int = 2
+    longest: int = 4
     held: float = 1e-6
 
 
@@ -174,6 +175,8 @@ def fit_tree(texts: DataFrame, vocabulary: DataFrame, params: TreeParams = TreeP
         runs = _count_runs(texts, length + 1, KeyFilter(below), params.least_count)
         runs = (runs.join(below.select(F.col("key").alias("prefix"), F.col("n").alias("total")), "prefix")
                 .join(below.select(F.col("key").alias("suffix"), F.col("chance").alias("shorter")), "suffix").checkpoint())
+        if runs.isEmpty():  # longer ones are no more frequent
+            break
         share = F.col("n") / F.col("total")
         contexts = (runs.groupBy("prefix", "total").agg(F.sum(share * F.log(share / F.col("shorter"))).alias("gain"), F.sum("n").alias("seen"))
                     .where(F.col("gain") >= params.divergence)

@@ -40,11 +40,11 @@ def test_predictions_sum_to_one_and_use_context(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     vocabulary = count_words(frame).checkpoint()
     tree = fit_tree(frame, vocabulary, TreeParams(least_count=2))
-    for level in tree.levels:
+    for words, level in enumerate(tree.levels, 1):
         contexts = defaultdict(list)
         for r in level.where("spare is not null").collect():
             contexts[r["prefix"]].append(r)
-        assert contexts
+        assert contexts or words > 2  # two words back tell everything
         for follows in contexts.values():  # words that never follow share what the shorter context leaves them
             others = 1 - sum(r["shorter"] for r in follows)
             assert sum(r["chance"] for r in follows) + follows[0]["spare"] * others == pytest.approx(1, abs=1e-9)
@@ -58,17 +58,23 @@ def test_scores_follow_the_definition(spark):
     # Made-up texts; every probability is worked out here from plain counts.
     texts = ["a b c a b d", "a b c", "x b d x b d e", "a b c e", "e e e a b", None] * 3
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    counts = Counter(tuple(own[i:i + k]) for own in map(tokens, texts) for k in (1, 2, 3) for i in range(len(own) - k + 1))
+    counts = Counter(tuple(own[i:i + k]) for own in map(tokens, texts) for k in range(1, 6) for i in range(len(own) - k + 1))
     words = {r[0] for r in counts if len(r) == 1}
     total = sum(n for r, n in counts.items() if len(r) == 1) + len(words) + 1
 
+    def gain(context):
+        n = counts[context]
+        follows = {w: counts[*context, w] for w in words if counts[*context, w] >= 3}
+        return follows, sum(c / n * math.log(c / n / chance(context[1:], w)) for w, c in follows.items())
+
     def chance(context, word):
         if not context:
             return (counts[word,] + 1) / total
         shorter, n = chance(context[1:], word), counts[context]
-        follows = {w: counts[*context, w] for w in words if counts[*context, w] >= 3}
-        gain = sum(c / n * math.log(c / n / chance(context[1:], w)) for w, c in follows.items())
-        if n < 3 or gain < 0.02:
+        if n < 3:
+            return shorter
+        follows, more = gain(context)
+        if more < 0.02:
             return shorter
         return follows.get(word, 0) / (n + 1) + (n - sum(follows.values()) + 1) / (n + 1) * shorter
 
@@ -76,10 +82,20 @@ def test_scores_follow_the_definition(spark):
     for held in (1e-6, 0.05, 1.0):  # all, some or no runs held by the tasks
         for r in score_texts(frame, fit_tree(frame, vocabulary, TreeParams(held=held))).collect():
             own = tokens(texts[r["doc_id"]])
-            want = sum(math.log10(chance(tuple(own[max(0, i - 2):i]), w)) for i, w in enumerate(own))
+            want = sum(math.log10(chance(tuple(own[max(0, i - 4):i]), w)) for i, w in enumerate(own))
             assert r["score"] == pytest.approx(want, rel=1e-9)
 
 
+def test_a_word_four_places_back_decides(spark):
+    # Made-up directions that differ in their first and last word only.
+    rows = [(i, f"{side} turn after the {goal}") for i, (side, goal) in enumerate([("left", "bridge"), ("right", "river")] * 50)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    tree = fit_tree(frame, count_words(frame).checkpoint())
+    probe = spark.createDataFrame([(1, "left turn after the bridge"), (2, "left turn after the river")], "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in score_texts(probe, tree).collect()}
+    assert score[1] > score[2] + 1
+
+
 def test_a_sequence_keeps_its_place_in_a_larger_corpus(spark):
     # Made-up filler around a phrase; "turn" alone is mostly followed by "back".
     phrase = [("left turn ahead",)] * 6 + [("right turn back",)] * 200
