@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_PARAMS, SurgeParams
 from ..functions import surge as S
 from ..functions.windows import hour_of
+from .aggregate import alerts_from_counts
 from .ranking import rank_within, top_rank
 
 
@@ -58,6 +59,32 @@ def surge_episodes(alerts: DataFrame) -> DataFrame:
     ).drop("_episode")
 
 
+def surge_supply_response(counts: DataFrame, before: int = 6, after: int = 30,
+                          params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
+    """Mean supply and demand of surging cells, from ``before`` windows ahead of a surge to ``after`` past its start.
+
+    ``usual_supply`` is what the same cells have on average over all windows. A cell has no
+    supply or demand in a window without a row; windows outside the recorded time don't count.
+    """
+    counts = counts.select("window_start", "window_end", "grid_id", "supply", "demand").checkpoint()
+    width = params.window_seconds
+    number = F.floor(F.unix_seconds("window_start") / width)
+    span = counts.agg(F.min(number).alias("first"), F.max(number).alias("last"))
+    usual = counts.groupBy("grid_id").agg(F.sum("supply").alias("all_supply"))
+    surges = surge_episodes(alerts_from_counts(counts, params)).select(
+        "grid_id", F.floor(F.unix_seconds("episode_start") / width).alias("start"))
+    first, last = (span.select(c).scalar() for c in ("first", "last"))
+    watched = (surges.join(usual, "grid_id")
+               .withColumn("window_offset", F.explode(F.sequence(F.lit(-before), F.lit(after))))
+               .withColumn("number", F.col("start") + F.col("window_offset")).where(F.col("number").between(first, last)))
+    seen = watched.join(counts.select("grid_id", number.alias("number"), "supply", "demand"), ["grid_id", "number"], "left")
+    episodes = F.count("*")
+    return seen.groupBy("window_offset").agg(
+        episodes.alias("episodes"), (F.coalesce(F.sum("supply"), F.lit(0)) / episodes).alias("mean_supply"),
+        (F.coalesce(F.sum("demand"), F.lit(0)) / episodes).alias("mean_demand"),
+        (F.sum("all_supply") / episodes / (last - first + 1)).alias("usual_supply"))
+
+
 def latest_surge_per_cell(alerts: DataFrame) -> DataFrame:
     """Each surging cell's most recent alert (window_start is unique per cell)."""
     latest = alerts.groupBy("grid_id").agg(

@@ -20,6 +20,7 @@ from ..operators import quality as Q
 from ..operators import shifts as H
 from ..operators import sketches as K
 from ..operators import variants as V
+from ..session import checkpoint_root
 from ..sources import tables as T
 from . import core
 from .common import all_records, tagged_union
@@ -47,6 +48,12 @@ def surge_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.surge_episodes(core.surge_alerts(spark, tables_dir))
 
 
+def surge_supply_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether surge pricing works: supply and demand of a cell before and after a surge begins there."""
+    checkpoint_root(spark)
+    return R.surge_supply_response(core.supply_demand(spark, tables_dir))
+
+
 def latest_surge_per_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current price map: each surging cell's most recent alert."""
     return R.latest_surge_per_cell(core.surge_alerts(spark, tables_dir))

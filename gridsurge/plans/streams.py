@@ -22,6 +22,7 @@ from ..sources import tables as T
 from ..streaming import jobs as J
 from ..streaming.archive import start_archive_alerts
 from ..streaming.driver_map import read_driver_map, start_driver_map
+from ..streaming.driver_shifts import shift_stream
 from ..streaming.replay import RecordedClockReplay
 from ..streaming.sources import landed_lines, live_clock
 
@@ -29,6 +30,8 @@ DEFAULT_STOP = dt.datetime(2025, 3, 11, 17, 30, tzinfo=dt.timezone.utc)
 DRIVERS, REQUESTS = "drivers", "requests"
 PRICED_COUNTS = ("window_start timestamp, window_end timestamp, grid_id string, supply long, demand long, "
                  "multiplier double, message string")
+SHIFTS = ("driver_id long, shift_start timestamp, shift_end timestamp, pings long, cells long, "
+          "first_cell string, last_cell string")
 
 
 def _replay(spark: SparkSession, tables_dir: str, work: str, params: SurgeParams,
@@ -203,6 +206,24 @@ def live_driver_map(spark: SparkSession, tables_dir: str, stops: tuple[dt.dateti
     return read_driver_map(spark, f"{work}/map")
 
 
+def driver_shifts(spark: SparkSession, tables_dir: str, silence_seconds: int = 120, stops: tuple[dt.datetime, ...] = (DEFAULT_STOP,),
+                  params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
+    """When drivers came online and went silent, and where, each shift as it ended; across a stop and restart."""
+    configure(spark)
+    work = new_work_dir(spark, "driver-shifts")
+    replay = RecordedClockReplay(spark, {DRIVERS: T.driver_records(spark, tables_dir)}, f"{work}/landing", window_seconds=silence_seconds)
+    sink = _sink(work, "out")
+
+    def start():
+        return J.start_append(shift_stream(replay.stream(DRIVERS), replay.clock(), silence_seconds, params), sink)
+
+    for stop in stops:
+        replay.run([start], until=stop)
+    replay.run([start])
+    replay.go_idle([start])
+    return spark.read.schema(SHIFTS).parquet(sink.path)
+
+
 def archive_replay_stream(spark: SparkSession, tables_dir: str, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
     """Surge alerts of the archived hour from its files arriving in two drops, in no order of time."""
     configure(spark)

@@ -233,3 +233,20 @@ def test_neighbourhood_pressure(spark, tables, counts, alerts):
     got = {(r.window_start, r.grid_id): (r.zone_supply, r.zone_demand, r.zone_cells)
            for r in reports.neighbourhood_pressure(spark, tables).collect()}
     assert got == expected
+
+
+def test_surge_supply_response(spark, tables, counts, alerts):
+    ten = dt.timedelta(seconds=10)
+    windows = [w for w, _ in counts]
+    first, last = min(windows), max(windows)
+    usual = {}
+    for (_, g), (supply, _) in counts.items():
+        usual[g] = usual.get(g, 0) + supply / ((last - first) / ten + 1)
+    starts = [(w, g) for w, g in alerts if (w - ten, g) not in alerts]
+    expected = {}
+    for offset in range(-6, 31):
+        seen = [(*counts.get((w + offset * ten, g), (0, 0)), usual[g]) for w, g in starts if first <= w + offset * ten <= last]
+        if seen:
+            expected[offset] = (len(seen), *(pytest.approx(sum(column) / len(seen)) for column in zip(*seen)))
+    got = {r.window_offset: tuple(r[1:]) for r in reports.surge_supply_response(spark, tables).collect()}
+    assert got == expected
