@@ -26,7 +26,7 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: The split pattern of byte-level BPE, for pieces that are encoded one by one.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SLOT_BITS = 20
-_HELD_IDS = 8_000_000
+_HELD_IDS = 2_000_000
 
 
 @cache
@@ -101,8 +101,8 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self.keys = np.zeros(1 << _SLOT_BITS, np.uint64)
-        self.first = np.zeros(1 << _SLOT_BITS, np.int64)
-        self.count = np.zeros(1 << _SLOT_BITS, np.int64)
+        self.first = np.zeros(1 << _SLOT_BITS, np.int32)
+        self.count = np.zeros(1 << _SLOT_BITS, np.int32)
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
 
     def _learn(self, chars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
