@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from gridsurge.llm.families import (
     SimilarityParams, chains, exact_links, named_components, set_hash, shingle_sets, signed, texts_of, whole_groups, work_units)
+from gridsurge.llm.repeats import repeated_keys
 from gridsurge.llm.words import mix
 from gridsurge.operators.components import connected_components
 from gridsurge.session import checkpoint_root
@@ -144,19 +145,28 @@ def _segment_keys(shingles: np.ndarray, band: int, costs: np.ndarray, params: Si
 
 
 def _indexed(docs: DataFrame, costs, params: SimilarityParams) -> DataFrame:
-    """Rows (key, set_id) of the index over all documents; copies read together are indexed once."""
+    """Rows (key, set_id) of the index, for keys that come up twice; copies read together are indexed once.
+
+    Most keys belong to one set and link nothing, so they never leave the task that finds them.
+    """
+
+    def entries(batch):
+        for _, values, bounds in shingle_sets(batch.column(0), params.words):
+            ids, fresh = np.unique(set_hash(values, bounds), return_index=True)
+            keys = [index_keys(values[a:b], costs.value, params) for a, b in zip(bounds[fresh], bounds[fresh + 1])]
+            yield np.concatenate(keys), np.repeat(ids, [len(k) for k in keys])
+
+    texts = docs.select("text")
+    shared = docs.sparkSession.sparkContext.broadcast(repeated_keys(texts, lambda batch: (keys for keys, _ in entries(batch)), 2))
 
     def scan(batches):
         for batch in batches:
-            for _, values, bounds in shingle_sets(batch.column(0), params.words):
-                ids, fresh = np.unique(set_hash(values, bounds), return_index=True)
-                keys = [index_keys(values[a:b], costs.value, params) for a, b in zip(bounds[fresh], bounds[fresh + 1])]
-                sizes = [len(k) for k in keys]
-                if sum(sizes):
-                    yield pa.RecordBatch.from_arrays(
-                        [signed(np.concatenate(keys)), signed(np.repeat(ids, sizes))], ["key", "set_id"])
-
-    return docs.select("text").mapInArrow(scan, "key long, set_id long")
+            for keys, ids in entries(batch):
+                kept = shared.value.may_hold(keys)
+                if kept.any():
+                    yield pa.RecordBatch.from_arrays([signed(keys[kept]), signed(ids[kept])], ["key", "set_id"])
+
+    return texts.mapInArrow(scan, "key long, set_id long")
 
 
 def near_profiles(profiles: np.ndarray, sizes: np.ndarray, blocks: np.ndarray, params: SimilarityParams) -> np.ndarray:
