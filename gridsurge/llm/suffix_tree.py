@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridsurge.llm.repeats import KeyFilter, repeated_keys
 from gridsurge.llm.words import SPACED, mix, run_starts, word_slices
 from gridsurge.session import checkpoint_root
 
@@ -77,22 +78,6 @@ class HashIndex:
         return out
 
 
-class KeyFilter:
-    """Tells which 64-bit keys may be in a table: never misses one, and lets few others pass."""
-
-    def __init__(self, table: DataFrame, most_bits: int = 29):
-        self.bits = min(most_bits, max(10, (16 * table.count()).bit_length()))
-        place = F.shiftrightunsigned("key", 64 - self.bits)
-        found = table.groupBy(F.shiftright(place, 5).alias("at")).agg(
-            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(31).cast("int"))).alias("set")).toArrow()
-        self.cells = np.zeros(1 << (self.bits - 5), np.uint32)
-        self.cells[found["at"].to_numpy()] = found["set"].to_numpy().astype(np.uint32)
-
-    def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        place = keys >> np.uint64(64 - self.bits)
-        return (self.cells[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32) & np.uint32(1)).astype(bool)
-
-
 def _tokens(texts: pa.Array):
     """Token hashes with the end of each text, as (first row, tokens, row bounds) per slice."""
     for part in word_slices(texts, SPACED):
@@ -135,31 +120,46 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(scan, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def _count_runs(texts: DataFrame, length: int, frequent: KeyFilter, least: int) -> DataFrame:
-    """Runs of ``length`` tokens that occur ``least`` times: ``key``, ``prefix``, ``suffix``, ``n``.
+def _common_runs(texts: DataFrame, length: int, frequent: KeyFilter, least: int) -> DataFrame:
+    """Counts per slice of text (``prefix``, ``suffix``, ``n``) of the runs that occur ``least`` times, and of few others.
 
-    A run is no more frequent than its parts, so only runs of ``frequent`` parts are counted.
+    A run is no more frequent than its parts, so only runs of ``frequent`` parts are looked at.
     """
     held = texts.sparkSession.sparkContext.broadcast(frequent)
 
+    def runs(batch):
+        for _, keys, bounds in _tokens(batch.column(0)):
+            for _ in range(length - 2):
+                keys = run_keys(keys[:-1], keys[1:])
+            starts = run_starts(bounds, length)
+            common = held.value.may_hold(keys)
+            starts = starts[common[starts] & common[starts + 1]]
+            yield keys[starts], keys[starts + 1]
+
+    often = texts.sparkSession.sparkContext.broadcast(
+        repeated_keys(texts.select("text"), lambda batch: (run_keys(*run) for run in runs(batch)), least))
+
     def scan(batches):
         for batch in batches:
-            for _, keys, bounds in _tokens(batch.column(0)):
-                for _ in range(length - 2):
-                    keys = run_keys(keys[:-1], keys[1:])
-                starts = run_starts(bounds, length)
-                common = held.value.may_hold(keys)
-                starts = starts[common[starts] & common[starts + 1]]
-                _, at, counts = np.unique(run_keys(keys[starts], keys[starts + 1]), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys[starts[at]].view(np.int64)), pa.array(keys[starts[at] + 1].view(np.int64)),
+            for first, last in runs(batch):
+                keys = run_keys(first, last)
+                kept = np.flatnonzero(often.value.may_hold(keys))
+                _, at, counts = np.unique(keys[kept], return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(first[kept[at]].view(np.int64)), pa.array(last[kept[at]].view(np.int64)),
                                                   pa.array(counts)], ["prefix", "suffix", "n"])
 
+    return texts.select("text").mapInArrow(scan, "prefix long, suffix long, n long")
+
+
+def _count_runs(texts: DataFrame, length: int, frequent: KeyFilter, least: int) -> DataFrame:
+    """Runs of ``length`` tokens that occur ``least`` times: ``key``, ``prefix``, ``suffix``, ``n``."""
+
     def name(batches):
         for batch in batches:
             first, last = (batch.column(c).to_numpy().view(np.uint64) for c in (0, 1))
             yield pa.RecordBatch.from_arrays([pa.array(run_keys(first, last).view(np.int64)), *batch.columns], ["key", "prefix", "suffix", "n"])
 
-    return (texts.select("text").mapInArrow(scan, "prefix long, suffix long, n long").groupBy("prefix", "suffix")
+    return (_common_runs(texts, length, frequent, least).groupBy("prefix", "suffix")
             .agg(F.sum("n").alias("n")).where(F.col("n") >= least).mapInArrow(name, "key long, prefix long, suffix long, n long"))
 
 

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from gridsurge.llm.queries import language_model_scores
-from gridsurge.llm.suffix_tree import HashIndex, TreeParams, count_words, fit_tree, score_texts
+from gridsurge.llm.repeats import KeyFilter
+from gridsurge.llm.suffix_tree import HashIndex, TreeParams, _common_runs, count_words, fit_tree, score_texts
 
 
 def tokens(text):
@@ -121,3 +122,11 @@ def test_hash_index():
     index = HashIndex(keys)
     assert (index.find(keys) == np.arange(5000)).all()
     assert (index.find(keys + np.uint64(5000)) == -1).all()
+
+
+def test_rare_runs_are_not_moved(spark):
+    # Made-up texts of common words in no common order.
+    rng = np.random.default_rng(4)
+    texts = spark.createDataFrame([(" ".join(f"w{n}" for n in rng.integers(0, 300, 200)),) for _ in range(300)], "text string")
+    words = KeyFilter(count_words(texts).withColumnRenamed("token", "key"))
+    assert _common_runs(texts, 3, words, 3).count() < 6000  # of about 60,000
