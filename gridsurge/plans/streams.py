@@ -224,6 +224,17 @@ def driver_shifts(spark: SparkSession, tables_dir: str, silence_seconds: int = 1
     return spark.read.schema(SHIFTS).parquet(sink.path)
 
 
+def land_archive_files(lines: DataFrame, path: str) -> None:
+    """Add archive files to a folder, each file's lines in order.
+
+    Lines are sorted to be written, so they are first dealt into parts of bounded size:
+    one stored file may hold the whole archive, and would otherwise be sorted by one task.
+    """
+    (lines.select("file_name", "line_no", "line").hint("rebalance", "file_name", "line_no")
+     .sortWithinPartitions("file_name", "line_no").select("file_name", "line")
+     .write.mode("append").partitionBy("file_name").text(path))
+
+
 def archive_replay_stream(spark: SparkSession, tables_dir: str, params: SurgeParams = DEFAULT_PARAMS) -> DataFrame:
     """Surge alerts of the archived hour from its files arriving in two drops, in no order of time."""
     configure(spark)
@@ -231,7 +242,7 @@ def archive_replay_stream(spark: SparkSession, tables_dir: str, params: SurgePar
     archive = T.archive_lines(spark, tables_dir)
     first_drop = F.pmod(F.hash("file_name"), F.lit(2)) == 0
     for drop in (first_drop, ~first_drop):
-        archive.where(drop).select("file_name", "line").write.mode("append").partitionBy("file_name").text(f"{work}/files")
+        land_archive_files(archive.where(drop), f"{work}/files")
         start_archive_alerts(landed_lines(spark, f"{work}/files"), f"{work}/staged", f"{work}/alerts",
                              f"{work}/checkpoint", params).awaitTermination()
     return read_alert_table(spark, f"{work}/alerts").select(*ALERT_COLUMNS)

@@ -37,7 +37,7 @@ def start_archive_alerts(lines: DataFrame, staged: str, table: str, checkpoint:
          .parquet(f"{staged}/batch={batch_id}"))
         records = spark.read.schema(STAGED).parquet(staged)
         hours = records.where(F.col("batch") == batch_id).select("hour").distinct().checkpoint()
-        touched = records.join(hours, "hour", "left_semi")
+        touched = records.join(F.broadcast(hours), "hour", "left_semi")  # else one task gets all records of an hour
         W.backfill_alerts(spark, alerts_from_envelopes(touched, params), table, hours)
 
     return (lines.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)

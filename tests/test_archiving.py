@@ -6,6 +6,7 @@ import pytest
 
 from gridsurge.operators.archiving import archive_records, read_archive
 from gridsurge.plans.archive import archive_topics
+from gridsurge.plans.streams import land_archive_files
 from gridsurge.sources.archive import archive_json_read
 
 from . import reference as ref
@@ -46,3 +47,20 @@ def test_lines_survive_any_payload_and_a_partly_deleted_topic(spark, tmp_path):
     assert {json.loads(line)["topic"] for f in files for line in f.read_text("utf-8").split("\n") if line} == {"topic=a/b c"}
     lines = spark.read.text(path).selectExpr("'f' as file_name", "0L as line_no", "value as line")
     assert archive_json_read(lines).count() == len(payloads)
+
+
+def test_one_large_archive_file_is_landed_by_several_tasks(spark, tmp_path):
+    """Made-up lines that one task reads; each part lands in order and none is lost."""
+    lines = spark.range(1, 4001, numPartitions=1).selectExpr("'a' as file_name", "int(id) as line_no", "string(id) as line")
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8kb", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name, size in sizes.items():
+            spark.conf.set(name, size)
+        land_archive_files(lines, str(tmp_path / "files"))
+    finally:
+        for name, size in before.items():
+            spark.conf.set(name, size)
+    parts = [[int(n) for n in f.read_text().split()] for f in (tmp_path / "files").rglob("part-*")]
+    assert len(parts) > 1 and all(part == sorted(part) for part in parts)
+    assert sorted(n for part in parts for n in part) == list(range(1, 4001))
