@@ -21,7 +21,7 @@ from gridsurge.llm.jaccard_join import drop_near_duplicates
 from gridsurge.llm.packing import pack_pieces, token_pieces
 from gridsurge.llm.queries import default_tokenizer
 from gridsurge.llm.toxicity import drop_toxic, fit_toxicity
-from gridsurge.session import new_work_dir
+from gridsurge.session import brief_shuffles, new_work_dir
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -58,6 +58,8 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "corpus-pipeline")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for number, (name, stage) in enumerate(STAGES):
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}-{name}")
+        kept = stage(spark, docs, tables_dir)
+        with brief_shuffles(spark):
+            kept.select("*").write.parquet(f"{folder}/{number}-{name}")
         docs = spark.read.parquet(f"{folder}/{number}-{name}")
     return docs

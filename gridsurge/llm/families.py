@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from gridsurge.llm.words import SPACED, mix, sequence_hashes, word_slices
 from gridsurge.operators.components import connected_components
+from gridsurge.session import stored
 
 #: A family is cut into this many blocks, unless they would exceed BLOCK_SETS or BLOCK_SHINGLES.
 FAMILY_BLOCKS, LEAST_BLOCK, BLOCK_SETS, BLOCK_SHINGLES = 16, 128, 4096, 400_000
@@ -118,7 +119,7 @@ def work_units(members: DataFrame, params: SimilarityParams) -> DataFrame:
         *[F.greatest("first", F.least("last", F.col("class") + step)) for step in (0, 1)])))
     ranges = F.coalesce(ranges, F.array(F.lit(0).cast("long")))
     split = (members.join(sizes, "family").withColumn("range", F.explode(ranges))
-             .select("doc_id", "set_id", "n_shingles", F.xxhash64("family", "range").alias("range")).checkpoint())
+             .select("doc_id", "set_id", "n_shingles", F.xxhash64("family", "range").alias("range")).transform(stored))
 
     counts = split.groupBy("range").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
     block_size = F.greatest(F.lit(LEAST_BLOCK), F.least(F.lit(BLOCK_SETS), F.ceil(F.col("sets") / FAMILY_BLOCKS)))
@@ -218,25 +219,34 @@ def _block(blocks: str) -> Column:
     return F.pmod(F.xxhash64("set_id"), F.col(blocks)).cast("int")
 
 
+def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with the component (``label``) that each set is in so far."""
+    found = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), F.col("component").alias("label"))
+    return members.join(found, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+
+
 def exact_links(docs: DataFrame, members: DataFrame, params: SimilarityParams) -> DataFrame:
     """Edges that connect just the sets connected by true links, for the sets of all families.
 
-    Each block of a family is solved by itself first. In a family of near copies hardly
+    Each block of a family is solved by itself first. Then the family is dealt into other
+    blocks, which joins the components of the first ones. In a family of near copies hardly
     anything is left apart by then, and only sets outside the largest component of their
-    family are compared with the other blocks. So most texts are moved twice, however large
+    family are compared with all blocks. So most texts are moved a few times, however large
     their family is.
     """
     sizes = members.groupBy("family").agg(F.count("*").alias("sets"), _block_count().alias("blocks")).where("sets > 1")
-    dealt = members.join(sizes, "family").withColumn("block", _block("blocks")).checkpoint()
+    dealt = members.join(sizes, "family").withColumn("block", _block("blocks")).transform(stored)
     alone = dealt.select("doc_id", "set_id", F.lit(0).alias("side"), F.col("set_id").alias("label"),
                          F.xxhash64("family", "block").alias("unit"))
-    links = _linked_in_units(alone, docs, params).checkpoint()
+    links = _linked_in_units(alone, docs, params).transform(stored)
 
     cut = dealt.where("blocks > 1")
     if cut.isEmpty():
         return links
-    found = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), "component")
-    cut = cut.join(found, "set_id", "left").withColumn("label", F.coalesce("component", "set_id")).checkpoint()
+    again = _labelled(cut, links).select("doc_id", "set_id", F.lit(0).alias("side"), "label", F.xxhash64(
+        "family", F.pmod(F.xxhash64("set_id", "blocks"), F.col("blocks")).cast("int")).alias("unit"))
+    links = links.unionByName(_linked_in_units(again, docs, params)).transform(stored)
+    cut = _labelled(cut, links).transform(stored)
     largest = cut.groupBy("family", "label").agg(F.count("*").alias("sets")).groupBy("family").agg(
         F.max_by("label", F.struct("sets", "label")).alias("largest"))
     apart = cut.join(largest, "family").where("label <> largest")

@@ -10,9 +10,10 @@ that, at least one segment holds the same shingles in both (pigeonhole).
    shingles. Sets close to a band's lower edge are also indexed in the band below,
    where their smaller partners are.
 2. *Cost-based allocation.* Of all segment subsets a set has, it indexes only as
-   many as the pigeonhole argument needs, in one global order that puts subsets
-   made of frequent shingles (common passages, licence lines) last. Very small
-   sets are indexed whole, with every one-deletion neighbour.
+   many as the pigeonhole argument needs, in one global order that puts subsets made of
+   frequent shingles (common passages, licence lines) last, and before them those of a single
+   shingle, which unrelated long texts often share. Very small sets are indexed whole, with
+   every one-deletion neighbour.
 3. *Families.* Sets that share an index key are chained, not paired, and the
    connected components of these chains bound where links can be.
 4. *Profiles.* Passages that many documents share chain unrelated sets into large
@@ -40,14 +41,15 @@ from gridsurge.llm.families import (
 from gridsurge.llm.repeats import repeated_keys
 from gridsurge.llm.words import mix
 from gridsurge.operators.components import connected_components
-from gridsurge.session import checkpoint_root
+from gridsurge.session import checkpoint_root, stored
 
 #: Size of the smallest banded set; smaller ones are indexed whole.
 SMALL_SET = 8
 #: Each band's sets are at most this many times as large as its smallest.
 BAND_GROWTH = 1.25
-#: Segments of a band beyond what the pigeonhole argument needs, as a share of it.
-SPARE_SEGMENTS = 0.12
+#: Segments of a band beyond what the pigeonhole argument needs, as a share of it. So many
+#: that those with a single shingle can be left out.
+SPARE_SEGMENTS = 0.2
 #: Shingle frequencies are counted in 2**SLOT_BITS slots.
 SLOT_BITS = 18
 #: Cells of the histogram that stands for a set before it is compared in full.
@@ -137,7 +139,8 @@ def _segment_keys(shingles: np.ndarray, band: int, costs: np.ndarray, params: Si
     starts = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
     keys = mix(np.add.reduceat(mix(shingles), starts) + (segment[starts] + (band << 32)).astype(np.uint64))
     price = np.minimum.reduceat(costs[_slot(shingles)], starts)
-    chosen = keys[np.lexsort((keys, price))[:need]]
+    single = np.diff(np.append(starts, len(shingles))) == 1
+    chosen = keys[np.lexsort((keys, single, price))[:need]]
     if len(chosen) < need:  # empty segments agree in many sets, so they come last
         empty = np.setdiff1d(np.arange(segments), segment)[:need - len(chosen)]
         chosen = np.append(chosen, mix((empty + ((band + 1) << 40)).astype(np.uint64)))
@@ -231,14 +234,14 @@ def similarity_components(docs: DataFrame, params: SimilarityParams = Similarity
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    described = _describe(docs, params).checkpoint()
+    described = _describe(docs, params).transform(stored)
     costs = spark.sparkContext.broadcast(_slot_costs(described))
     families = connected_components(chains(_indexed(docs, costs, params)), "a", "b")
 
     rows = described.where("slot is null").select("doc_id", "n_shingles", "set_id")
     nodes = rows.where("set_id is not null").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     members = nodes.join(families.select(F.col("node").alias("set_id"), F.col("component").alias("family")), "set_id")
-    members = _split_families(docs, members.checkpoint(), params).checkpoint()
+    members = _split_families(docs, members.transform(stored), params).transform(stored)
     links = exact_links(docs, members, params)
     return named_components(rows, nodes, links)
 

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridsurge.session import brief_shuffles, stored
+
 #: A mark is the first PART_BITS + 24 bits of a key; marks with the same first PART_BITS form a part.
 PART_BITS = 12
 #: Keys that a task holds before it packs them.
@@ -28,8 +30,9 @@ class KeyFilter:
     def __init__(self, table: DataFrame, most_bits: int = 29):
         self.bits = min(most_bits, max(10, (16 * table.count()).bit_length()))
         place = F.shiftrightunsigned("key", 64 - self.bits)
-        found = table.groupBy(F.shiftright(place, 5).alias("at")).agg(
-            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(31).cast("int"))).alias("set")).toArrow()
+        with brief_shuffles(table.sparkSession):
+            found = table.groupBy(F.shiftright(place, 5).alias("at")).agg(
+                F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(31).cast("int"))).alias("set")).toArrow()
         self.cells = np.zeros(1 << (self.bits - 5), np.uint32)
         self.cells[found["at"].to_numpy()] = found["set"].to_numpy().astype(np.uint32)
 
@@ -93,4 +96,4 @@ def repeated_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[
             yield repeated(part, packed)
 
     return KeyFilter(rows.mapInArrow(scan, "part int, marks binary").repartition("part").sortWithinPartitions("part")
-                     .mapInArrow(count, "key long").checkpoint())
+                     .mapInArrow(count, "key long").transform(stored))

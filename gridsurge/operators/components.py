@@ -16,7 +16,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridsurge.session import checkpoint_root
+from gridsurge.session import checkpoint_root, stored
 
 
 #: Edges that one task reads; a small graph is not spread over hundreds of tasks and shuffle files.
@@ -29,13 +29,13 @@ HUB_SHARE = 0.001
 
 def _kept(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The edges, checkpointed, and their hubs (``node``) if there are any."""
-    links = links.checkpoint()
+    links = links.transform(stored)
     count = links.count()
     links = links.coalesce(max(1, math.ceil(count / EDGES_PER_TASK)))
     if count <= EDGES_PER_TASK:
         return links, None
     ends = links.select(F.explode(F.array("high", "low")).alias("node"))
-    hubs = ends.groupBy("node").count().where(F.col("count") > max(EDGES_PER_TASK, HUB_SHARE * count)).select("node").checkpoint()
+    hubs = ends.groupBy("node").count().where(F.col("count") > max(EDGES_PER_TASK, HUB_SHARE * count)).select("node").transform(stored)
     return links, None if hubs.isEmpty() else hubs
 
 

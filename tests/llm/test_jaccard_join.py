@@ -5,7 +5,8 @@ import numpy as np
 
 from gridsurge.operators.components import connected_components
 from gridsurge.llm import families
-from gridsurge.llm.jaccard_join import similarity_components
+from gridsurge.llm.families import SimilarityParams
+from gridsurge.llm.jaccard_join import SLOT_BITS, index_keys, similarity_components
 from gridsurge.llm.queries import near_duplicate_components
 
 
@@ -141,3 +142,14 @@ def test_components_of_random_graphs(spark):
     got = connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()
     assert {r["node"]: r["component"] for r in got} == {n: c for n, c in root.items() if n not in alone}
     assert len(got) == len(root) - len(alone)
+
+
+def test_long_texts_with_one_passage_in_common_are_no_candidates():
+    rng = np.random.default_rng(3)
+    passage = rng.integers(1, 1 << 63, 11, dtype=np.uint64)
+    costs, seen, shared = np.zeros(1 << SLOT_BITS, np.int64), set(), 0
+    for _ in range(150):
+        keys = set(index_keys(np.append(passage, rng.integers(1, 1 << 63, 3000, dtype=np.uint64)), costs, SimilarityParams()).tolist())
+        shared += len(keys & seen)
+        seen |= keys
+    assert shared <= 10
