@@ -16,16 +16,17 @@ most frequent runs are also held by every task, which saves moving them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridsurge.llm.repeats import KeyFilter, repeated_keys
 from gridsurge.llm.words import SPACED, mix, run_starts, word_slices
-from gridsurge.session import checkpoint_root
+from gridsurge.session import checkpoint_root, stored
 
 #: Stands for the end of a text, which counts as a token.
 END = np.uint64(0x5E4D)
@@ -92,7 +93,7 @@ def run_keys(first: np.ndarray, last: np.ndarray) -> np.ndarray:
 @dataclass
 class SuffixTree:
     """``levels`` holds, per context length, every run (``key``) of a context (``prefix``) and a
-    word with its count ``n``, its probability ``chance`` and the one after the shorter context
+    word with its count ``n``, the context's ``total``, its probability ``chance`` and the one after the shorter context
     (``shorter``); ``spare`` is the share a kept context leaves to the shorter one, else null.
     ``weights`` has what each word or run adds to the score of a text.
     """
@@ -173,28 +174,30 @@ def fit_tree(texts: DataFrame, vocabulary: DataFrame, params: TreeParams = TreeP
     weights = vocabulary.select(F.col("token").alias("key"), "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).alias("extra"))
     for length in range(1, params.longest + 1):
         runs = _count_runs(texts, length + 1, KeyFilter(below), params.least_count)
-        runs = (runs.join(below.select(F.col("key").alias("prefix"), F.col("n").alias("total")), "prefix")
-                .join(below.select(F.col("key").alias("suffix"), F.col("chance").alias("shorter")), "suffix").checkpoint())
-        if runs.isEmpty():  # longer ones are no more frequent
-            break
-        share = F.col("n") / F.col("total")
-        contexts = (runs.groupBy("prefix", "total").agg(F.sum(share * F.log(share / F.col("shorter"))).alias("gain"), F.sum("n").alias("seen"))
-                    .where(F.col("gain") >= params.divergence)
-                    .select("prefix", "total", ((F.col("total") - F.col("seen") + params.unseen) / (F.col("total") + params.unseen)).alias("spare"))
-                    .checkpoint())
+        runs = (runs.join(below.select(F.col("key").alias("suffix"), F.col("chance").alias("shorter")), "suffix")
+                .join(below.select(F.col("key").alias("prefix"), F.col("n").alias("total")), "prefix"))
+        share, context = F.col("n") / F.col("total"), Window.partitionBy("prefix")
+        gain = F.sum(share * F.log(share / F.col("shorter"))).over(context)
+        spare = (F.col("total") - F.sum("n").over(context) + params.unseen) / (F.col("total") + params.unseen)
         chance = F.col("n") / (F.col("total") + params.unseen) + F.col("spare") * F.col("shorter")
-        level = runs.join(contexts.drop("total"), "prefix", "left").select(
-            "key", "prefix", "n", "shorter", "spare", F.coalesce(chance, "shorter").alias("chance")).checkpoint()
+        level = runs.withColumn("spare", F.when(gain >= params.divergence, spare)).select(
+            "key", "prefix", "total", "n", "shorter", "spare", F.coalesce(chance, "shorter").alias("chance")).transform(stored)
+        if level.isEmpty():  # longer runs are no more frequent
+            break
         tree.levels.append(level)
         none = F.lit(0).alias("known"), F.lit(0.0).alias("base")
         weights = weights.unionAll(level.where("spare is not null").select(
             "key", "n", *none, F.log10(F.col("chance") / F.col("shorter") / F.col("spare")).alias("extra")))
+        contexts = level.where("spare is not null").select("prefix", "total", "spare").distinct()
         weights = weights.unionAll(contexts.select("prefix", "total", *none, F.log10("spare")))
         below = level.select("key", "n", "chance")
-    tree.weights = weights.groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("known", "base", "extra"))).checkpoint()
+    tree.weights = weights.groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("known", "base", "extra"))).transform(stored)
     return tree
 
 
+#: Rarer runs are looked up in so many steps, by key, so that only one share of them is on disk at a time.
+LOOKUP_STEPS = 4
+
 _SCORED = "row long, doc_id long, n_tokens long, known long, base double, extra double, others array<long>"
 
 
@@ -241,9 +244,12 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
                 row += rows
 
     names = [c.split()[0] for c in _SCORED.split(", ")]
-    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, _SCORED).checkpoint()
-    found = (scored.select("row", F.explode("others").alias("key")).join(rest, "key")
-             .groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in columns)))
+    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, _SCORED).transform(stored)
+    away = scored.select("row", F.explode("others").alias("key"))
+    step = F.pmod("key", F.lit(LOOKUP_STEPS))
+    parts = [away.where(step == k).join(rest.where(step == k), "key").groupBy("row").agg(*(F.sum(c).alias(c) for c in columns))
+             .transform(stored) for k in range(LOOKUP_STEPS)]
+    found = reduce(DataFrame.unionByName, parts).groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in columns))
     known, base, extra = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0)) for c in columns)
     base -= F.col("n_tokens") * F.log10(F.lit(tree.root_total))
     return scored.join(found, "row", "left").select(
