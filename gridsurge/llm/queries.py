@@ -21,7 +21,7 @@ from gridsurge.llm.suffix_tree import count_words, fit_tree, score_texts
 from gridsurge.llm.topk_search import nearest_vectors, quantized
 from gridsurge.llm.toxicity import fit_toxicity, is_toxic, with_toxicity
 from gridsurge.llm.url_filter import UrlRule, judge_urls, page_links
-from gridsurge.session import checkpoint_root
+from gridsurge.session import checkpoint_root, packed
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -104,7 +104,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = fold_of("doc_id", 7) == 2
     checkpoint_root(spark)
     training = docs.where(~held_out)
-    vocabulary = count_words(training).checkpoint()
+    vocabulary = packed(count_words(training))
     tree = fit_tree(training, vocabulary)
     return score_texts(docs, tree).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"),

@@ -28,7 +28,8 @@ class KeyFilter:
     """Tells which 64-bit keys may be in a table: never misses one, and lets few others pass."""
 
     def __init__(self, table: DataFrame, most_bits: int = 29):
-        self.bits = min(most_bits, max(10, (16 * table.count()).bit_length()))
+        self.size = table.count()
+        self.bits = min(most_bits, max(10, (16 * self.size).bit_length()))
         place = F.shiftrightunsigned("key", 64 - self.bits)
         with brief_shuffles(table.sparkSession):
             found = table.groupBy(F.shiftright(place, 5).alias("at")).agg(
