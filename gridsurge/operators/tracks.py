Driver tracks: deal pings out by driver once instead of four times

Symptom: driver_tracks wrote 381 MB of shuffle data for 0.05 GB of pings (2.03 million records).
Evidence: it numbered each driver's pings, dealt them out again in numbered blocks to find glitches, and repeated both to measure steps; the driver's status went along unused.
Fix: glitches and steps are found in one pass over blocks of time, and only the pings near the ends of a block are put side by side per driver afterwards; unused columns are dropped before the first shuffle.
Effect: at 1 GB of input CPU 874 -> 719 s, shuffle 3.88 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 243 -> 268 MB; at 6 GB of input CPU 4054 -> 3097 s, shuffle 24.16 -> 10.57 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.25 GB, longest task 47 -> 45 s, peak JVM execution memory of a task 436 -> 503 MB; with hot keys, at 1 GB of input CPU 928 -> 708 s, shuffle 3.88 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 243 -> 268 MB.

@@ -1,8 +1,9 @@
 """Position tracks of drivers without GPS glitches.
 
-A ping is judged by its neighbours. A driver's pings are numbered first, then cut into
-blocks of equal length that also hold copies of the pings just outside, so even a handset
-that floods the topic is spread over many tasks.
+A ping is judged by its neighbours and measured from the driver's sound ping before it.
+Pings are looked at in blocks of time, so even a handset that floods the topic is spread
+over many tasks. Only a few pings near the ends of a block depend on other blocks. They
+are then put side by side per driver and looked at once more.
 """
 
 from __future__ import annotations
@@ -15,26 +16,33 @@ from ..functions.windows import floor_to
 from ..session import checkpoint_root
 from .dispatch import SLICE_SECONDS
 
-#: Pings of one driver that are looked at together.
-BLOCK = 10_000
+#: Seconds of one driver's pings that are looked at together.
+BLOCK = SLICE_SECONDS
 _COLUMNS = ["driver_id", "topic_partition", "record_offset", "arrival_ts", "lat", "lon"]
 
 
-def _in_blocks(pings: DataFrame, reach: int) -> DataFrame:
-    """Pings with their number ``nth`` per driver and their ``block``.
+def _in_order(*by: str):
+    return Window.partitionBy("driver_id", "placed", *by).orderBy("arrival_ts", "topic_partition", "record_offset")
 
-    A ping within ``reach`` of another block is there as well, as a copy that is not ``own``.
-    """
-    rows = pings.withColumn("slice", floor_to("arrival_ts", SLICE_SECONDS))
-    earlier = Window.partitionBy("driver_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = rows.groupBy("driver_id", "slice").agg(F.count("*").alias("size")).select(
-        "driver_id", "slice", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
-    order = Window.partitionBy("driver_id", "slice").orderBy("arrival_ts", "topic_partition", "record_offset")
-    numbered = rows.withColumn("within", F.row_number().over(order)).join(sizes, ["driver_id", "slice"]).withColumn(
-        "nth", F.col("before") + F.col("within"))
-    blocks = F.array_distinct(F.array(*[F.floor((F.col("nth") + step) / BLOCK) for step in (-reach, 0, reach)]))
-    return numbered.select(*pings.columns, "nth", F.explode(blocks).alias("block")).withColumn(
-        "own", F.col("block") == F.floor(F.col("nth") / BLOCK))
+
+def _fewer_around(count: int, order) -> F.Column:
+    """Whether fewer than ``count`` pings come before a ping, or after it."""
+    return F.lag("placed", count).over(order).isNull() | F.lead("placed", count).over(order).isNull()
+
+
+def _far_off(order, most_m: float) -> F.Column:
+    """Whether a ping is more than ``most_m`` metres from the median position of itself and two pings either side."""
+    def median(name: str):
+        values = F.sort_array(F.collect_list(name).over(order.rowsBetween(-2, 2)))
+        return F.element_at(values, F.floor((F.size(values) + 1) / 2).cast("int"))
+
+    return distance_m("lat", "lon", median("lat"), median("lon")) > most_m
+
+
+def _last_sound(name: str, order) -> F.Column:
+    """``name`` of the last sound ping before, as far as the pings before have been judged."""
+    known = F.when(~F.col("glitch"), F.col(name)).otherwise(F.col(f"from_{name}"))
+    return F.last(known, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def split_glitches(pings: DataFrame, most_m: float = 5000.0) -> DataFrame:
@@ -42,26 +50,32 @@ def split_glitches(pings: DataFrame, most_m: float = 5000.0) -> DataFrame:
 
     That is so off the globe, or more than ``most_m`` metres from the median position of
     the ping, the two before and the two after it (as many as there are, those off the globe left out).
+    Sound pings also have ``from_lat`` and ``from_lon``, the driver's sound position before, if any.
     """
-    near = Window.partitionBy("driver_id", "block").orderBy("nth").rowsBetween(-2, 2)
+    checkpoint_root(pings.sparkSession)
+    nowhere = F.lit(None).cast("double")
+    block, track = _in_order("block"), _in_order()
 
-    def median(name: str):
-        values = F.sort_array(F.collect_list(name).over(near))
-        return F.element_at(values, F.floor((F.size(values) + 1) / 2).cast("int"))
+    # Pings with fewer than two others on either side in their block stay open: glitch is null.
+    rows = pings.select(*_COLUMNS, on_globe("lat", "lon").alias("placed"), floor_to("arrival_ts", BLOCK).alias("block"),
+                        nowhere.alias("from_lat"), nowhere.alias("from_lon"))
+    rows = rows.withColumns({
+        "glitch": ~F.col("placed") | F.when(~_fewer_around(2, block), _far_off(block, most_m)),
+        "near_end": _fewer_around(4, block)})
+    rows = rows.withColumns({f"from_{name}": F.when(F.col("glitch").isNotNull(), _last_sound(name, block))
+                             for name in ("lat", "lon")})
+    # Open pings are judged with the neighbours they need, and a block's first sound ping looks further back.
+    rows = rows.withColumn("again", F.col("near_end") | (~F.col("glitch") & F.col("from_lat").isNull())).select(
+        *_COLUMNS, "placed", "glitch", "from_lat", "from_lon", "again").checkpoint()
 
-    placed = _in_blocks(pings.select(_COLUMNS).where(on_globe("lat", "lon")), 2)
-    judged = placed.withColumn("mid_lat", median("lat")).withColumn("mid_lon", median("lon")).where("own").select(
-        *_COLUMNS, (distance_m("lat", "lon", "mid_lat", "mid_lon") > most_m).alias("glitch"))
-    return judged.unionByName(pings.select(_COLUMNS).where(~on_globe("lat", "lon")).withColumn("glitch", F.lit(True)))
+    ends = rows.where("again").withColumn("glitch", F.coalesce("glitch", _far_off(track, most_m)))
+    ends = ends.withColumns({f"from_{name}": F.coalesce(f"from_{name}", _last_sound(name, track)) for name in ("lat", "lon")})
+    return rows.where("not again").unionByName(ends.checkpoint()).drop("placed", "again")
 
 
 def driver_tracks(pings: DataFrame, most_m: float = 5000.0) -> tuple[DataFrame, DataFrame]:
     """Sound pings with the distance ``step_m`` from the driver's sound ping before, and the glitches."""
-    checkpoint_root(pings.sparkSession)
-    judged = split_glitches(pings.checkpoint(), most_m).checkpoint()
-    before = Window.partitionBy("driver_id", "block").orderBy("nth")
-    tracks = (_in_blocks(judged.where("not glitch").drop("glitch"), 1)
-              .withColumn("from_lat", F.lag("lat").over(before)).withColumn("from_lon", F.lag("lon").over(before))
-              .where("own").select(*_COLUMNS, F.when(F.col("from_lat").isNotNull(), distance_m(
-                  "from_lat", "from_lon", "lat", "lon")).alias("step_m")))
-    return tracks, judged.where("glitch").drop("glitch")
+    judged = split_glitches(pings, most_m)
+    step = F.when(F.col("from_lat").isNotNull(), distance_m("from_lat", "from_lon", "lat", "lon"))
+    return (judged.where("not glitch").select(*_COLUMNS, step.alias("step_m")),
+            judged.where("glitch").select(*_COLUMNS))

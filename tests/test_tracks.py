@@ -1,3 +1,5 @@
+import datetime as dt
+import random
 from collections import defaultdict
 
 import pytest
@@ -43,3 +45,42 @@ def test_tracks_equal_a_walk_through_every_driver(spark, request, monkeypatch, n
     assert len(rows) == len(got) and got.keys() == expected.keys()
     assert all(got[k] == (v if v is None else pytest.approx(v, abs=0.01)) for k, v in expected.items())
     assert len(rows) + glitches == len(pings) and glitches > 0
+
+
+def _made_up_pings(spark):
+    """Made-up pings: streaks of glitches, long silences, equal times, places off the globe and a driver with one ping."""
+    dice, rows, start = random.Random(5), [], dt.datetime(2025, 3, 11, 17)
+    for driver in range(12):
+        at = 0
+        for n in range(1 if driver == 0 else 150):
+            at += dice.choice([0, 1, 1, 2, 3, 40])
+            lost = (n // 9) % 4 == driver % 4 and dice.random() < 0.8
+            lat, lon = dice.choice([(0.0, 0.0), (0.0, 0.0), (91.0, 0.0), (float("nan"), 5.0), (38.5, -122.0)]) if lost else (
+                37.7 + n / 1e4, -122.4 + dice.random() / 1e3)
+            rows.append((driver, driver % 3, 1000 * driver + n, start + dt.timedelta(seconds=at), lat, lon))
+    return spark.createDataFrame(rows, "driver_id long, topic_partition int, record_offset long, arrival_ts timestamp, lat double, lon double")
+
+
+@pytest.mark.parametrize("block", [1, 5, 60, 100_000])
+def test_the_length_of_blocks_changes_nothing(spark, monkeypatch, block):
+    monkeypatch.setattr(tracks, "BLOCK", block)
+    pings = _made_up_pings(spark)
+    expected, lost = _walk(pings.collect())
+    sound, glitches = tracks.driver_tracks(pings)
+    got = {(r.topic_partition, r.record_offset): r.step_m for r in sound.collect()}
+    assert got == {k: v if v is None else pytest.approx(v, abs=0.01) for k, v in expected.items()}
+    assert glitches.count() == lost > 100
+
+
+def test_pings_are_dealt_out_by_driver_once_and_the_ends_of_blocks_again(spark, monkeypatch):
+    pings, plans = _made_up_pings(spark), []
+    checkpoint = type(pings).checkpoint
+
+    def noted(frame, *args):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(frame, *args)
+
+    monkeypatch.setattr(type(pings), "checkpoint", noted)
+    for out in tracks.driver_tracks(pings):
+        plans.append(out._jdf.queryExecution().executedPlan().toString())
+    assert sum(plan.count("Exchange hashpartitioning(driver_id") for plan in plans) == 2
